@@ -46,3 +46,35 @@ def ranked_within(
     """Rank 1..k with no gaps (row_number) inside each ``within`` group."""
     w = Window.partitionBy(*within).orderBy(*rank_order(by, item))
     return grouped.withColumn(rank_col, F.row_number().over(w).cast("int"))
+
+
+def global_ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str) -> DataFrame:
+    """Exact ``ntile(buckets)`` over the whole frame without a single-partition window.
+
+    Rows are range-partitioned by ``order`` (a distributed sort), numbered inside their
+    partition, and offset by the row counts of all earlier partitions (one small row per
+    partition). The global position p of n rows then maps to its group exactly as ntile does:
+    the first ``n % buckets`` groups get one row more than the others.
+    """
+    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid").orderBy(*order)
+    numbered = sorted_df.withColumn("_local", F.row_number().over(w) - 1)
+    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sort: tiny, bounded by the partition count.
+    offsets = counts.select(
+        "_pid",
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
+    )
+    pos = numbered.join(F.broadcast(offsets), "_pid").withColumn(
+        "_p", F.col("_offset") + F.col("_local")
+    )
+    q = F.floor(F.col("_n") / buckets)
+    r = F.col("_n") % buckets
+    big = r * (q + 1)
+    group = F.when(F.col("_p") < big, F.floor(F.col("_p") / (q + 1)) + 1).otherwise(
+        r + F.floor(F.try_divide(F.col("_p") - big, q)) + 1
+    )
+    return pos.withColumn(name, group.cast("int")).drop("_pid", "_local", "_offset", "_n", "_p")
