@@ -74,15 +74,12 @@ def bad_visit_reason(end_ts: str = "end_ts", start_ts: str = "start_ts") -> F.Co
 def dedup_orders(purchases: DataFrame) -> DataFrame:
     """One row per purchase_id, any status, status trimmed and lower-cased.
 
-    Rows sharing a purchase_id are whole copies, so a DISTINCT over the order columns is the
+    Rows sharing a purchase_id are whole copies, so a DISTINCT over the order columns (status
+    normalised first, so that its case and padding never split a copy) is the
     de-duplication; it runs as a hash aggregate with map-side combining.
     """
-    return (
-        purchases.select(*ORDER_COLUMNS)
-        .distinct()
-        .withColumn("status", clean_status("status"))
-        .withColumn("buy_date", F.to_date("buy_ts"))
-    )
+    cols = [clean_status("status").alias("status") if c == "status" else c for c in ORDER_COLUMNS]
+    return purchases.select(*cols).distinct().withColumn("buy_date", F.to_date("buy_ts"))
 
 
 def valid_orders(purchases: DataFrame, fx_rates: DataFrame | None = None) -> DataFrame:
