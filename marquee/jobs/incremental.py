@@ -16,7 +16,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.jobs.ingest import CLEAN_VISIT_COLUMNS, classify_visits, write_visit_tables
+from marquee.jobs.ingest import (
+    CLEAN_VISIT_COLUMNS,
+    INGEST_VISITS_SQL,
+    classify_visits,
+    write_visit_tables,
+)
 from marquee.session import fresh_work_dir
 from marquee.sources import store
 from marquee.sources.tables import Tables
@@ -94,3 +99,7 @@ def incremental_visit_load(
     target = (out_dir or fresh_work_dir(spark, "incremental-visits")).rstrip("/")
     run_incremental_load(spark, root, target, dt.timedelta(days=batch_days))
     return store.read_table(spark, f"{target}/sessions").select(*CLEAN_VISIT_COLUMNS)
+
+
+# Batch-by-batch loading ends with exactly the rows of a one-shot ingest.
+INCREMENTAL_VISIT_LOAD_SQL = INGEST_VISITS_SQL

@@ -2,10 +2,12 @@
 
 Jobs that merge, upsert or resume need a table whose new state appears all at once and whose
 last committed step can be read back after a crash. Plain Parquet folders on a shared file
-system give that with one rule: every write goes to a new folder ``c{seq}-{id}/`` holding
-``data/`` and then ``meta/``; a commit exists once its ``meta`` (one row) is readable. Spark's
-output committer publishes ``meta`` files only when that write succeeded, so a folder left by a
-crash has no readable ``meta`` and is ignored. Nothing is ever overwritten or deleted.
+system give that with one rule: every write goes to new folders named for the commit,
+``data/commit=c{seq}-{id}/`` and then ``meta/commit=c{seq}-{id}/``; a commit exists once its
+``meta`` (one row) is readable. Spark's output committer publishes files only when a write
+succeeded, so a folder left by a crash has no readable ``meta`` and is ignored. Nothing is ever
+overwritten or deleted. The live commits are read in one scan with ``data/`` as the base path,
+so partition columns inside a commit (e.g. a date) still prune.
 
 * a ``snapshot`` commit replaces the table's rows;
 * an ``append`` commit adds rows to the last snapshot and the appends after it.
@@ -46,7 +48,7 @@ def _dir(table_dir: str) -> str:
 def commits(spark: SparkSession, table_dir: str) -> list[Commit]:
     """All commits of the table in order; one small row each."""
     try:
-        meta = spark.read.schema(_META_SCHEMA).parquet(f"{_dir(table_dir)}/c*/meta")
+        meta = spark.read.schema(_META_SCHEMA).parquet(f"{_dir(table_dir)}/meta/commit=*")
         rows = meta.orderBy("seq").collect()
     except AnalysisException:
         return []
@@ -73,7 +75,21 @@ def read_table(
     if not live:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*[f"{_dir(table_dir)}/{c.folder}/data" for c in live])
+    reader = reader.option("basePath", f"{_dir(table_dir)}/data")
+    return reader.parquet(*[_data_path(table_dir, c) for c in live]).drop("commit")
+
+
+def _data_path(table_dir: str, c: Commit) -> str:
+    return f"{_dir(table_dir)}/data/commit={c.folder}"
+
+
+def read_commit(spark: SparkSession, table_dir: str, c: Commit) -> DataFrame:
+    """The rows of one commit only."""
+    return (
+        spark.read.option("basePath", f"{_dir(table_dir)}/data")
+        .parquet(_data_path(table_dir, c))
+        .drop("commit")
+    )
 
 
 def commit(
@@ -90,15 +106,14 @@ def commit(
     prev = last_commit(spark, table_dir)
     seq = (prev.seq + 1) if prev else 1
     folder = f"c{seq:010d}-{uuid.uuid4().hex[:12]}"
-    base = f"{_dir(table_dir)}/{folder}"
+    done = Commit(seq, kind, folder, dict(props or {}))
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{base}/data")
-    done = Commit(seq, kind, folder, dict(props or {}))
+    writer.parquet(_data_path(table_dir, done))
     spark.createDataFrame(
         [(done.seq, done.kind, done.folder, done.props)], _META_SCHEMA
-    ).coalesce(1).write.mode("errorifexists").parquet(f"{base}/meta")
+    ).coalesce(1).write.mode("errorifexists").parquet(f"{_dir(table_dir)}/meta/commit={folder}")
     return done
 
 

@@ -142,7 +142,7 @@ def test_store_ignores_uncommitted_folders(spark, tmp_path):
     df = spark.range(3)
     store.commit(df, target)
     # A folder with data but no meta, as a crashed write leaves it.
-    spark.range(100).write.parquet(os.path.join(target, "c0000000002-crashed", "data"))
+    spark.range(100).write.parquet(os.path.join(target, "data", "commit=c0000000002-crashed"))
     assert store.read_table(spark, target).count() == 3
     store.commit(spark.range(5, 7), target, "append")
     assert sorted(r.id for r in store.read_table(spark, target).collect()) == [0, 1, 2, 5, 6]
