@@ -48,13 +48,12 @@ def ranked_within(
     return grouped.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-def global_ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str) -> DataFrame:
-    """Exact ``ntile(buckets)`` over the whole frame without a single-partition window.
+def global_position(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name`` = 0-based position of each row in the global ``order``, distributed.
 
     Rows are range-partitioned by ``order`` (a distributed sort), numbered inside their
     partition, and offset by the row counts of all earlier partitions (one small row per
-    partition). The global position p of n rows then maps to its group exactly as ntile does:
-    the first ``n % buckets`` groups get one row more than the others.
+    partition, broadcast). No task ever holds more than its own sort partition.
     """
     sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
     w = Window.partitionBy("_pid").orderBy(*order)
@@ -68,13 +67,22 @@ def global_ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str
         F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(
             Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
     )
-    pos = numbered.join(F.broadcast(offsets), "_pid").withColumn(
-        "_p", F.col("_offset") + F.col("_local")
-    )
+    return numbered.join(F.broadcast(offsets), "_pid").withColumn(
+        name, F.col("_offset") + F.col("_local")
+    ).drop("_pid", "_local", "_offset")
+
+
+def global_ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str) -> DataFrame:
+    """Exact ``ntile(buckets)`` over the whole frame without a single-partition window.
+
+    With the global position p of n rows (``global_position``), the group follows ntile's
+    rule: the first ``n % buckets`` groups get one row more than the others.
+    """
+    pos = global_position(df, order, "_p")
     q = F.floor(F.col("_n") / buckets)
     r = F.col("_n") % buckets
     big = r * (q + 1)
     group = F.when(F.col("_p") < big, F.floor(F.col("_p") / (q + 1)) + 1).otherwise(
         r + F.floor(F.try_divide(F.col("_p") - big, q)) + 1
     )
-    return pos.withColumn(name, group.cast("int")).drop("_pid", "_local", "_offset", "_n", "_p")
+    return pos.withColumn(name, group.cast("int")).drop("_n", "_p")

@@ -111,3 +111,42 @@ def test_demand_forecast_on_held_out_weeks(spark, sf001):
     assert all(f >= 0 for f, _ in pairs)
     genres = fc.select("genre").distinct().count()
     assert fc.count() == genres * 28
+
+
+def test_recommendations_are_current_unbought_and_ranked(spark, sf001):
+    from marquee.models import recommend
+    t = Tables(spark, sf001)
+    orders = valid_orders(t.purchases)
+    cat = current_catalogue(t.show_changes)
+    out = recommend.show_recommendations(spark, sf001)
+    last = orders.agg(F.max("buy_ts")).first()[0]
+    current = {r.show_id for r in cat.where(F.col("starts_at") > F.lit(last)).collect()}
+    bought = {(r.uid, r.show_id) for r in orders.select("uid", "show_id").distinct().collect()}
+    rows = out.collect()
+    assert rows
+    per_user = {}
+    for r in rows:
+        assert r.show_id in current and (r.uid, r.show_id) not in bought
+        per_user.setdefault(r.uid, []).append((r.rank, r.score))
+    for recs in per_user.values():
+        recs.sort()
+        assert [k for k, _ in recs] == list(range(1, len(recs) + 1))
+        assert len(recs) <= 10
+        assert all(a[1] >= b[1] for a, b in zip(recs, recs[1:]))
+    eligible = len(current)
+    buyers = orders.select("uid").distinct().count()
+    # Every buyer gets min(10, eligible shows they have not bought) recommendations.
+    n_bought_current = {}
+    for u, s in bought:
+        if s in current:
+            n_bought_current[u] = n_bought_current.get(u, 0) + 1
+    assert len(per_user) == buyers
+    for u, recs in per_user.items():
+        assert len(recs) == min(10, eligible - n_bought_current.get(u, 0))
+
+
+def test_global_position_is_dense_and_ordered(spark):
+    from marquee.operators.ranking import global_position
+    df = spark.range(0, 1000, 3).repartition(7)
+    rows = sorted(global_position(df, [F.col("id")], "pos").collect(), key=lambda r: r.id)
+    assert [r.pos for r in rows] == list(range(len(rows)))
