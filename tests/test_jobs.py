@@ -147,3 +147,15 @@ def test_store_ignores_uncommitted_folders(spark, tmp_path):
     store.commit(spark.range(5, 7), target, "append")
     assert sorted(r.id for r in store.read_table(spark, target).collect()) == [0, 1, 2, 5, 6]
     assert set(SCHEMAS)
+
+
+def test_export_lists_every_panel_with_its_rows(spark, sf0001, tmp_path):
+    from marquee.jobs import export
+    manifest = export.dashboard_extract_export(spark, sf0001, str(tmp_path))
+    rows = {r.panel: r for r in manifest.collect()}
+    assert set(rows) == set(export.PANELS)
+    for name in ("kpi_summary", "revenue_by_genre"):
+        written = spark.read.parquet(rows[name].path)
+        assert written.count() == rows[name].rows
+        fresh = export.PANELS[name](spark, sf0001)
+        assert sorted(map(repr, written.collect())) == sorted(map(repr, fresh.collect()))
