@@ -6,7 +6,7 @@ arrived earlier, so it wins) and appended: good sessions to ``sessions``, bad on
 ``quarantine``. The batch's upper ``loaded_at`` bound is recorded with the sessions commit;
 a restarted run reads it and continues with the next batch, so nothing is loaded twice or
 skipped. Because stored rows never change, the upsert by visit_id is an append of new keys,
-and each batch reads only the visit_id column of the stored tables.
+and each batch reads only the (visit_date, visit_id) columns of the stored days it touches.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def _known_ids(spark: SparkSession, target: str) -> DataFrame | None:
     parts = [
         store.read_table(spark, f"{target}/{name}") for name in ("sessions", "quarantine")
     ]
-    ids = [p.select("visit_id") for p in parts if p is not None]
+    ids = [p.select("visit_date", "visit_id") for p in parts if p is not None]
     if not ids:
         return None
     out = ids[0]
@@ -55,8 +55,14 @@ def load_batch(spark: SparkSession, raw: DataFrame, target: str, lo, hi) -> None
     classified = classify_visits(raw.where(window))
     known = _known_ids(spark, target)
     if known is not None:
-        classified = classified.join(known, "visit_id", "left_anti")
-    write_visit_tables(classified, target, {PROGRESS_KEY: hi.isoformat()}, kind="append")
+        # Copies of a visit share its start, so only stored ids of the batch's visit days can
+        # collide; the tables are partitioned by visit_date and the days (one row per
+        # calendar day at most) are broadcast, so only those partitions are read.
+        days = F.broadcast(classified.select("visit_date").distinct())
+        known = known.join(days, "visit_date", "left_semi")
+        classified = classified.join(known, ["visit_date", "visit_id"], "left_anti")
+    write_visit_tables(classified, target, {PROGRESS_KEY: hi.isoformat()}, kind="append",
+                       partition_by=("visit_date",))
 
 
 def loaded_through(spark: SparkSession, target: str) -> dt.datetime | None:

@@ -51,7 +51,7 @@ def classify_visits(visits: DataFrame) -> DataFrame:
 
 
 def write_visit_tables(classified: DataFrame, target: str, props: dict[str, str],
-                       kind: str = "snapshot") -> None:
+                       kind: str = "snapshot", partition_by: tuple[str, ...] = ()) -> None:
     """Commit good sessions to ``{target}/sessions`` and bad ones to ``{target}/quarantine``.
 
     The classified rows feed two writes, so they are persisted once (memory, spilling to
@@ -63,9 +63,9 @@ def write_visit_tables(classified: DataFrame, target: str, props: dict[str, str]
         bad = classified.where(F.col("bad_reason").isNotNull()).select(
             *CLEAN_VISIT_COLUMNS, "bad_reason"
         )
-        store.commit(bad, f"{target}/quarantine", kind, props)
+        store.commit(bad, f"{target}/quarantine", kind, props, partition_by)
         good = classified.where(F.col("bad_reason").isNull()).select(*CLEAN_VISIT_COLUMNS)
-        store.commit(good, f"{target}/sessions", kind, props)
+        store.commit(good, f"{target}/sessions", kind, props, partition_by)
     finally:
         classified.unpersist()
 

@@ -8,8 +8,11 @@ so a restart continues from Spark's checkpoint without counting anything twice.
   accepted, and appends the rest to ``seen`` (partitioned by visit_date). The days it touched
   are recounted from ``seen``: distinct visitors cannot be added up across batches, and the
   partitioning limits the recount to those days. Late records simply touch an older day.
-* Hourly revenue: a micro-batch keeps valid orders with ids not yet accepted and adds their
-  hourly sums to the stored hours; these measures are additive, so nothing is re-read.
+* Hourly revenue: a micro-batch keeps valid orders with ids not yet accepted (``seen`` is
+  partitioned by order day) and adds their hourly sums to the stored hours; these measures
+  are additive, so nothing is re-read.
+
+In both, the check against accepted ids reads only the days the batch touches.
 """
 
 from __future__ import annotations
@@ -51,10 +54,23 @@ def accept_visits(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
         clean_device("device").alias("device"),
     )
     if seen is not None:
-        first = first.join(seen.select("visit_id"), "visit_id", "left_anti")
+        first = first.join(_on_days(seen, first, "visit_date", "visit_id"),
+                           ["visit_date", "visit_id"], "left_anti")
     return first
 
 
+def _on_days(seen: DataFrame, batch: DataFrame, day: str, key: str) -> DataFrame:
+    """Accepted keys of the days the batch touches only.
+
+    Copies of a record share its event time, hence its day, so a copy can only collide with
+    keys of the same day. ``seen`` is partitioned by day and the touched days (at most one row
+    per calendar day) are broadcast, so the anti-join reads those partitions, not the whole
+    history, and its cost follows the batch rather than the table.
+    """
+    days = F.broadcast(batch.select(day).distinct())
+    return seen.select(day, key).join(days, day, "left_semi")
+
+
 def recount_days(new: DataFrame, seen: DataFrame, counts: DataFrame | None) -> DataFrame:
     """Stored counts with every day touched by ``new`` recounted from ``seen``.
 
@@ -98,10 +114,11 @@ def start_visit_counts(
 def accept_orders(batch: DataFrame, fx_rates: DataFrame, seen: DataFrame | None) -> DataFrame:
     """The batch's valid orders with rouble revenue whose purchase_id was not accepted before."""
     orders = valid_orders(batch, fx_rates).select(
-        "purchase_id", "buy_ts", "tickets", "revenue_rub"
+        "purchase_id", "buy_date", "buy_ts", "tickets", "revenue_rub"
     )
     if seen is not None:
-        orders = orders.join(seen.select("purchase_id"), "purchase_id", "left_anti")
+        orders = orders.join(_on_days(seen, orders, "buy_date", "purchase_id"),
+                             ["buy_date", "purchase_id"], "left_anti")
     return orders
 
 
@@ -137,6 +154,7 @@ def revenue_handler(target: str, fx_rates: DataFrame):
             batch.sparkSession, target, batch_id,
             accept=lambda seen: accept_orders(batch, fx_rates, seen),
             update=add_hours,
+            partition_by=("buy_date",),
         )
     return handle
 
