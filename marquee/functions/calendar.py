@@ -5,7 +5,7 @@ A period is labelled by its first day; weeks start on Monday. The business day i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GRAINS = ("day", "week", "month")
@@ -39,27 +39,34 @@ def months_between_starts(earlier: Column | str, later: Column | str) -> Column:
     return (month_index(later) - month_index(earlier)).cast("int")
 
 
-def calendar(bounds: DataFrame, first: str, last: str, grain: str, name: str) -> DataFrame:
-    """Every period from ``first`` to ``last`` of the one-row frame ``bounds``.
-
-    ``bounds`` is an aggregate of the facts (one row), so the calendar is derived on the
-    cluster and holds one row per period of the observed span; no driver round trip.
-    """
-    step = F.expr(_STEP[grain])
-    return bounds.select(
-        F.explode(F.sequence(F.col(first), F.col(last), step)).alias(name)
-    ).where(F.col(name).isNotNull())
-
-
 def gap_filled(
     grouped: DataFrame, period_col: str, grain: str, fill: dict[str, object]
 ) -> DataFrame:
-    """Left-join per-period rows onto the full calendar of their span, filling empty periods.
-
-    ``grouped`` has one row per observed period. The calendar is bounded by the span of time,
-    not by data volume, so it is broadcast to the grouped rows.
+    """Every period from the first to the last observed one, empty periods filled.
+
+    ``grouped`` has one row per observed period (NULL periods are dropped). Each row is
+    expanded to itself plus the empty periods before the next observed one, found with
+    ``lead`` over the periods: a single pass over the grouped rows, so the facts behind them
+    are computed once. The window has no partition key, which is safe because it sees one row
+    per calendar period, after the facts were aggregated in parallel. Empty periods take the
+    values in ``fill`` and NULL in the other columns; NULLs of observed periods in the
+    ``fill`` columns are filled as well.
     """
-    bounds = grouped.agg(F.min(period_col).alias("_lo"), F.max(period_col).alias("_hi"))
-    days = calendar(bounds, "_lo", "_hi", grain, period_col)
-    out = days.join(grouped, period_col, "left")
-    return out.fillna(fill) if fill else out
+    step = F.expr(_STEP[grain])
+    nxt = F.lead(period_col).over(Window.orderBy(period_col))
+    spans = grouped.where(F.col(period_col).isNotNull()).withColumn("_next", nxt)
+    last = F.coalesce(F.col("_next"), F.col(period_col))
+    rows = spans.withColumn(
+        "_p", F.explode(F.sequence(F.col(period_col), last, step))
+    ).where(F.col("_next").isNull() | (F.col("_p") < F.col("_next")))
+    observed = F.col("_p") == F.col(period_col)
+    types = dict(grouped.dtypes)
+    cols = []
+    for name in grouped.columns:
+        if name == period_col:
+            cols.append(F.col("_p").cast(types[name]).alias(name))
+            continue
+        gap_value = F.lit(fill.get(name)).cast(types[name])
+        value = F.coalesce(F.col(name), gap_value) if name in fill else F.col(name)
+        cols.append(F.when(observed, value).otherwise(gap_value).alias(name))
+    return rows.select(*cols)
