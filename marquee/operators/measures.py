@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,27 +41,11 @@ def with_share(
 ) -> DataFrame:
     """Add ``name`` = value / total of value over the rows with the same ``within`` keys.
 
-    The totals are an aggregate of the grouped rows. Without ``within`` the total is exactly
-    one row, joined on a constant key; with ``within`` (e.g. a month) it has one row per key.
-    Either way it is joined, not computed through an unpartitioned window, so no single task
-    ever holds all groups. A zero or NULL total gives a NULL share.
+    ``grouped`` is already aggregated (one row per group), and the total is a window sum over
+    it, so the facts behind the groups are computed once. With ``within`` (e.g. a month) the
+    window is partitioned by those keys; without it, it sees every group in one partition,
+    which holds one row per dimension member (genre, city, source, code), not facts. A zero or
+    NULL total gives a NULL share.
     """
-    total_col = f"_total_{value}"
-    if within:
-        totals = grouped.groupBy(*within).agg(F.sum(value).alias(total_col))
-        renamed = totals.select(
-            *[F.col(k).alias(f"_w_{k}") for k in within], F.col(total_col)
-        )
-        cond = None
-        for k in within:
-            c = grouped[k].eqNullSafe(renamed[f"_w_{k}"])
-            cond = c if cond is None else cond & c
-        out = grouped.join(renamed, cond, "left").drop(*[f"_w_{k}" for k in within])
-    else:
-        totals = grouped.agg(F.sum(value).alias(total_col)).withColumn("_one", F.lit(1))
-        out = (
-            grouped.withColumn("_one", F.lit(1))
-            .join(F.broadcast(totals), "_one", "left")
-            .drop("_one")
-        )
-    return out.withColumn(name, ratio(value, total_col)).drop(total_col)
+    w = Window.partitionBy(*within) if within else Window.partitionBy()
+    return grouped.withColumn(name, ratio(F.col(value), F.sum(value).over(w)))
