@@ -60,18 +60,26 @@ def last_commit(spark: SparkSession, table_dir: str) -> Commit | None:
     return found[-1] if found else None
 
 
-def live_commits(spark: SparkSession, table_dir: str) -> list[Commit]:
-    """The last snapshot and every append after it (appends alone if there is no snapshot)."""
-    found = commits(spark, table_dir)
+def live_commits(
+    spark: SparkSession, table_dir: str, found: list[Commit] | None = None
+) -> list[Commit]:
+    """The last snapshot and every append after it (appends alone if there is no snapshot).
+
+    ``found`` is the table's commit list when the caller has just read it.
+    """
+    found = commits(spark, table_dir) if found is None else found
     start = max((i for i, c in enumerate(found) if c.kind == "snapshot"), default=0)
     return found[start:]
 
 
 def read_table(
-    spark: SparkSession, table_dir: str, schema: T.StructType | None = None
+    spark: SparkSession,
+    table_dir: str,
+    schema: T.StructType | None = None,
+    found: list[Commit] | None = None,
 ) -> DataFrame | None:
     """The committed rows, or None for a table with no commit yet."""
-    live = live_commits(spark, table_dir)
+    live = live_commits(spark, table_dir, found)
     if not live:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -98,15 +106,26 @@ def commit(
     kind: str = "snapshot",
     props: dict[str, str] | None = None,
     partition_by: tuple[str, ...] = (),
+    found: list[Commit] | None = None,
 ) -> Commit:
-    """Write ``df`` as the next commit of the table and return it."""
+    """Write ``df`` as the next commit of the table and return it.
+
+    ``found`` is the table's commit list when the caller has just read it (and is the only
+    writer of the table, as every job here is).
+    """
     if kind not in ("snapshot", "append"):
         raise ValueError(kind)
     spark = df.sparkSession
-    prev = last_commit(spark, table_dir)
+    found = commits(spark, table_dir) if found is None else found
+    prev = found[-1] if found else None
     seq = (prev.seq + 1) if prev else 1
     folder = f"c{seq:010d}-{uuid.uuid4().hex[:12]}"
     done = Commit(seq, kind, folder, dict(props or {}))
+    if partition_by:
+        # One shuffle on the partition columns so each value is written by one task (one file
+        # per value and commit, not one per task); adaptive execution still splits a value
+        # whose rows are too many for one task and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -45,18 +45,20 @@ def apply_batch(
     result (None if empty).
     """
     seen_dir, result_dir = f"{target}/seen", f"{target}/result"
-    last_result = store.last_commit(spark, result_dir)
-    if _batch_of(last_result) >= batch_id:
+    results = store.commits(spark, result_dir)
+    if _batch_of(results[-1] if results else None) >= batch_id:
         return
-    last_seen = store.last_commit(spark, seen_dir)
+    seens = store.commits(spark, seen_dir)
+    last_seen = seens[-1] if seens else None
     props = {BATCH_KEY: str(batch_id)}
     if _batch_of(last_seen) == batch_id:
         new = store.read_commit(spark, seen_dir, last_seen)
     else:
-        new = accept(store.read_table(spark, seen_dir))
-        done = store.commit(new, seen_dir, "append", props, partition_by)
+        new = accept(store.read_table(spark, seen_dir, found=seens))
+        done = store.commit(new, seen_dir, "append", props, partition_by, found=seens)
         new = store.read_commit(spark, seen_dir, done)
-    store.commit(update(new, store.read_table(spark, result_dir)), result_dir, "snapshot", props)
+    stored = store.read_table(spark, result_dir, found=results)
+    store.commit(update(new, stored), result_dir, "snapshot", props, found=results)
 
 
 def read_result(spark: SparkSession, target: str) -> DataFrame | None:
