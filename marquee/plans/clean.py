@@ -74,12 +74,17 @@ def bad_visit_reason(end_ts: str = "end_ts", start_ts: str = "start_ts") -> F.Co
 def dedup_orders(purchases: DataFrame) -> DataFrame:
     """One row per purchase_id, any status, status trimmed and lower-cased.
 
-    Rows sharing a purchase_id are whole copies, so a DISTINCT over the order columns (status
-    normalised first, so that its case and padding never split a copy) is the
-    de-duplication; it runs as a hash aggregate with map-side combining.
+    Rows sharing a purchase_id are whole copies, so keeping any one row per purchase_id is the
+    de-duplication. Keyed on the id alone, it runs as a hash aggregate on one column with
+    map-side combining, and Spark prunes the columns a panel does not use from the scan and
+    the shuffle (a DISTINCT over every order column would read and move whole rows).
     """
     cols = [clean_status("status").alias("status") if c == "status" else c for c in ORDER_COLUMNS]
-    return purchases.select(*cols).distinct().withColumn("buy_date", F.to_date("buy_ts"))
+    return (
+        purchases.select(*cols)
+        .dropDuplicates(["purchase_id"])
+        .withColumn("buy_date", F.to_date("buy_ts"))
+    )
 
 
 def valid_orders(purchases: DataFrame, fx_rates: DataFrame | None = None) -> DataFrame:

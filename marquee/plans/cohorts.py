@@ -15,7 +15,7 @@ from marquee.functions.calendar import months_between_starts, period_start
 from marquee.operators.cubes import cross_tab
 from marquee.operators.measures import ratio
 from marquee.operators.ranking import global_ntile
-from marquee.plans.audience import sessions
+from marquee.plans.audience import first_touch, sessions
 from marquee.plans.clean import (
     CLEAN_VISITS_SQL,
     VALID_ORDERS_RUB_SQL,
@@ -468,3 +468,62 @@ SELECT uid, recency_days, frequency, monetary,
        CAST(ntile(5) OVER (ORDER BY monetary, uid) AS INTEGER) AS m_score
 FROM u""",
 )
+
+
+# --- retention by first source ---------------------------------------------------------------
+
+def retention_by_source(visits: DataFrame, sources: DataFrame) -> DataFrame:
+    """Monthly retention of first-visit cohorts split by the traffic source of the first visit.
+
+    The first visit comes from a partial min per uid (see ``first_touch``). A visitor is
+    always active in their cohort month, so the cohort size is the lifetime-0 count, taken with
+    a window over each (cohort, source) group of at most a few dozen rows; this keeps a NULL
+    source (missing or unknown) as a group of its own without a null-safe join.
+    """
+    periods = visits.select("uid", period_start("visit_date", "month").alias("_period")).distinct()
+    firsts = first_touch(visits).select(
+        "uid", period_start("first_date", "month").alias("cohort_month"), "source_id"
+    )
+    lifetime = months_between_starts("cohort_month", "_period").alias("lifetime")
+    active = (
+        periods.join(firsts, "uid")
+        .groupBy("cohort_month", "source_id", lifetime)
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    group = Window.partitionBy("cohort_month", "source_id")
+    sized = active.withColumn(
+        "cohort_size", F.max(F.when(F.col("lifetime") == 0, F.col("active"))).over(group)
+    )
+    named = sized.join(sources.select("source_id", "source_name"), "source_id", "left")
+    return named.select(
+        "cohort_month", "source_id", "source_name", "lifetime", "cohort_size", "active",
+        ratio("active", "cohort_size").alias("retention"),
+    )
+
+
+def cohort_retention_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each first-visit month cohort active in each later month, per first source."""
+    t = Tables(spark, root)
+    return retention_by_source(sessions(t.visits), t.sources)
+
+
+COHORT_RETENTION_BY_SOURCE_SQL = with_ctes(
+    CLEAN_VISITS_SQL,
+    body="""
+, p AS (SELECT DISTINCT uid, CAST(date_trunc('month', start_ts) AS DATE) AS period
+        FROM clean_visits),
+f AS (SELECT uid, CAST(date_trunc('month', start_ts) AS DATE) AS cohort_month,
+             CASE WHEN source_id <> 99 THEN source_id END AS source_id
+      FROM clean_visits
+      QUALIFY row_number() OVER (PARTITION BY uid ORDER BY start_ts, visit_id) = 1),
+s AS (SELECT cohort_month, source_id, count(*) AS cohort_size FROM f GROUP BY 1, 2),
+a AS (SELECT f.cohort_month, f.source_id,
+             CAST(date_diff('month', f.cohort_month, p.period) AS INTEGER) AS lifetime,
+             count(*) AS active
+      FROM p JOIN f USING (uid) GROUP BY 1, 2, 3)
+SELECT a.cohort_month, a.source_id, src.source_name, a.lifetime, s.cohort_size, a.active,
+       a.active / s.cohort_size AS retention
+FROM a JOIN s ON a.cohort_month = s.cohort_month
+             AND a.source_id IS NOT DISTINCT FROM s.source_id
+LEFT JOIN sources src ON src.source_id = a.source_id""",
+)

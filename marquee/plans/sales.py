@@ -556,3 +556,172 @@ SELECT age_band, count(DISTINCT uid) AS buyers, count(*) AS orders,
        sum(revenue_rub) AS revenue_rub, avg(revenue_rub) AS avg_check
 FROM banded GROUP BY age_band""",
 )
+
+
+# --- price bands ---------------------------------------------------------------------------
+
+# Lower edges, in roubles, of the show base-price bands; the last band has no upper edge.
+PRICE_BAND_EDGES = (0, 500, 1000, 2000, 3000, 5000)
+
+
+def band_bounds(value: str, edges: tuple[float, ...]) -> tuple[F.Column, F.Column]:
+    """(lower edge, upper edge) of the band holding ``value``; NULL below the first edge."""
+    lo = F.lit(None).cast("double")
+    hi = F.lit(None).cast("double")
+    for i, edge in enumerate(edges):
+        above = F.col(value) >= F.lit(float(edge))
+        lo = F.when(above, F.lit(float(edge))).otherwise(lo)
+        nxt = F.lit(float(edges[i + 1])) if i + 1 < len(edges) else F.lit(None).cast("double")
+        hi = F.when(above, nxt).otherwise(hi)
+    return lo, hi
+
+
+def price_band_sales(
+    orders: DataFrame, catalogue: DataFrame, edges: tuple[float, ...] = PRICE_BAND_EDGES
+) -> DataFrame:
+    """Orders, tickets and revenue per base-price band of the current show.
+
+    The measures are additive, so orders are summed per show first (combined map-side, which
+    also splits a headliner show's orders over every partition) and only one row per show
+    meets the catalogue. Orders of withdrawn shows or shows without a price form the NULL band.
+    """
+    per_show = orders.groupBy("show_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("tickets").alias("tickets"),
+        F.sum("revenue_rub").alias("revenue_rub"),
+    )
+    priced = per_show.join(catalogue.select("show_id", "base_price"), "show_id", "left")
+    lo, hi = band_bounds("base_price", edges)
+    grouped = breakdown(
+        priced,
+        [lo.alias("band_from_rub"), hi.alias("band_to_rub")],
+        {
+            "shows": F.count(F.lit(1)),
+            "orders": F.sum("orders").cast("bigint"),
+            "tickets": F.sum("tickets").cast("bigint"),
+            "revenue_rub": F.sum("revenue_rub"),
+        },
+    )
+    return with_share(grouped, "revenue_rub").select(
+        "band_from_rub", "band_to_rub", "shows", "orders", "tickets", "revenue_rub", "share"
+    )
+
+
+def price_band_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Shows sold, orders, tickets and revenue per base-price band, with each band's share."""
+    t = Tables(spark, root)
+    return price_band_sales(
+        valid_orders(t.purchases, t.fx_rates), current_catalogue(t.show_changes)
+    )
+
+
+def _band_sql(value: str, edges: tuple[float, ...]) -> tuple[str, str]:
+    lo = "CASE " + " ".join(
+        f"WHEN {value} >= {float(e)} THEN {float(e)}" for e in reversed(edges)
+    ) + " END"
+    hi = "CASE " + " ".join(
+        f"WHEN {value} >= {float(e)} THEN "
+        + (f"{float(edges[i + 1])}" if i + 1 < len(edges) else "CAST(NULL AS DOUBLE)")
+        for i, e in reversed(list(enumerate(edges)))
+    ) + " END"
+    return lo, hi
+
+
+_BAND_LO_SQL, _BAND_HI_SQL = _band_sql("k.base_price", PRICE_BAND_EDGES)
+
+PRICE_BAND_REVENUE_SQL = with_ctes(
+    VALID_ORDERS_RUB_SQL, CATALOGUE_SQL,
+    body=f"""
+, per_show AS (SELECT show_id, count(*) AS orders, sum(tickets) AS tickets,
+                      sum(revenue_rub) AS revenue_rub
+               FROM orders_rub GROUP BY show_id),
+banded AS (SELECT s.*, CAST({_BAND_LO_SQL} AS DOUBLE) AS band_from_rub,
+                  CAST({_BAND_HI_SQL} AS DOUBLE) AS band_to_rub
+           FROM per_show s LEFT JOIN catalogue k USING (show_id))
+SELECT band_from_rub, band_to_rub, count(*) AS shows, CAST(sum(orders) AS BIGINT) AS orders,
+       CAST(sum(tickets) AS BIGINT) AS tickets, sum(revenue_rub) AS revenue_rub,
+       sum(revenue_rub) / sum(sum(revenue_rub)) OVER () AS share
+FROM banded GROUP BY 1, 2""",
+)
+
+
+# --- promo code lift -----------------------------------------------------------------------
+
+def used_code(col: str = "promo_code") -> F.Column:
+    """True when an order carries a non-blank promo code."""
+    return F.coalesce(F.trim(F.col(col)) != F.lit(""), F.lit(False))
+
+
+def promo_lift(orders: DataFrame, window_days: int = 90) -> DataFrame:
+    """Buyers split by whether their first valid order used a promo code.
+
+    Per group: buyers, their valid orders and revenue over the whole span, average check,
+    orders per buyer, and the share who ordered again within ``window_days`` of the first
+    order. Per-buyer figures are one partial aggregate by uid (a heavy buyer costs one row per
+    partition); the repeat check joins the orders to one row per buyer.
+    """
+    per_buyer = orders.groupBy("uid").agg(
+        F.min(F.struct("buy_ts", "purchase_id", "promo_code")).alias("_f"),
+        F.count(F.lit(1)).alias("_orders"),
+        F.sum("revenue_rub").alias("_revenue"),
+        F.count("revenue_rub").alias("_priced"),
+    ).select(
+        "uid", "_orders", "_revenue", "_priced",
+        F.col("_f.buy_ts").alias("_first_ts"),
+        F.col("_f.purchase_id").alias("_first_id"),
+        used_code("_f.promo_code").alias("first_order_promo"),
+    )
+    later = (
+        orders.select("uid", "buy_ts", "purchase_id")
+        .join(per_buyer.select("uid", "_first_ts", "_first_id"), "uid")
+        .where(
+            (F.col("purchase_id") != F.col("_first_id"))
+            & (F.col("buy_ts") > F.col("_first_ts"))
+            & (F.col("buy_ts") <= F.col("_first_ts") + F.expr(f"INTERVAL {window_days} DAYS"))
+        )
+        .select("uid")
+        .distinct()
+        .withColumn("_repeat", F.lit(1))
+    )
+    grouped = per_buyer.join(later, "uid", "left").groupBy("first_order_promo").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.sum("_orders").cast("bigint").alias("orders"),
+        F.sum("_revenue").alias("revenue_rub"),
+        F.sum("_priced").alias("_priced"),
+        F.count("_repeat").alias("repeaters"),
+    )
+    return grouped.select(
+        "first_order_promo", "buyers", "orders", "revenue_rub",
+        ratio("revenue_rub", "_priced").alias("avg_check"),
+        ratio("orders", "buyers").alias("orders_per_buyer"),
+        "repeaters",
+        ratio("repeaters", "buyers").alias("repeat_rate"),
+    )
+
+
+def promo_code_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Average check, orders per buyer and 90-day repeat rate of buyers whose first order used
+    a promo code against those whose first order did not."""
+    t = Tables(spark, root)
+    return promo_lift(valid_orders(t.purchases, t.fx_rates))
+
+
+PROMO_CODE_LIFT_SQL = with_ctes(
+    VALID_ORDERS_RUB_SQL,
+    body="""
+, f AS (SELECT uid, buy_ts AS first_ts, purchase_id AS first_id,
+               coalesce(trim(promo_code) <> '', false) AS first_order_promo
+        FROM orders_rub
+        QUALIFY row_number() OVER (PARTITION BY uid ORDER BY buy_ts, purchase_id) = 1),
+b AS (SELECT uid, count(*) AS n, sum(revenue_rub) AS revenue, count(revenue_rub) AS priced
+      FROM orders_rub GROUP BY uid),
+r AS (SELECT DISTINCT o.uid FROM orders_rub o JOIN f USING (uid)
+      WHERE o.purchase_id <> f.first_id AND o.buy_ts > f.first_ts
+        AND o.buy_ts <= f.first_ts + INTERVAL 90 DAY)
+SELECT f.first_order_promo, count(*) AS buyers, CAST(sum(b.n) AS BIGINT) AS orders,
+       sum(b.revenue) AS revenue_rub,
+       CASE WHEN sum(b.priced) <> 0 THEN sum(b.revenue) / sum(b.priced) END AS avg_check,
+       sum(b.n) / count(*) AS orders_per_buyer, count(r.uid) AS repeaters,
+       count(r.uid) / count(*) AS repeat_rate
+FROM f JOIN b USING (uid) LEFT JOIN r USING (uid) GROUP BY 1""",
+)

@@ -244,3 +244,55 @@ SELECT r.week_start, r.rank, r.show_id, r.tickets, p.rank AS prev_rank,
 FROM r LEFT JOIN r p ON p.show_id = r.show_id AND p.week_start = r.week_start - INTERVAL 7 DAY
 WHERE r.rank <= 20""",
 )
+
+
+# --- venue utilisation -------------------------------------------------------------------------
+
+def venue_utilisation(orders: DataFrame, catalogue: DataFrame, venues: DataFrame) -> DataFrame:
+    """Per venue and calendar month of the performance: live shows, seats offered (shows times
+    capacity), tickets sold and the share of seats sold.
+
+    Orders are summed per show before they meet the catalogue, so the join and the grouping by
+    venue and month see one row per show whatever the number of orders.
+    """
+    sold = orders.groupBy("show_id").agg(F.sum("tickets").alias("tickets_sold"))
+    shows = catalogue.select(
+        "show_id", "venue_id", period_start(F.to_date("starts_at"), "month").alias("show_month")
+    )
+    per_month = (
+        shows.join(sold, "show_id", "left")
+        .groupBy("venue_id", "show_month")
+        .agg(
+            F.count(F.lit(1)).alias("shows"),
+            F.coalesce(F.sum("tickets_sold"), F.lit(0)).cast("bigint").alias("tickets_sold"),
+        )
+    )
+    out = per_month.join(venues.select("venue_id", "capacity"), "venue_id", "left")
+    seats = (F.col("shows") * F.col("capacity")).cast("bigint")
+    return out.select(
+        "venue_id", "show_month", "shows", "capacity", seats.alias("seats"), "tickets_sold",
+        ratio("tickets_sold", seats).alias("utilisation"),
+    )
+
+
+def venue_utilisation_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets sold against seats offered per venue and month of the show (above 1: oversold;
+    NULL where the venue's capacity is unknown)."""
+    t = Tables(spark, root)
+    return venue_utilisation(valid_orders(t.purchases), current_catalogue(t.show_changes), t.venues)
+
+
+VENUE_UTILISATION_MONTHLY_SQL = with_ctes(
+    VALID_ORDERS_SQL, CATALOGUE_SQL,
+    body="""
+, sold AS (SELECT show_id, sum(tickets) AS tickets_sold FROM valid_orders GROUP BY show_id),
+per_month AS (
+  SELECT k.venue_id, CAST(date_trunc('month', k.starts_at) AS DATE) AS show_month,
+         count(*) AS shows, CAST(coalesce(sum(s.tickets_sold), 0) AS BIGINT) AS tickets_sold
+  FROM catalogue k LEFT JOIN sold s USING (show_id) GROUP BY 1, 2)
+SELECT p.venue_id, p.show_month, p.shows, v.capacity,
+       CAST(p.shows * v.capacity AS BIGINT) AS seats, p.tickets_sold,
+       CASE WHEN p.shows * v.capacity <> 0 THEN p.tickets_sold / (p.shows * v.capacity) END
+         AS utilisation
+FROM per_month p LEFT JOIN venues v USING (venue_id)""",
+)

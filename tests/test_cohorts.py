@@ -16,6 +16,7 @@ CASES = [
     (cohorts.cohort_revenue_matrix, cohorts.COHORT_REVENUE_MATRIX_SQL),
     (cohorts.repeat_purchase_rate, cohorts.REPEAT_PURCHASE_RATE_SQL),
     (cohorts.rfm_segments, cohorts.RFM_SEGMENTS_SQL),
+    (cohorts.cohort_retention_by_source, cohorts.COHORT_RETENTION_BY_SOURCE_SQL),
 ]
 IDS = [q.__name__ for q, _ in CASES]
 

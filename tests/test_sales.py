@@ -19,6 +19,8 @@ CASES = [
     (sales.orders_by_genre_and_status, sales.ORDERS_BY_GENRE_AND_STATUS_SQL),
     (sales.order_value_histogram, sales.ORDER_VALUE_HISTOGRAM_SQL),
     (sales.revenue_by_age_segment, sales.REVENUE_BY_AGE_SEGMENT_SQL),
+    (sales.price_band_revenue, sales.PRICE_BAND_REVENUE_SQL),
+    (sales.promo_code_lift, sales.PROMO_CODE_LIFT_SQL),
 ]
 
 

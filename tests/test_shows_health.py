@@ -9,6 +9,7 @@ CASES = [
     (shows.sales_curve_before_show, shows.SALES_CURVE_BEFORE_SHOW_SQL),
     (shows.refund_rate_by_genre, shows.REFUND_RATE_BY_GENRE_SQL),
     (shows.show_rank_change_weekly, shows.SHOW_RANK_CHANGE_WEEKLY_SQL),
+    (shows.venue_utilisation_monthly, shows.VENUE_UTILISATION_MONTHLY_SQL),
     (health.late_arrival_report, health.LATE_ARRIVAL_REPORT_SQL),
     (health.data_quality_report, health.DATA_QUALITY_REPORT_SQL),
 ]
