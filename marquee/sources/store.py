@@ -87,6 +87,32 @@ def read_table(
     return reader.parquet(*[_data_path(table_dir, c) for c in live]).drop("commit")
 
 
+def read_partitions(
+    spark: SparkSession,
+    table_dir: str,
+    column: str,
+    values,
+    found: list[Commit] | None = None,
+) -> DataFrame | None:
+    """The committed rows whose partition ``column`` is one of ``values``; None if none exist.
+
+    Only the folders of those values inside the live commits are listed (one glob over the
+    commit folders and the values), so the cost of the read follows the values asked for,
+    not the number of partitions the table has accumulated.
+    """
+    live = live_commits(spark, table_dir, found)
+    wanted = sorted({str(v) for v in values if v is not None})
+    if not live or not wanted:
+        return None
+    folders = ",".join(c.folder for c in live)
+    path = f"{_dir(table_dir)}/data/commit={{{folders}}}/{column}={{{','.join(wanted)}}}"
+    try:
+        rows = spark.read.option("basePath", f"{_dir(table_dir)}/data").parquet(path)
+    except AnalysisException:  # no live commit holds any of the values
+        return None
+    return rows.drop("commit")
+
+
 def _data_path(table_dir: str, c: Commit) -> str:
     return f"{_dir(table_dir)}/data/commit={c.folder}"
 

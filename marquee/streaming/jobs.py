@@ -25,7 +25,7 @@ from marquee.functions.normalize import clean_device
 from marquee.operators.dedup import earliest_per_key
 from marquee.plans.clean import valid_orders
 from marquee.sources.tables import SCHEMAS
-from marquee.streaming.upsert import apply_batch, read_seen
+from marquee.streaming.upsert import apply_batch, touched_values
 
 VISIT_COUNT_COLUMNS = ("visit_date", "device", "visits", "visitors")
 HOURLY_COLUMNS = ("hour_start", "orders", "tickets", "revenue_rub")
@@ -47,39 +47,39 @@ def _run(stream: DataFrame, handler, checkpoint_dir: str, once: bool) -> Streami
 
 # --- session counts ----------------------------------------------------------------------------
 
-def accept_visits(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """The batch's visits not accepted before, earliest copy each, in counting form."""
+def accept_visits(batch: DataFrame, seen_on) -> DataFrame:
+    """The batch's visits not accepted before, earliest copy each, in counting form.
+
+    Copies of a record share its event time, hence its day, so a copy can only collide with
+    accepted keys of the same day: ``seen_on`` reads only the days the batch touches, so the
+    anti-join's cost follows the batch rather than the stored history (None: nothing seen).
+    """
     first = earliest_per_key(batch, ["visit_id"], "loaded_at").select(
         "visit_id", "uid", F.to_date("start_ts").alias("visit_date"),
         clean_device("device").alias("device"),
     )
+    seen = None
+    if seen_on is not None:
+        seen = seen_on(touched_values(batch.select(F.to_date("start_ts").alias("d")), "d"))
     if seen is not None:
-        first = first.join(_on_days(seen, first, "visit_date", "visit_id"),
+        first = first.join(seen.select("visit_date", "visit_id"),
                            ["visit_date", "visit_id"], "left_anti")
     return first
 
 
-def _on_days(seen: DataFrame, batch: DataFrame, day: str, key: str) -> DataFrame:
-    """Accepted keys of the days the batch touches only.
-
-    Copies of a record share its event time, hence its day, so a copy can only collide with
-    keys of the same day. ``seen`` is partitioned by day and the touched days (at most one row
-    per calendar day) are broadcast, so the anti-join reads those partitions, not the whole
-    history, and its cost follows the batch rather than the table.
-    """
-    days = F.broadcast(batch.select(day).distinct())
-    return seen.select(day, key).join(days, day, "left_semi")
-
-
-def recount_days(new: DataFrame, seen: DataFrame, counts: DataFrame | None) -> DataFrame:
-    """Stored counts with every day touched by ``new`` recounted from ``seen``.
+def recount_days(new: DataFrame, seen_on, counts: DataFrame | None) -> DataFrame:
+    """Stored counts with every day touched by ``new`` recounted from the accepted records.
 
-    The touched days are at most one row per calendar day, so they are broadcast; the filter
-    on the partition column prunes ``seen`` to those days.
+    ``seen_on`` reads only the touched days' partitions; the days (at most one row per
+    calendar day) are broadcast to drop their old counts.
     """
+    touched = touched_values(new, "visit_date")
     days = F.broadcast(new.select("visit_date").distinct())
+    source = seen_on(touched)
+    if source is None:  # nothing new: the recount is empty
+        source = new
     recounted = (
-        seen.join(days, "visit_date", "left_semi")
+        source
         .groupBy("visit_date", "device")
         .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("uid").alias("visitors"))
     )
@@ -94,8 +94,8 @@ def visit_counts_handler(target: str):
         spark = batch.sparkSession
         apply_batch(
             spark, target, batch_id,
-            accept=lambda seen: accept_visits(batch, seen),
-            update=lambda new, counts: recount_days(new, read_seen(spark, target), counts),
+            accept=lambda seen_on: accept_visits(batch, seen_on),
+            update=lambda new, counts, seen_on: recount_days(new, seen_on, counts),
             partition_by=("visit_date",),
         )
     return handle
@@ -111,18 +111,24 @@ def start_visit_counts(
 
 # --- hourly revenue ----------------------------------------------------------------------------
 
-def accept_orders(batch: DataFrame, fx_rates: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """The batch's valid orders with rouble revenue whose purchase_id was not accepted before."""
+def accept_orders(batch: DataFrame, fx_rates: DataFrame, seen_on) -> DataFrame:
+    """The batch's valid orders with rouble revenue whose purchase_id was not accepted before.
+
+    As for visits, only accepted orders of the days the batch touches are read.
+    """
     orders = valid_orders(batch, fx_rates).select(
         "purchase_id", "buy_date", "buy_ts", "tickets", "revenue_rub"
     )
+    seen = None
+    if seen_on is not None:
+        seen = seen_on(touched_values(batch.select(F.to_date("buy_ts").alias("d")), "d"))
     if seen is not None:
-        orders = orders.join(_on_days(seen, orders, "buy_date", "purchase_id"),
+        orders = orders.join(seen.select("buy_date", "purchase_id"),
                              ["buy_date", "purchase_id"], "left_anti")
     return orders
 
 
-def add_hours(new: DataFrame, hourly: DataFrame | None) -> DataFrame:
+def add_hours(new: DataFrame, hourly: DataFrame | None, seen_on=None) -> DataFrame:
     """Stored hourly sums plus those of the new orders; revenue stays NULL while all are NULL."""
     delta = new.groupBy(F.date_trunc("hour", "buy_ts").cast("timestamp_ntz").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -152,7 +158,7 @@ def revenue_handler(target: str, fx_rates: DataFrame):
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_batch(
             batch.sparkSession, target, batch_id,
-            accept=lambda seen: accept_orders(batch, fx_rates, seen),
+            accept=lambda seen_on: accept_orders(batch, fx_rates, seen_on),
             update=add_hours,
             partition_by=("buy_date",),
         )

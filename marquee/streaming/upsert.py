@@ -24,6 +24,8 @@ from marquee.sources import store
 
 BATCH_KEY = "batch_id"
 
+SeenReader = Callable[[list], DataFrame | None]
+
 
 def _batch_of(c: store.Commit | None) -> int:
     value = store.prop(c, BATCH_KEY)
@@ -34,15 +36,17 @@ def apply_batch(
     spark: SparkSession,
     target: str,
     batch_id: int,
-    accept: Callable[[DataFrame | None], DataFrame],
-    update: Callable[[DataFrame, DataFrame | None], DataFrame],
+    accept: Callable[[SeenReader], DataFrame],
+    update: Callable[[DataFrame, DataFrame | None, SeenReader], DataFrame],
     partition_by: tuple[str, ...] = (),
 ) -> None:
     """Run one micro-batch against ``{target}/seen`` and ``{target}/result``.
 
-    ``accept(seen)`` returns the batch's new records given the stored ones (None if empty);
-    ``update(new, result)`` returns the next result table from the new records and the stored
-    result (None if empty).
+    ``seen`` is partitioned by ``partition_by`` (one column, a day). ``accept(seen_on)``
+    returns the batch's new records, where ``seen_on(days)`` reads the stored records of those
+    days only (None if there are none); ``update(new, result, seen_on)`` returns the next
+    result table from the new records and the stored result (None if empty), with
+    ``seen_on`` then including the new records.
     """
     seen_dir, result_dir = f"{target}/seen", f"{target}/result"
     results = store.commits(spark, result_dir)
@@ -54,11 +58,27 @@ def apply_batch(
     if _batch_of(last_seen) == batch_id:
         new = store.read_commit(spark, seen_dir, last_seen)
     else:
-        new = accept(store.read_table(spark, seen_dir, found=seens))
+        new = accept(_reader(spark, seen_dir, partition_by, seens))
         done = store.commit(new, seen_dir, "append", props, partition_by, found=seens)
         new = store.read_commit(spark, seen_dir, done)
+        seens = seens + [done]
     stored = store.read_table(spark, result_dir, found=results)
-    store.commit(update(new, stored), result_dir, "snapshot", props, found=results)
+    nxt = update(new, stored, _reader(spark, seen_dir, partition_by, seens))
+    store.commit(nxt, result_dir, "snapshot", props, found=results)
+
+
+def _reader(spark: SparkSession, seen_dir: str, partition_by: tuple[str, ...], found):
+    """``seen_on(days)``; without a partition column it reads the whole table."""
+    def seen_on(days) -> DataFrame | None:
+        if not partition_by:
+            return store.read_table(spark, seen_dir, found=found)
+        return store.read_partitions(spark, seen_dir, partition_by[0], days, found=found)
+    return seen_on
+
+
+def touched_values(df: DataFrame, column: str) -> list:
+    """The distinct values of a day column in a batch: at most one per calendar day."""
+    return [r[0] for r in df.select(column).distinct().collect()]
 
 
 def read_result(spark: SparkSession, target: str) -> DataFrame | None:
