@@ -24,14 +24,17 @@ from marquee.jobs.ingest import (
 )
 from marquee.session import fresh_work_dir
 from marquee.sources import store
+from marquee.sources.store import touched_values
 from marquee.sources.tables import Tables
 
 PROGRESS_KEY = "loaded_through"
 
 
-def _known_ids(spark: SparkSession, target: str) -> DataFrame | None:
+def _known_ids(spark: SparkSession, target: str, days: list) -> DataFrame | None:
+    """Stored (visit_date, visit_id) of the given days, from both tables; None if none."""
     parts = [
-        store.read_table(spark, f"{target}/{name}") for name in ("sessions", "quarantine")
+        store.read_partitions(spark, f"{target}/{name}", "visit_date", days)
+        for name in ("sessions", "quarantine")
     ]
     ids = [p.select("visit_date", "visit_id") for p in parts if p is not None]
     if not ids:
@@ -52,14 +55,14 @@ def load_batch(spark: SparkSession, raw: DataFrame, target: str, lo, hi) -> None
     window = F.col("loaded_at") <= _ntz(hi)
     if lo is not None:
         window = window & (F.col("loaded_at") > _ntz(lo))
-    classified = classify_visits(raw.where(window))
-    known = _known_ids(spark, target)
+    batch_rows = raw.where(window)
+    classified = classify_visits(batch_rows)
+    # Copies of a visit share its start, so only stored ids of the batch's visit days can
+    # collide; the tables are partitioned by visit_date and only those days' folders are
+    # listed and read, so a batch's cost follows its own days, not the stored history.
+    days = touched_values(batch_rows.select(F.to_date("start_ts").alias("d")), "d")
+    known = _known_ids(spark, target, days)
     if known is not None:
-        # Copies of a visit share its start, so only stored ids of the batch's visit days can
-        # collide; the tables are partitioned by visit_date and the days (one row per
-        # calendar day at most) are broadcast, so only those partitions are read.
-        days = F.broadcast(classified.select("visit_date").distinct())
-        known = known.join(days, "visit_date", "left_semi")
         classified = classified.join(known, ["visit_date", "visit_id"], "left_anti")
     write_visit_tables(classified, target, {PROGRESS_KEY: hi.isoformat()}, kind="append",
                        partition_by=("visit_date",))

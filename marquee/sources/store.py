@@ -87,6 +87,14 @@ def read_table(
     return reader.parquet(*[_data_path(table_dir, c) for c in live]).drop("commit")
 
 
+def touched_values(df: DataFrame, column: str) -> list:
+    """The distinct values of a day column in a batch, for ``read_partitions``.
+
+    Only for partition columns of bounded range (a calendar day: at most one value per day).
+    """
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
 def read_partitions(
     spark: SparkSession,
     table_dir: str,

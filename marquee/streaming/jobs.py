@@ -25,7 +25,8 @@ from marquee.functions.normalize import clean_device
 from marquee.operators.dedup import earliest_per_key
 from marquee.plans.clean import valid_orders
 from marquee.sources.tables import SCHEMAS
-from marquee.streaming.upsert import apply_batch, touched_values
+from marquee.sources.store import touched_values
+from marquee.streaming.upsert import apply_batch
 
 VISIT_COUNT_COLUMNS = ("visit_date", "device", "visits", "visitors")
 HOURLY_COLUMNS = ("hour_start", "orders", "tickets", "revenue_rub")

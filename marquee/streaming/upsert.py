@@ -76,11 +76,6 @@ def _reader(spark: SparkSession, seen_dir: str, partition_by: tuple[str, ...], f
     return seen_on
 
 
-def touched_values(df: DataFrame, column: str) -> list:
-    """The distinct values of a day column in a batch: at most one per calendar day."""
-    return [r[0] for r in df.select(column).distinct().collect()]
-
-
 def read_result(spark: SparkSession, target: str) -> DataFrame | None:
     return store.read_table(spark, f"{target}/result")
 
