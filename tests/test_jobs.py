@@ -149,6 +149,24 @@ def test_store_ignores_uncommitted_folders(spark, tmp_path):
     assert set(SCHEMAS)
 
 
+def test_partition_read_takes_only_live_commits_and_asked_days(spark, tmp_path):
+    target = str(tmp_path / "p")
+    day = F.expr("date_add(DATE'2026-01-01', CAST(id % 3 AS INT))").alias("day")
+    old = spark.range(6).select("id", day)
+    store.commit(old, target, "append", partition_by=("day",))
+    # A snapshot replaces the rows above; appends after it add to it.
+    store.commit(spark.range(10, 13).select("id", day), target, "snapshot", partition_by=("day",))
+    store.commit(spark.range(20, 23).select("id", day), target, "append", partition_by=("day",))
+    # A crashed write of the same layout: data but no meta.
+    spark.range(100, 103).select("id", day).write.partitionBy("day").parquet(
+        os.path.join(target, "data", "commit=c0000000004-crashed"))
+    got = store.read_partitions(spark, target, "day", [dt.date(2026, 1, 1), dt.date(2026, 1, 3)])
+    assert sorted(r.id for r in got.collect()) == [11, 12, 20, 21]
+    assert sorted(store.touched_values(got, "day")) == [dt.date(2026, 1, 1), dt.date(2026, 1, 3)]
+    assert store.read_partitions(spark, target, "day", [dt.date(2025, 1, 1)]) is None
+    assert store.read_partitions(spark, target, "day", []) is None
+
+
 def test_export_lists_every_panel_with_its_rows(spark, sf0001, tmp_path):
     from marquee.jobs import export
     manifest = export.dashboard_extract_export(spark, sf0001, str(tmp_path))
