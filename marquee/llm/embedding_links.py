@@ -54,9 +54,10 @@ def _codes(codings: int, bits: int, seed: int):
                 for n in range(codings):
                     planes = np.random.default_rng([seed, n, size]).normal(size=(size, bits))
                     code = (rows @ planes > 0) @ (1 << np.arange(bits))
+                    coding = (n + codings * seed) << 32 | int(size)
                     yield pa.RecordBatch.from_arrays(
                         [part["node"].combine_chunks(), pa.array(code.astype(np.int64)),
-                         pa.array(np.full(len(rows), n + codings * seed, np.int64))],
+                         pa.array(np.full(len(rows), coding, np.int64))],
                         ["node", "code", "coding"])
     return run
 

@@ -77,6 +77,9 @@ class Vocabulary:
         self.share[tail] -= np.log10(self.total[self.kind[tail] - WORD_CLASSES])
         self.share[~tail] = 0
         self.base = np.log10(self.counts + 0.5) - self.base_total
+        # One more entry, which words that are not carried point to.
+        self.kind, self.share, self.base = (
+            np.append(a, 0) for a in (self.kind, self.share, self.base))
 
     @property
     def base_total(self) -> float:
