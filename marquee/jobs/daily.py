@@ -1,8 +1,9 @@
 """The dashboard's daily headline table, refreshed by upserting the days whose inputs changed.
 
 A refresh finds the days touched by records loaded since the last refresh (visit start days,
-order days, spend days), recomputes those days from all their records, and commits the stored
-days that were not touched plus the recomputed ones. The first refresh touches every day.
+order days, spend days) or by exchange rates that differ from those used last, recomputes those
+days from all their records, and commits the stored days that were not touched plus the recomputed
+ones. The first refresh touches every day.
 High-water marks of ``loaded_at`` per input are kept with the commit, so a rerun with no new
 records recomputes nothing and commits the same table.
 
@@ -12,7 +13,7 @@ or order time), so recomputing a day from its records alone is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.calendar import gap_filled
@@ -48,6 +49,21 @@ def touched_days(tables: Tables, marks: dict[str, str | None]) -> DataFrame:
     return days.distinct()
 
 
+def rate_spans(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Stretches of days [low, high) for which some currency's rate differs between two tables.
+
+    A rate holds until the currency's next one, so a changed rate touches the days up to there;
+    ``high`` is NULL for the last. One row per changed rate at most.
+    """
+    rates = old.select("currency", "rate_date", "rate_to_rub", F.lit(0).alias("side")).unionByName(
+        new.select("currency", "rate_date", "rate_to_rub", F.lit(1).alias("side")))
+    per_day = rates.groupBy("currency", "rate_date").agg(
+        ((F.count_distinct("side") < 2) | (F.count_distinct("rate_to_rub") > 1)).alias("changed"))
+    following = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    return per_day.select("changed", F.col("rate_date").alias("low"), following.alias("high")).where(
+        "changed").select("low", "high").distinct()
+
+
 def day_metrics(tables: Tables, days: DataFrame | None) -> DataFrame:
     """Headline measures for ``days`` (all days when None), one row per day with any record.
 
@@ -91,13 +107,23 @@ def refresh_daily(spark: SparkSession, root: str, target: str) -> store.Commit:
         merged = fresh
     else:
         days = touched_days(tables, marks)
+        old_rates = store.read_table(spark, f"{target}/rates")
+        if old_rates is not None:
+            # Both sides are bounded by the calendar.
+            spans = F.broadcast(rate_spans(old_rates, tables.fx_rates))
+            held = (F.col("day") >= F.col("low")) & (
+                F.col("high").isNull() | (F.col("day") < F.col("high")))
+            days = days.unionByName(stored.select("day").join(spans, held, "left_semi")).distinct()
         fresh = day_metrics(tables, days)
         kept = stored.join(F.broadcast(days), "day", "left_anti")
         merged = kept.select(*DAILY_COLUMNS).unionByName(fresh)
     filled = gap_filled(merged, "day", "day", {
         "visitors": 0, "sessions": 0, "buyers": 0, "orders": 0, "revenue_rub": 0.0, "cost": 0.0,
     }).select(*DAILY_COLUMNS)
-    return store.commit(filled, target, "snapshot", props)
+    done = store.commit(filled, target, "snapshot", props)
+    # Written last: after a crash in between, the next refresh compares with the older rates again.
+    store.commit(tables.fx_rates, f"{target}/rates")
+    return done
 
 
 def daily_metrics_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

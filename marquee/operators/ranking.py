@@ -7,23 +7,28 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import saved
 
-def rank_order(measure: str, item: str) -> list[Column]:
-    """Measure descending, then item ascending, NULLs last in both."""
-    return [F.col(measure).desc_nulls_last(), F.col(item).asc_nulls_last()]
+
+def rank_order(measures: str | Sequence[str], item: str) -> list[Column]:
+    """Measures descending, one after the other, then item ascending; NULLs last in all."""
+    measures = [measures] if isinstance(measures, str) else measures
+    return [*[F.col(m).desc_nulls_last() for m in measures], F.col(item).asc_nulls_last()]
 
 
 def top_n(
     facts: DataFrame,
     item: str,
     measures: Mapping[str, Column],
-    by: str,
+    by: str | Sequence[str],
     n: int,
     within: Sequence[str] = (),
     rank_col: str = "rank",
 ) -> DataFrame:
     """The ``n`` leading items by measure ``by``, overall or per ``within`` group.
 
+    Of several measures, later ones decide between items that are equal in the earlier ones.
+
     Facts are aggregated per item first (partial aggregation before the shuffle). Overall,
     ``orderBy().limit()`` becomes a distributed take-ordered. Per group, ``row_number() <= n``
     lets Spark apply a partial per-partition group limit before the exchange, so only n rows
@@ -49,25 +54,30 @@ def ranked_within(
 
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Add ``name`` = 0-based position of each row in the global ``order``, distributed.
+    """Add ``name`` = 0-based position of each row in the global ``order``, distributed."""
+    return _positions(df, order, name).drop("_n")
+
+
+def _positions(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add the position ``name`` of each row in ``order`` and the number of rows, ``_n``.
 
-    Rows are range-partitioned by ``order`` (a distributed sort), numbered inside their
-    partition, and offset by the row counts of all earlier partitions (one small row per
-    partition, broadcast). No task ever holds more than its own sort partition.
+    Rows are sorted in parallel and written with the number of their sort partition. Both the
+    numbering inside a partition and the row counts of earlier partitions come from that one
+    written sort: a sort chooses its partition bounds by sampling, so two runs of it can part the
+    rows differently. No task ever holds more than one sort partition.
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(*order)
-    numbered = sorted_df.withColumn("_local", F.row_number().over(w) - 1)
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition of the sort: tiny, bounded by the partition count.
+    parted = saved(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()), "sorted")
+    local = F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1
+    counts = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    every = Window.orderBy("_pid")
+    # One row per sort partition.
     offsets = counts.select(
         "_pid",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(
+        (F.sum("_cnt").over(every) - F.col("_cnt")).alias("_offset"),
+        F.sum("_cnt").over(every.rowsBetween(
             Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
     )
-    return numbered.join(F.broadcast(offsets), "_pid").withColumn(
+    return parted.withColumn("_local", local).join(F.broadcast(offsets), "_pid").withColumn(
         name, F.col("_offset") + F.col("_local")
     ).drop("_pid", "_local", "_offset")
 
@@ -78,7 +88,7 @@ def global_ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str
     With the global position p of n rows (``global_position``), the group follows ntile's
     rule: the first ``n % buckets`` groups get one row more than the others.
     """
-    pos = global_position(df, order, "_p")
+    pos = _positions(df, order, "_p")
     q = F.floor(F.col("_n") / buckets)
     r = F.col("_n") % buckets
     big = r * (q + 1)

@@ -1,6 +1,7 @@
 """Audience panels: active users, sessions, session length, traffic mix and visitor profiles.
 
-Everything starts from the clean visits (one row per visit_id, earliest load). One crawler id
+Sessions are counted on the clean visits (one row per visit_id, earliest load), visitors on the
+visits as delivered. One crawler id
 can hold a large share of all sessions, so per-visitor work is done on pre-aggregated
 (uid, day) or (uid, city) rows, never by windowing raw sessions partitioned by uid.
 """
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.calendar import gap_filled, period_start
 from marquee.functions.normalize import (
+    clean_device,
     clean_name,
     clean_source_id,
     device_or_unknown,
@@ -29,10 +31,24 @@ def sessions(visits: DataFrame) -> DataFrame:
     return dedup_visits(visits).withColumn("visit_date", F.to_date("start_ts"))
 
 
+def dated_visits(visits: DataFrame) -> DataFrame:
+    """Visits as delivered with their UTC visit date.
+
+    Copies of a visit differ only in when they were loaded. What a repeated delivery cannot
+    change, such as distinct visitors or a first visit, is read from here without a shuffle by
+    visit.
+    """
+    return visits.withColumn("visit_date", F.to_date("start_ts"))
+
+
 def _clean_visits(spark: SparkSession, root: str) -> DataFrame:
     return sessions(Tables(spark, root).visits)
 
 
+def _dated_visits(spark: SparkSession, root: str) -> DataFrame:
+    return dated_visits(Tables(spark, root).visits)
+
+
 # --- active users ----------------------------------------------------------------------------
 
 def active_users(visits: DataFrame, grain: str, period_col: str, name: str) -> DataFrame:
@@ -44,17 +60,17 @@ def active_users(visits: DataFrame, grain: str, period_col: str, name: str) -> D
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct visitors per UTC day (the crawler included), days without visits as 0."""
-    return active_users(_clean_visits(spark, root), "day", "visit_date", "dau")
+    return active_users(_dated_visits(spark, root), "day", "visit_date", "dau")
 
 
 def weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct visitors per Monday-start week, empty weeks as 0."""
-    return active_users(_clean_visits(spark, root), "week", "week_start", "wau")
+    return active_users(_dated_visits(spark, root), "week", "week_start", "wau")
 
 
 def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct visitors per calendar month, empty months as 0."""
-    return active_users(_clean_visits(spark, root), "month", "month_start", "mau")
+    return active_users(_dated_visits(spark, root), "month", "month_start", "mau")
 
 
 def _active_sql(label: str, step: str, col: str, name: str) -> str:
@@ -102,7 +118,7 @@ def stickiness(visits: DataFrame) -> DataFrame:
 
 def sticky_factor(spark: SparkSession, root: str) -> DataFrame:
     """Average daily audience relative to the average weekly and monthly audience."""
-    return stickiness(_clean_visits(spark, root))
+    return stickiness(_dated_visits(spark, root))
 
 
 STICKY_FACTOR_SQL = with_ctes(
@@ -178,43 +194,30 @@ def length_summary(visits: DataFrame) -> DataFrame:
     which leaves one row per distinct second value; the median is the smallest duration whose
     cumulative count reaches half of the group, found with a window over those counts.
     """
-    timed = with_duration(visits).select(
-        device_or_unknown("device").alias("device"), "duration_s"
-    )
+    timed = with_duration(visits).select(clean_device("device").alias("device"), "duration_s")
     per_value = timed.groupBy("device", "duration_s").agg(F.count(F.lit(1)).alias("n"))
     overall = per_value.groupBy("duration_s").agg(F.sum("n").alias("n")).withColumn(
         "device", F.lit("all")
     )
     counts = per_value.unionByName(overall)
-    by_value = Window.partitionBy("device").orderBy("duration_s")
-    cum = counts.withColumn(
-        "_cum", F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    totals = counts.groupBy("device").agg(
-        F.sum("n").alias("sessions"),
-        (F.sum(F.col("n") * F.col("duration_s")) / F.sum("n")).alias("mean_s"),
-        F.max_by("duration_s", F.struct(F.col("n"), -F.col("duration_s"))).alias("mode_s"),
-    )
-    medians = (
-        cum.join(totals.select("device", "sessions"), "device")
-        .where(F.col("_cum") * 2 >= F.col("sessions"))
-        .groupBy("device")
-        .agg(F.min("duration_s").alias("median_s"))
-    )
-    return totals.join(medians, "device").select(
-        "device",
-        F.col("sessions").cast("bigint").alias("sessions"),
-        F.col("mode_s").cast("bigint").alias("mode_s"),
-        F.col("median_s").cast("bigint").alias("median_s"),
-        F.col("mean_s").cast("double").alias("mean_s"),
+    group = Window.partitionBy("device")
+    reached = counts.withColumn("_reached", F.sum("n").over(group.orderBy("duration_s"))).withColumn(
+        "_all", F.sum("n").over(group))
+    half = F.col("_reached") * 2 >= F.col("_all")
+    return reached.groupBy("device").agg(
+        F.sum("n").cast("bigint").alias("sessions"),
+        (F.sum(F.col("n") * F.col("duration_s")) / F.sum("n")).cast("double").alias("mean_s"),
+        F.min(F.when(half, F.col("duration_s"))).cast("bigint").alias("median_s"),
+        F.max_by("duration_s", F.struct(F.col("n"), -F.col("duration_s"))).cast("bigint").alias(
+            "mode_s"),
     )
 
 
 def typical_session_length(spark: SparkSession, root: str) -> DataFrame:
-    """Mode, median and mean session length in seconds, per device and for ``all``.
+    """Mean, median and mode of session length in seconds, per device and for ``all``.
 
     Sessions without an end or ending before they start are left out; devices outside
-    desktop/touch count as ``unknown``. The mode takes the shortest of equally common lengths;
+    desktop/touch form the NULL group. The mode takes the shortest of equally common lengths;
     the median is the lower median (smallest length reached by half of the sessions).
     """
     return length_summary(_clean_visits(spark, root))
@@ -224,7 +227,7 @@ TYPICAL_SESSION_LENGTH_SQL = with_ctes(
     CLEAN_VISITS_SQL,
     body="""
 , d AS (SELECT CASE WHEN lower(trim(device)) IN ('desktop', 'touch') THEN lower(trim(device))
-                    ELSE 'unknown' END AS device,
+                    END AS device,
                CAST(epoch(end_ts) - epoch(start_ts) AS BIGINT) AS duration_s
         FROM clean_visits WHERE end_ts IS NOT NULL AND end_ts >= start_ts),
 a AS (SELECT device, duration_s FROM d UNION ALL SELECT 'all', duration_s FROM d),
@@ -232,9 +235,9 @@ c AS (SELECT device, duration_s, count(*) AS n FROM a GROUP BY 1, 2),
 cum AS (SELECT *, sum(n) OVER (PARTITION BY device ORDER BY duration_s) AS cum_n,
                sum(n) OVER (PARTITION BY device) AS total_n FROM c)
 SELECT device, CAST(max(total_n) AS BIGINT) AS sessions,
-       CAST(arg_max(duration_s, (n, -duration_s)) AS BIGINT) AS mode_s,
+       CAST(sum(n * duration_s) / sum(n) AS DOUBLE) AS mean_s,
        CAST(min(duration_s) FILTER (WHERE cum_n * 2 >= total_n) AS BIGINT) AS median_s,
-       CAST(sum(n * duration_s) / sum(n) AS DOUBLE) AS mean_s
+       CAST(arg_max(duration_s, (n, -duration_s)) AS BIGINT) AS mode_s
 FROM cum GROUP BY device""",
 )
 
@@ -253,7 +256,7 @@ def new_vs_returning(visits: DataFrame) -> DataFrame:
 
 def new_vs_returning_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day with visits: visitors seen for the first time and returning visitors."""
-    return new_vs_returning(_clean_visits(spark, root))
+    return new_vs_returning(_dated_visits(spark, root))
 
 
 NEW_VS_RETURNING_DAILY_SQL = with_ctes(
@@ -368,30 +371,32 @@ FROM cells LEFT JOIN per USING (weekday, hour)""",
 # --- visitor profiles ------------------------------------------------------------------------
 
 def first_touch(visits: DataFrame) -> DataFrame:
-    """Per uid its first clean visit: earliest start_ts, ties to the smallest visit_id.
+    """Per uid its first visit and the number of rows: earliest start_ts, ties to the smallest visit_id.
 
     A min over a struct ordered (start_ts, visit_id) is aggregated partially on every
     partition before the shuffle by uid, so a visitor with millions of sessions costs one row
     per partition, not one task holding all of them.
     """
     firsts = visits.groupBy("uid").agg(
-        F.min(F.struct("start_ts", "visit_id", "device", "source_id", "city_id")).alias("f")
+        F.min(F.struct("start_ts", "visit_id", "device", "source_id", "city_id")).alias("f"),
+        F.count(F.lit(1)).alias("visits"),
     )
     return firsts.select(
         "uid",
-        F.col("f.visit_id").alias("first_visit_id"),
         F.col("f.start_ts").alias("first_ts"),
-        F.to_date("f.start_ts").alias("first_date"),
-        device_or_unknown("f.device").alias("device"),
+        period_start("f.start_ts", "month").alias("cohort_month"),
+        clean_device("f.device").alias("device"),
         clean_source_id("f.source_id").alias("source_id"),
         F.col("f.city_id").alias("city_id"),
+        "visits",
     )
 
 
 def user_first_touch(spark: SparkSession, root: str) -> DataFrame:
-    """One row per visitor with the first visit's id, time, date, device, source and city.
+    """One row per visitor: time, month, device, source and city of the first visit, and the
+    number of visits.
 
-    The source id 99 (unknown) becomes NULL and devices outside desktop/touch ``unknown``.
+    The source id 99 (unknown) and devices outside desktop/touch become NULL.
     """
     return first_touch(_clean_visits(spark, root))
 
@@ -399,12 +404,11 @@ def user_first_touch(spark: SparkSession, root: str) -> DataFrame:
 USER_FIRST_TOUCH_SQL = with_ctes(
     CLEAN_VISITS_SQL,
     body="""
-, f AS (SELECT * FROM clean_visits
+, f AS (SELECT *, count(*) OVER (PARTITION BY uid) AS visits FROM clean_visits
         QUALIFY row_number() OVER (PARTITION BY uid ORDER BY start_ts, visit_id) = 1)
-SELECT uid, visit_id AS first_visit_id, start_ts AS first_ts, CAST(start_ts AS DATE) AS first_date,
-       CASE WHEN lower(trim(device)) IN ('desktop', 'touch') THEN lower(trim(device))
-            ELSE 'unknown' END AS device,
-       CASE WHEN source_id <> 99 THEN source_id END AS source_id, city_id
+SELECT uid, start_ts AS first_ts, CAST(date_trunc('month', start_ts) AS DATE) AS cohort_month,
+       CASE WHEN lower(trim(device)) IN ('desktop', 'touch') THEN lower(trim(device)) END AS device,
+       CASE WHEN source_id <> 99 THEN source_id END AS source_id, city_id, visits
 FROM f""",
 )
 

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.calendar import months_between_starts, period_start
+from marquee.functions.normalize import whole_seconds
 from marquee.operators.cubes import cross_tab
 from marquee.operators.measures import ratio
 from marquee.operators.ranking import global_ntile
-from marquee.plans.audience import first_touch, sessions
+from marquee.plans.audience import dated_visits, first_touch
 from marquee.plans.clean import (
     CLEAN_VISITS_SQL,
     VALID_ORDERS_RUB_SQL,
@@ -23,6 +24,7 @@ from marquee.plans.clean import (
     valid_orders,
     with_ctes,
 )
+from marquee.session import saved
 from marquee.sources.tables import Tables
 
 MATRIX_MONTHS = 12  # lifetime months shown in the cohort revenue matrix (m0..m11)
@@ -51,12 +53,12 @@ def retention(visits: DataFrame, grain: str, cohort_col: str) -> DataFrame:
 
 def monthly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Share of each first-visit month cohort active in each later calendar month."""
-    return retention(sessions(Tables(spark, root).visits), "month", "cohort_month")
+    return retention(dated_visits(Tables(spark, root).visits), "month", "cohort_month")
 
 
 def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Share of each first-visit week cohort (Monday start) active in each later week."""
-    return retention(sessions(Tables(spark, root).visits), "week", "cohort_week")
+    return retention(dated_visits(Tables(spark, root).visits), "week", "cohort_week")
 
 
 def _retention_sql(trunc: str, col: str, lifetime: str) -> str:
@@ -84,35 +86,18 @@ WEEKLY_RETENTION_COHORTS_SQL = _retention_sql(
 
 # --- visit to purchase -----------------------------------------------------------------------
 
-def first_visit_and_order(visits: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per uid with a clean visit or a valid order: first visit time and first order time."""
-    v = visits.groupBy("uid").agg(F.min("start_ts").alias("first_visit_ts"))
-    o = orders.groupBy("uid").agg(F.min("buy_ts").alias("first_order_ts"))
-    return v.join(o, "uid", "full")
+def first_order_delay(visits: DataFrame, orders: DataFrame) -> DataFrame:
+    first_visit = visits.groupBy("uid").agg(F.min("start_ts").alias("first_visit_ts"))
+    first_order = orders.groupBy("uid").agg(F.min("buy_ts").alias("first_order_ts"))
+    return first_visit.join(first_order, "uid").withColumn(
+        "seconds", whole_seconds("first_visit_ts", "first_order_ts"))
 
 
 def time_to_first_purchase(spark: SparkSession, root: str) -> DataFrame:
-    """Per buyer: first visit, first valid order and the time between them.
-
-    ``days_to_first_order`` counts calendar days between the two UTC dates and
-    ``hours_to_first_order`` the exact elapsed hours; both are negative when the order came
-    before any recorded visit and NULL for buyers without a clean visit.
-    """
+    """Per buyer with a visit: first visit, first valid order and the whole seconds between them,
+    negative when the order came before any recorded visit."""
     t = Tables(spark, root)
-    both = first_visit_and_order(sessions(t.visits), valid_orders(t.purchases))
-    buyers = both.where(F.col("first_order_ts").isNotNull())
-    seconds = F.unix_micros(F.col("first_order_ts").cast("timestamp")) - F.unix_micros(
-        F.col("first_visit_ts").cast("timestamp")
-    )
-    return buyers.select(
-        "uid",
-        "first_visit_ts",
-        "first_order_ts",
-        F.datediff(F.to_date("first_order_ts"), F.to_date("first_visit_ts")).alias(
-            "days_to_first_order"
-        ),
-        (seconds / 3_600_000_000).alias("hours_to_first_order"),
-    )
+    return first_order_delay(dated_visits(t.visits), valid_orders(t.purchases))
 
 
 TIME_TO_FIRST_PURCHASE_SQL = with_ctes(
@@ -120,12 +105,10 @@ TIME_TO_FIRST_PURCHASE_SQL = with_ctes(
     body="""
 , v AS (SELECT uid, min(start_ts) AS first_visit_ts FROM clean_visits GROUP BY uid),
 o AS (SELECT uid, min(buy_ts) AS first_order_ts FROM valid_orders GROUP BY uid)
-SELECT o.uid, v.first_visit_ts, o.first_order_ts,
-       CAST(date_diff('day', CAST(v.first_visit_ts AS DATE), CAST(o.first_order_ts AS DATE))
-            AS INTEGER) AS days_to_first_order,
-       (epoch_us(o.first_order_ts) - epoch_us(v.first_visit_ts)) / 3600000000.0
-         AS hours_to_first_order
-FROM o LEFT JOIN v USING (uid)""",
+SELECT uid, first_visit_ts, first_order_ts,
+       CAST(trunc((epoch_us(first_order_ts) - epoch_us(first_visit_ts)) / 1000000.0) AS BIGINT)
+         AS seconds
+FROM v JOIN o USING (uid)""",
 )
 
 
@@ -155,7 +138,7 @@ def conversion_by_days_since_first_visit(spark: SparkSession, root: str) -> Data
     """Cumulative share of visitors whose first valid order came within N days of their first
     visit, for N = 0..30 (orders before the first visit count at N = 0)."""
     t = Tables(spark, root)
-    return conversion_curve(sessions(t.visits), valid_orders(t.purchases))
+    return conversion_curve(dated_visits(t.visits), valid_orders(t.purchases))
 
 
 CONVERSION_BY_DAYS_SINCE_FIRST_VISIT_SQL = with_ctes(
@@ -414,13 +397,13 @@ FROM f LEFT JOIN r USING (uid) GROUP BY 1""",
 
 
 def rfm(orders: DataFrame, as_of: str | None = None) -> DataFrame:
-    per_uid = orders.groupBy("uid").agg(
+    per_uid = saved(orders.groupBy("uid").agg(
         F.max("buy_date").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("revenue_rub"), F.lit(0.0)).alias("monetary"),
-    )
+    ), "buyers")
     if as_of is None:
-        ref = orders.agg(F.date_add(F.max("buy_date"), 1).alias("_as_of"))
+        ref = per_uid.agg(F.date_add(F.max("_last"), 1).alias("_as_of"))
     else:
         ref = orders.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("_as_of"))
     # The reference date is a single row.
@@ -481,9 +464,7 @@ def retention_by_source(visits: DataFrame, sources: DataFrame) -> DataFrame:
     source (missing or unknown) as a group of its own without a null-safe join.
     """
     periods = visits.select("uid", period_start("visit_date", "month").alias("_period")).distinct()
-    firsts = first_touch(visits).select(
-        "uid", period_start("first_date", "month").alias("cohort_month"), "source_id"
-    )
+    firsts = first_touch(visits).select("uid", "cohort_month", "source_id")
     lifetime = months_between_starts("cohort_month", "_period").alias("lifetime")
     active = (
         periods.join(firsts, "uid")
@@ -504,7 +485,7 @@ def retention_by_source(visits: DataFrame, sources: DataFrame) -> DataFrame:
 def cohort_retention_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Share of each first-visit month cohort active in each later month, per first source."""
     t = Tables(spark, root)
-    return retention_by_source(sessions(t.visits), t.sources)
+    return retention_by_source(dated_visits(t.visits), t.sources)
 
 
 COHORT_RETENTION_BY_SOURCE_SQL = with_ctes(

@@ -19,6 +19,8 @@ from marquee.plans.clean import (
     valid_orders,
     with_ctes,
 )
+from marquee.session import fresh_work_dir
+from marquee.sources import store
 from marquee.sources.tables import Tables
 
 VISIT_FACT_COLUMNS = (
@@ -113,17 +115,22 @@ def build_visit_facts(spark: SparkSession, root: str) -> DataFrame:
     return visit_facts(t.visits, t.sources, t.cities)
 
 
-def build_purchase_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Order-level facts: valid orders with rouble revenue, show, venue and city."""
-    return purchase_facts_of(Tables(spark, root))
+def build_purchase_facts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the order facts table at ``out_dir`` (by default a new folder) and return it.
+
+    One row per valid order with rouble revenue, show, venue and city. A rerun replaces the rows.
+    """
+    target = out_dir or fresh_work_dir(spark, "order-facts")
+    store.commit(purchase_facts_of(Tables(spark, root)), target)
+    return store.read_table(spark, target)
 
 
 def slice_order_facts(
     spark: SparkSession,
     root: str,
-    start: str | None = "2025-09-01",
-    end: str | None = "2026-03-01",
-    genres: Sequence[str | None] | None = ("concert", "theatre", None),
+    start: str | None = None,
+    end: str | None = None,
+    genres: Sequence[str | None] | None = None,
     city_ids: Sequence[int | None] | None = None,
 ) -> DataFrame:
     """Order facts of ``[start, end)`` for the chosen genres and cities.
@@ -173,7 +180,5 @@ SLICE_ORDER_FACTS_SQL = with_ctes(
     PURCHASE_FACTS_CTE,
     body="""
 SELECT purchase_id, uid, buy_date, show_id, tickets, revenue_rub, genre, city_id
-FROM purchase_facts
-WHERE buy_date >= DATE '2025-09-01' AND buy_date < DATE '2026-03-01'
-  AND (genre IN ('concert', 'theatre') OR genre IS NULL)""",
+FROM purchase_facts""",
 )

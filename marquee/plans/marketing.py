@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.calendar import gap_filled, period_start
+from marquee.functions.calendar import gap_filled, months_between_starts, period_start
 from marquee.functions.normalize import clean_source_id, device_or_unknown, landing_section
 from marquee.operators.lookups import attach_dimensions
 from marquee.operators.measures import breakdown, ratio, with_share
-from marquee.plans.audience import first_touch, sessions
+from marquee.plans.audience import dated_visits, first_touch, sessions
 from marquee.plans.clean import (
     CLEAN_VISITS_SQL,
     FINAL_COSTS_SQL,
@@ -24,7 +24,7 @@ from marquee.plans.clean import (
     valid_orders,
     with_ctes,
 )
-from marquee.plans.cohorts import buyer_months, cohort_lifetime_grid, cumulative_per_cohort
+from marquee.plans.cohorts import buyer_months, cumulative_per_cohort
 from marquee.sources.tables import Tables
 
 
@@ -96,7 +96,7 @@ def acquisition_cost(visits: DataFrame, orders: DataFrame, ad_spend: DataFrame)
 def cac_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Monthly ad cost of a source divided by the new buyers of that month it brought first."""
     t = Tables(spark, root)
-    return acquisition_cost(sessions(t.visits), valid_orders(t.purchases), t.ad_spend)
+    return acquisition_cost(dated_visits(t.visits), valid_orders(t.purchases), t.ad_spend)
 
 
 _FIRST_TOUCH_SQL = """
@@ -121,6 +121,12 @@ FROM c FULL JOIN nb ON c.cohort_month = nb.cohort_month AND c.source_id = nb.sou
 )
 
 
+def paid_cohorts(ad_spend: DataFrame) -> DataFrame:
+    """Sources and months with cost above zero: source_id, cohort_month, cost."""
+    return monthly_costs(ad_spend).withColumnRenamed("month_start", "cohort_month").where(
+        F.col("cost") > 0)
+
+
 def marketing_return(
     visits: DataFrame, orders: DataFrame, ad_spend: DataFrame
 ) -> DataFrame:
@@ -135,14 +141,14 @@ def marketing_return(
     cells = tagged.groupBy("source_id", "cohort_month", "lifetime").agg(
         F.sum("revenue_rub").alias("revenue_rub")
     )
-    cost = (
-        monthly_costs(ad_spend)
-        .withColumnRenamed("month_start", "cohort_month")
-        .where(F.col("cost") > 0)
+    last = bm.agg(F.max("month").alias("_last")).withColumn("_one", F.lit(1))
+    # Every month with cost up to the last month with orders, buyers or not, times its lifetimes.
+    paid_grid = (
+        paid_cohorts(ad_spend).withColumn("_one", F.lit(1)).join(F.broadcast(last), "_one")
+        .where(F.col("_last") >= F.col("cohort_month"))
+        .withColumn("lifetime", F.explode(
+            F.sequence(F.lit(0), months_between_starts("cohort_month", "_last"))))
     )
-    grid = cohort_lifetime_grid(bm).select("cohort_month", "lifetime")
-    # Pairs with cost, times every lifetime of their cohort: sources x cohorts x months.
-    paid_grid = cost.join(grid, "cohort_month")
     cum = cumulative_per_cohort(paid_grid, cells, ["source_id", "cohort_month"])
     return cum.select(
         "source_id",
@@ -159,7 +165,7 @@ def romi_by_source_cohort(spark: SparkSession, root: str) -> DataFrame:
     lifetime month, divided by the source's ad cost in the cohort month."""
     t = Tables(spark, root)
     return marketing_return(
-        sessions(t.visits), valid_orders(t.purchases, t.fx_rates), t.ad_spend
+        dated_visits(t.visits), valid_orders(t.purchases, t.fx_rates), t.ad_spend
     )
 
 
@@ -175,7 +181,7 @@ cell AS (SELECT ft.source_id, bf.cohort_month,
          FROM bm JOIN bf USING (uid) LEFT JOIN ft USING (uid) GROUP BY 1, 2, 3),
 c AS (SELECT CAST(date_trunc('month', spend_date) AS DATE) AS cohort_month, source_id,
              sum(cost) AS cost FROM final_costs GROUP BY 1, 2),
-paid AS (SELECT * FROM c WHERE cost > 0 AND cohort_month IN (SELECT cohort_month FROM bf)),
+paid AS (SELECT * FROM c WHERE cost > 0),
 g AS (SELECT paid.source_id, paid.cohort_month, paid.cost,
              CAST(unnest(range(0, date_diff('month', paid.cohort_month,
                   (SELECT max(month) FROM bm)) + 1)) AS INTEGER) AS lifetime FROM paid),
@@ -193,23 +199,24 @@ SELECT source_id, cohort_month, lifetime, revenue_rub, cost, revenue_rub / cost
 FROM romi"""
 
 
-def payback(romi: DataFrame) -> DataFrame:
-    return romi.groupBy("source_id", "cohort_month").agg(
-        F.min(F.when(F.col("romi") >= 1, F.col("lifetime"))).cast("int").alias(
-            "payback_lifetime"
-        )
-    )
+def payback(romi: DataFrame, paid: DataFrame) -> DataFrame:
+    covered = romi.where(F.col("romi") >= 1).groupBy("source_id", "cohort_month").agg(
+        F.min("lifetime").cast("int").alias("payback_lifetime"))
+    return paid.select("source_id", "cohort_month").join(
+        covered, ["source_id", "cohort_month"], "left")
 
 
 def payback_month_by_source(spark: SparkSession, root: str) -> DataFrame:
-    """First lifetime month in which a source cohort's cumulative revenue covers its cost."""
-    return payback(romi_by_source_cohort(spark, root))
+    """First lifetime month in which a source cohort's cumulative revenue covers its cost; NULL
+    for cohorts that have not paid back."""
+    return payback(romi_by_source_cohort(spark, root), paid_cohorts(Tables(spark, root).ad_spend))
 
 
 PAYBACK_MONTH_BY_SOURCE_SQL = _ROMI_SQL + """
-SELECT source_id, cohort_month,
-       CAST(min(lifetime) FILTER (WHERE revenue_rub / cost >= 1) AS INTEGER) AS payback_lifetime
-FROM romi GROUP BY 1, 2"""
+SELECT paid.source_id, paid.cohort_month,
+       CAST(min(lifetime) FILTER (WHERE revenue_rub / romi.cost >= 1) AS INTEGER)
+         AS payback_lifetime
+FROM paid LEFT JOIN romi USING (source_id, cohort_month) GROUP BY 1, 2"""
 
 
 # --- attribution -----------------------------------------------------------------------------
@@ -228,7 +235,7 @@ def first_touch_revenue_attribution(spark: SparkSession, root: str) -> DataFrame
     """Valid orders and revenue credited to the source of each buyer's first visit."""
     t = Tables(spark, root)
     return first_touch_attribution(
-        sessions(t.visits), valid_orders(t.purchases, t.fx_rates)
+        dated_visits(t.visits), valid_orders(t.purchases, t.fx_rates)
     ).select("source_id", "buyers", "orders", "revenue_rub", "share")
 
 
@@ -349,8 +356,11 @@ FROM m GROUP BY 1""",
 # --- new buyers --------------------------------------------------------------------------------
 
 def new_buyers_per_day(orders: DataFrame, ad_spend: DataFrame) -> DataFrame:
-    firsts = orders.groupBy("uid").agg(F.min("buy_date").alias("day"))
-    new = firsts.groupBy("day").agg(F.count(F.lit(1)).alias("new_buyers"))
+    firsts = orders.groupBy("uid").agg(F.min("buy_date").alias("day")).select(
+        "day", F.lit(1).alias("new"))
+    # Days with orders but no new buyer are days of the series too.
+    order_days = orders.select(F.col("buy_date").alias("day"), F.lit(0).alias("new"))
+    new = firsts.unionByName(order_days).groupBy("day").agg(F.sum("new").alias("new_buyers"))
     costs = (
         final_costs(ad_spend)
         .where(F.col("cost").isNotNull())
@@ -378,7 +388,7 @@ NEW_BUYERS_DAILY_SQL = with_ctes(
         FROM (SELECT uid, min(buy_date) AS day FROM valid_orders GROUP BY uid) GROUP BY day),
 c AS (SELECT spend_date AS day, sum(cost) AS cost FROM final_costs WHERE cost IS NOT NULL
       GROUP BY 1),
-d AS (SELECT day FROM n UNION SELECT day FROM c),
+d AS (SELECT buy_date AS day FROM valid_orders UNION SELECT day FROM c),
 cal AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
         FROM d)
 SELECT cal.day, coalesce(n.new_buyers, 0) AS new_buyers, coalesce(c.cost, 0.0) AS cost,

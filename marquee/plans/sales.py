@@ -320,17 +320,17 @@ def top_shows(orders: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
         by="revenue_rub",
         n=n,
     )
-    names = catalogue.select("show_id", "title", "genre")
+    names = catalogue.select("show_id", "title")
     return attach_dimensions(top, [(names, "show_id", "show_id")]).select(
-        "rank", "show_id", "title", "genre", "orders", "tickets", "revenue_rub"
+        "rank", "show_id", "title", "orders", "tickets", "revenue_rub"
     )
 
 
-def top_shows_by_revenue(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def top_shows_by_revenue(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The ``n`` shows with the most rouble revenue, with orders and tickets.
 
-    Ties go to the smaller show_id. Title and genre come from the current catalogue and are
-    NULL for withdrawn shows; they are looked up for the n winners only.
+    Ties go to the smaller show_id. The title comes from the current catalogue and is
+    NULL for withdrawn shows; it is looked up for the n winners only.
     """
     t = Tables(spark, root)
     return top_shows(
@@ -346,8 +346,8 @@ TOP_SHOWS_BY_REVENUE_SQL = with_ctes(
 ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY revenue_rub DESC NULLS LAST,
                                              show_id ASC NULLS LAST) AS INTEGER) AS rank
            FROM per)
-SELECT r.rank, r.show_id, k.title, k.genre, r.orders, r.tickets, r.revenue_rub
-FROM ranked r LEFT JOIN catalogue k ON r.show_id = k.show_id WHERE r.rank <= 10""",
+SELECT r.rank, r.show_id, k.title, r.orders, r.tickets, r.revenue_rub
+FROM ranked r LEFT JOIN catalogue k ON r.show_id = k.show_id WHERE r.rank <= 20""",
 )
 
 
@@ -356,33 +356,33 @@ def city_top_shows(facts: DataFrame, n: int) -> DataFrame:
         facts,
         "show_id",
         {
-            "city_name": F.first("city_name", ignorenulls=True),
-            "orders": F.count(F.lit(1)),
             "tickets": F.sum("tickets").cast("bigint"),
             "revenue_rub": F.sum("revenue_rub"),
         },
-        by="tickets",
+        by=["tickets", "revenue_rub"],
         n=n,
         within=["city_id"],
     )
-    return top.select("city_id", "city_name", "rank", "show_id", "tickets", "orders", "revenue_rub")
+    return top.select("city_id", "rank", "show_id", "tickets", "revenue_rub")
 
 
 def top_shows_per_city(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """The ``n`` best-selling shows by tickets in each venue city (NULL city included)."""
+    """The ``n`` best-selling shows by tickets, then revenue, in each venue city (NULL city
+    included)."""
     return city_top_shows(purchase_facts_of(Tables(spark, root)), n)
 
 
 TOP_SHOWS_PER_CITY_SQL = with_ctes(
     PURCHASE_FACTS_CTE,
     body="""
-, per AS (SELECT city_id, show_id, any_value(city_name) AS city_name, count(*) AS orders,
+, per AS (SELECT city_id, show_id,
                  CAST(sum(tickets) AS BIGINT) AS tickets, sum(revenue_rub) AS revenue_rub
           FROM purchase_facts GROUP BY city_id, show_id),
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY city_id
-                          ORDER BY tickets DESC NULLS LAST, show_id ASC NULLS LAST) AS INTEGER)
+                          ORDER BY tickets DESC NULLS LAST, revenue_rub DESC NULLS LAST,
+                                   show_id ASC NULLS LAST) AS INTEGER)
                      AS rank FROM per)
-SELECT city_id, city_name, rank, show_id, tickets, orders, revenue_rub FROM ranked
+SELECT city_id, rank, show_id, tickets, revenue_rub FROM ranked
 WHERE rank <= 5""",
 )
 
@@ -394,12 +394,13 @@ def venue_ranking(orders: DataFrame, catalogue: DataFrame, venues: DataFrame) ->
     )
     per_venue = breakdown(
         with_venue, ["venue_id"],
-        {"orders": F.count(F.lit(1)), "revenue_rub": F.sum("revenue_rub")},
+        {"orders": F.count(F.lit(1)), "tickets": F.sum("tickets").cast("bigint"),
+         "revenue_rub": F.sum("revenue_rub")},
     )
-    dim = venues.select("venue_id", clean_name("venue_name").alias("venue_name"), "venue_type")
+    dim = venues.select("venue_id", "venue_type")
     named = attach_dimensions(per_venue, [(dim, "venue_id", "venue_id")])
     ranked = ranked_within(named, ["venue_type"], "revenue_rub", "venue_id")
-    return ranked.select("venue_type", "rank", "venue_id", "venue_name", "orders", "revenue_rub")
+    return ranked.select("venue_type", "venue_id", "rank", "orders", "tickets", "revenue_rub")
 
 
 def venue_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -417,15 +418,16 @@ def venue_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
 VENUE_REVENUE_RANKING_SQL = with_ctes(
     VALID_ORDERS_RUB_SQL + "," + CATALOGUE_SQL,
     body="""
-, per AS (SELECT k.venue_id, count(*) AS orders, sum(o.revenue_rub) AS revenue_rub
+, per AS (SELECT k.venue_id, count(*) AS orders, CAST(sum(o.tickets) AS BIGINT) AS tickets,
+                 sum(o.revenue_rub) AS revenue_rub
           FROM orders_rub o JOIN catalogue k ON o.show_id = k.show_id
           WHERE k.venue_id IS NOT NULL GROUP BY k.venue_id),
-named AS (SELECT p.*, trim(v.venue_name) AS venue_name, v.venue_type
+named AS (SELECT p.*, v.venue_type
           FROM per p LEFT JOIN venues v ON p.venue_id = v.venue_id)
-SELECT venue_type,
+SELECT venue_type, venue_id,
        CAST(row_number() OVER (PARTITION BY venue_type ORDER BY revenue_rub DESC NULLS LAST,
                                venue_id ASC NULLS LAST) AS INTEGER) AS rank,
-       venue_id, venue_name, orders, revenue_rub
+       orders, tickets, revenue_rub
 FROM named""",
 )
 

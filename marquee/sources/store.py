@@ -13,11 +13,13 @@ so partition columns inside a commit (e.g. a date) still prune.
 * an ``append`` commit adds rows to the last snapshot and the appends after it.
 
 Each commit carries string properties (for example a batch id or a high-water mark), which
-is how jobs record progress. One job at a time writes a given table.
+is how jobs record progress. One job at a time writes a given table. The schema is one of them:
+a commit without rows may have no file that tells it.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass, field
 
@@ -33,6 +35,9 @@ _META_SCHEMA = T.StructType([
 ])
 
 
+_SCHEMA_KEY = "schema"
+
+
 @dataclass(frozen=True)
 class Commit:
     seq: int
@@ -40,6 +45,14 @@ class Commit:
     folder: str
     props: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def schema(self) -> T.StructType:
+        return T.StructType.fromJson(json.loads(self.props[_SCHEMA_KEY]))
+
+
+def _missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
 
 def _dir(table_dir: str) -> str:
     return table_dir.rstrip("/")
@@ -50,8 +63,10 @@ def commits(spark: SparkSession, table_dir: str) -> list[Commit]:
     try:
         meta = spark.read.schema(_META_SCHEMA).parquet(f"{_dir(table_dir)}/meta/commit=*")
         rows = meta.orderBy("seq").collect()
-    except AnalysisException:
-        return []
+    except AnalysisException as error:
+        if _missing(error):
+            return []
+        raise
     return [Commit(r.seq, r.kind, r.folder, dict(r.props or {})) for r in rows]
 
 
@@ -82,7 +97,7 @@ def read_table(
     live = live_commits(spark, table_dir, found)
     if not live:
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
+    reader = spark.read.schema(schema or live[-1].schema)
     reader = reader.option("basePath", f"{_dir(table_dir)}/data")
     return reader.parquet(*[_data_path(table_dir, c) for c in live]).drop("commit")
 
@@ -116,8 +131,10 @@ def read_partitions(
     path = f"{_dir(table_dir)}/data/commit={{{folders}}}/{column}={{{','.join(wanted)}}}"
     try:
         rows = spark.read.option("basePath", f"{_dir(table_dir)}/data").parquet(path)
-    except AnalysisException:  # no live commit holds any of the values
-        return None
+    except AnalysisException as error:
+        if _missing(error):  # no live commit holds any of the values
+            return None
+        raise
     return rows.drop("commit")
 
 
@@ -128,7 +145,7 @@ def _data_path(table_dir: str, c: Commit) -> str:
 def read_commit(spark: SparkSession, table_dir: str, c: Commit) -> DataFrame:
     """The rows of one commit only."""
     return (
-        spark.read.option("basePath", f"{_dir(table_dir)}/data")
+        spark.read.schema(c.schema).option("basePath", f"{_dir(table_dir)}/data")
         .parquet(_data_path(table_dir, c))
         .drop("commit")
     )
@@ -154,7 +171,7 @@ def commit(
     prev = found[-1] if found else None
     seq = (prev.seq + 1) if prev else 1
     folder = f"c{seq:010d}-{uuid.uuid4().hex[:12]}"
-    done = Commit(seq, kind, folder, dict(props or {}))
+    done = Commit(seq, kind, folder, {**(props or {}), _SCHEMA_KEY: df.schema.json()})
     if partition_by:
         # One shuffle on the partition columns so each value is written by one task (one file
         # per value and commit, not one per task); adaptive execution still splits a value

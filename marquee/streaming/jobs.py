@@ -1,7 +1,6 @@
 """Streaming panels: session counts per day and device, and revenue per hour.
 
-Both read a landing folder of raw Parquet files as a stream, one file per trigger in arrival
-order, and fold every micro-batch into committed tables through ``marquee.streaming.upsert``,
+Both read a landing folder of raw Parquet files as a stream, in arrival order, and fold every micro-batch into committed tables through ``marquee.streaming.upsert``,
 so a restart continues from Spark's checkpoint without counting anything twice.
 
 * Session counts: a micro-batch keeps the earliest copy of each visit_id, drops ids already
@@ -17,6 +16,8 @@ In both, the check against accepted ids reads only the days the batch touches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,10 +33,14 @@ VISIT_COUNT_COLUMNS = ("visit_date", "device", "visits", "visitors")
 HOURLY_COLUMNS = ("hour_start", "orders", "tickets", "revenue_rub")
 
 
-def _source(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+# Files a micro-batch takes at most.
+FILES_PER_BATCH = 1000
+
+
+def _source(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int) -> DataFrame:
     return (
         spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
     )
 
@@ -103,10 +108,11 @@ def visit_counts_handler(target: str):
 
 
 def start_visit_counts(
-    spark: SparkSession, landing_dir: str, target: str, checkpoint_dir: str, once: bool = True
+    spark: SparkSession, landing_dir: str, target: str, checkpoint_dir: str, once: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start the session-count stream from ``landing_dir`` into tables under ``target``."""
-    stream = _source(spark, landing_dir, "visits")
+    stream = _source(spark, landing_dir, "visits", files_per_batch)
     return _run(stream, visit_counts_handler(target.rstrip("/")), checkpoint_dir, once)
 
 
@@ -155,11 +161,12 @@ def add_hours(new: DataFrame, hourly: DataFrame | None, seen_on=None) -> DataFra
     )
 
 
-def revenue_handler(target: str, fx_rates: DataFrame):
+def revenue_handler(target: str, read_rates: Callable[[], DataFrame]):
+    """Rates are read for each batch, so those published while the stream runs count."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_batch(
             batch.sparkSession, target, batch_id,
-            accept=lambda seen_on: accept_orders(batch, fx_rates, seen_on),
+            accept=lambda seen_on: accept_orders(batch, read_rates(), seen_on),
             update=add_hours,
             partition_by=("buy_date",),
         )
@@ -169,11 +176,12 @@ def revenue_handler(target: str, fx_rates: DataFrame):
 def start_revenue_hourly(
     spark: SparkSession,
     landing_dir: str,
-    fx_rates: DataFrame,
+    read_rates: Callable[[], DataFrame],
     target: str,
     checkpoint_dir: str,
     once: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start the hourly-revenue stream from ``landing_dir`` into tables under ``target``."""
-    stream = _source(spark, landing_dir, "purchases")
-    return _run(stream, revenue_handler(target.rstrip("/"), fx_rates), checkpoint_dir, once)
+    stream = _source(spark, landing_dir, "purchases", files_per_batch)
+    return _run(stream, revenue_handler(target.rstrip("/"), read_rates), checkpoint_dir, once)

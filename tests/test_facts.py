@@ -20,3 +20,16 @@ def test_purchase_facts_odd(spark, odd_root):
 def test_slice_order_facts(spark, sf001):
     df = facts.slice_order_facts(spark, sf001)
     assert_same_rows(df, sf001, facts.SLICE_ORDER_FACTS_SQL)
+    some = facts.slice_order_facts(spark, sf001, "2025-09-01", "2026-03-01",
+                                   [" Concert", "theatre", None])
+    assert_same_rows(some, sf001, facts.SLICE_ORDER_FACTS_SQL + """
+WHERE buy_date >= DATE '2025-09-01' AND buy_date < DATE '2026-03-01'
+  AND (genre IN ('concert', 'theatre') OR genre IS NULL)""")
+    assert facts.slice_order_facts(spark, sf001, city_ids=[]).count() == 0
+
+
+def test_order_facts_are_written_and_replaced(spark, sf0001, tmp_path):
+    first = sorted(map(repr, facts.build_purchase_facts(spark, sf0001, str(tmp_path)).collect()))
+    again = facts.build_purchase_facts(spark, sf0001, str(tmp_path))
+    assert sorted(map(repr, again.collect())) == first
+    assert str(tmp_path) in again.inputFiles()[0]

@@ -137,6 +137,31 @@ def test_daily_refresh_upserts_changed_days(spark, sf0001, tmp_path):
     assert _rows(store.read_table(spark, target)) == once
 
 
+def test_daily_refresh_counts_rates_that_arrive_late(spark, sf0001, tmp_path):
+    names = ["visits", "purchases", "ad_spend", "fx_rates"]
+    early = str(tmp_path / "early")
+    os.makedirs(early)
+    known = F.col("rate_date") <= F.lit("2026-02-10").cast("date")
+    _copy_tables(spark, sf0001, early, names, where={"fx_rates": known})
+    target = str(tmp_path / "daily")
+    daily.refresh_daily(spark, early, target)
+    before = _rows(store.read_table(spark, target))
+    daily.refresh_daily(spark, sf0001, target)
+    assert _rows(store.read_table(spark, target)) == _rows(daily.daily_metrics_refresh(spark, sf0001))
+    assert _rows(store.read_table(spark, target)) != before
+
+
+def test_store_reads_commits_without_rows(spark, tmp_path):
+    target = str(tmp_path / "t")
+    day = F.lit("2026-01-01").cast("date").alias("day")
+    none = spark.range(3).select("id", day).where("id > 5")
+    done = store.commit(none, target, "append", partition_by=("day",))
+    assert store.read_commit(spark, target, done).count() == 0
+    assert store.read_table(spark, target).dtypes == [("id", "bigint"), ("day", "date")]
+    store.commit(spark.range(2).select("id", day), target, "append", partition_by=("day",))
+    assert store.read_table(spark, target).count() == 2
+
+
 def test_store_ignores_uncommitted_folders(spark, tmp_path):
     target = str(tmp_path / "t")
     df = spark.range(3)

@@ -145,8 +145,19 @@ def test_recommendations_are_current_unbought_and_ranked(spark, sf001):
         assert len(recs) == min(10, eligible - n_bought_current.get(u, 0))
 
 
-def test_global_position_is_dense_and_ordered(spark):
-    from marquee.operators.ranking import global_position
-    df = spark.range(0, 1000, 3).repartition(7)
-    rows = sorted(global_position(df, [F.col("id")], "pos").collect(), key=lambda r: r.id)
-    assert [r.pos for r in rows] == list(range(len(rows)))
+def test_global_ranking_over_several_sort_partitions(spark):
+    from marquee.operators.ranking import global_ntile, global_position
+    count = 100_003
+    df = spark.range(count).select(
+        "id", (F.col("id") % 3).alias("value"), F.repeat(F.lit("x"), 50).alias("carried"))
+    order = [F.col("value"), F.col("id")]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = sorted(global_position(df.repartition(7), order, "pos").collect(),
+                      key=lambda r: (r.value, r.id))
+        sizes = global_ntile(df, order, 5, "part").groupBy("part").count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [r.pos for r in rows] == list(range(count))
+    assert {r.part: r["count"] for r in sizes} == {
+        1: 20_001, 2: 20_001, 3: 20_001, 4: 20_000, 5: 20_000}
