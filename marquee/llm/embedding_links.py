@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components, smallest_reachable
-from marquee.llm.workspace import group_bounds, saved, whole_groups
+from marquee.llm.workspace import group_bounds, whole_groups
+from marquee.session import saved
 
 MIN_COSINE = 0.95
 NEIGHBOURS = 8

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.suffix_array import permuted_common_prefixes, suffix_array
-from marquee.llm.workspace import group_bounds, saved, whole_groups
+from marquee.llm.workspace import group_bounds, whole_groups
+from marquee.session import saved
 
 LENGTH = 200
 GRAM = 32

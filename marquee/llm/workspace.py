@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, and grouping of sorted Arrow batches."""
+"""Grouping of sorted Arrow batches."""
 
 from __future__ import annotations
 
@@ -6,20 +6,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from marquee.session import fresh_work_dir
-
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under the session's shared folder and read it back.
-
-    Later steps start from the files, so a lost executor costs no recomputation of what came
-    before, and a table that is used twice is computed once.
-    """
-    path = fresh_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
