@@ -7,8 +7,8 @@ anchor. Equal windows have equal anchors, so
    and its place;
 2. segments whose anchor occurs once hold nothing repeated and end here;
 3. one copy of each different remaining segment, weighted by its number of copies, goes to the
-   shard of its anchor (unless all are alike), where a suffix array with its common prefixes shows which windows start
-   in more than one place;
+   shard of its anchor (unless all are alike), where a suffix array with its common prefixes
+   shows which windows start in more than one place;
 4. the repeated windows are laid back onto all copies and merged to runs per document.
 
 Texts travel only in steps 3 (one copy of each repeated segment) and 4 (once).
@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -234,12 +234,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     are judged on the input. Repeated rows are repeats of each other. A null text counts as
     empty; texts under ``length`` bytes stay whole; an empty table gives an empty result.
     """
-    named = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes"),
-        F.xxhash64(F.col("doc_id"), F.col("text")).alias("doc"),
-    )
-    runs = repeated_runs(named.select("doc", "bytes"), length)
+    doc = F.xxhash64(F.col("doc_id"), F.col("text")).alias("doc")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+    def whole(text: str) -> Column:
+        return F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("bytes")
+
+    runs = repeated_runs(docs.select(doc, whole("text")), length)
     none = F.expr("cast(array() as array<struct<low: int, high: int>>)")
     cut = F.aggregate(
         "runs", F.struct(F.lit(b"").alias("kept"), F.lit(0).alias("at")),
@@ -249,8 +250,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         lambda a: F.concat(a["kept"], F.substring(F.col("bytes"), a["at"] + 1,
                                                   F.octet_length("bytes"))),
     )
-    return named.join(runs, "doc", "left").withColumn("runs", F.coalesce("runs", none)).select(
-        "row", "runs", F.when(F.size("runs") == 0, F.col("bytes")).otherwise(cut).alias("kept"))
+    # The text travels within its row and is taken from there afterwards.
+    found = docs.select(row, doc).join(runs, "doc", "left").select(
+        "row", F.coalesce("runs", none).alias("runs"), whole("row.text"))
+    return found.select("row", "runs", F.when(F.size("runs") == 0, F.col("bytes")).otherwise(cut).alias("kept"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
