@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.normalize import clean_device, clean_genre, clean_name
+from marquee.functions.normalize import clean_device, clean_name
 from marquee.operators.lookups import attach_dimensions
 from marquee.operators.slicing import slice_facts
 from marquee.plans.clean import (

@@ -2,8 +2,6 @@
 
 import math
 
-import duckdb
-
 from marquee.plans import approx
 from tests.oracle import duck_rows
 
