@@ -124,11 +124,11 @@ def demand_forecast(daily: DataFrame, until: dt.date, horizon: int = HORIZON_DAY
     recent = daily.where(F.col("day") > F.date_sub(end, LEVEL_DAYS))
     season = daily.where(F.col("day") > F.date_sub(end, SEASON_DAYS))
     level = recent.groupBy("genre").agg(F.avg("tickets").alias("level"))
-    overall = season.groupBy("genre").agg(F.avg("tickets").alias("_mean"))
+    overall = season.groupBy(F.col("genre").alias("_og")).agg(F.avg("tickets").alias("_mean"))
     by_wd = season.groupBy("genre", F.dayofweek("day").alias("weekday")).agg(
         F.avg("tickets").alias("_wd_mean")
     )
-    profile = by_wd.join(overall, ["genre"]).select(
+    profile = by_wd.join(overall, F.col("genre").eqNullSafe(F.col("_og"))).select(
         F.col("genre").alias("_pg"), F.col("weekday").alias("_pw"),
         F.coalesce(F.try_divide(F.col("_wd_mean"), F.col("_mean")), F.lit(1.0)).alias("profile"),
     )

@@ -161,3 +161,18 @@ def test_global_ranking_over_several_sort_partitions(spark):
     assert [r.pos for r in rows] == list(range(count))
     assert {r.part: r["count"] for r in sizes} == {
         1: 20_001, 2: 20_001, 3: 20_001, 4: 20_000, 5: 20_000}
+
+
+def test_demand_of_shows_without_genre_follows_the_weekday(spark):
+    import datetime as dt
+
+    from marquee.models.forecast import demand_forecast
+    last = dt.date(2026, 5, 31)
+    days = [last - dt.timedelta(days=n) for n in range(84)]
+    daily = spark.createDataFrame(
+        [(g, d, 14.0 if d.weekday() == 5 else 0.0) for g in (None, "kids") for d in days],
+        "genre string, day date, tickets double")
+    got = demand_forecast(daily, last, 7).collect()
+    assert len(got) == 14
+    assert {(r.day.weekday() == 5, round(r.forecast_tickets, 6)) for r in got} == {
+        (True, 14.0), (False, 0.0)}
