@@ -6,10 +6,11 @@ from the order facts that add the current show's genre, venue and city.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.normalize import STATUSES
+from marquee.functions.calendar import period_start
+from marquee.functions.normalize import STATUSES, clean_genre
 from marquee.operators.cubes import cross_tab, histogram, subtotals
 from marquee.operators.lookups import attach_dimensions
 from marquee.operators.measures import breakdown, kpi_summary as summarise, ratio, with_share
@@ -727,3 +728,61 @@ SELECT f.first_order_promo, count(*) AS buyers, CAST(sum(b.n) AS BIGINT) AS orde
        count(r.uid) / count(*) AS repeat_rate
 FROM f JOIN b USING (uid) LEFT JOIN r USING (uid) GROUP BY 1""",
 )
+
+
+# --- realised list price -----------------------------------------------------------------------
+
+def price_versions(show_changes: DataFrame) -> DataFrame:
+    """Genre and price of each show with the time they hold for, deletes left out.
+
+    The first version also holds for earlier times (``valid_from`` NULL), the last one for all
+    later ones (``valid_to`` NULL).
+    """
+    versions = show_changes.where(F.col("op") == "upsert").select(
+        "show_id", "updated_at", clean_genre("genre").alias("genre"), "base_price",
+    ).dropDuplicates(["show_id", "updated_at"])
+    per_show = Window.partitionBy("show_id").orderBy("updated_at")
+    return versions.select(
+        "show_id", "genre", "base_price",
+        F.when(F.lag("updated_at").over(per_show).isNotNull(), F.col("updated_at"))
+        .alias("valid_from"),
+        F.lead("updated_at").over(per_show).alias("valid_to"),
+    )
+
+
+def price_realisation(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    at = F.col("buy_ts")
+    held = (F.col("valid_from").isNull() | (at >= F.col("valid_from"))) & (
+        F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    priced = orders.join(versions, "show_id").where(
+        held & F.col("base_price").isNotNull() & F.col("revenue_rub").isNotNull())
+    return priced.groupBy(period_start("buy_date", "month").alias("buy_month"), "genre").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("tickets").cast("bigint").alias("tickets"),
+        F.sum(F.col("tickets") * F.col("base_price")).alias("list_rub"),
+        F.sum("revenue_rub").alias("revenue_rub"),
+    ).withColumn("realised", ratio("revenue_rub", "list_rub"))
+
+
+def list_price_realisation(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue against the list price valid at the time of each order, per month and genre."""
+    t = Tables(spark, root)
+    return price_realisation(
+        valid_orders(t.purchases, t.fx_rates), price_versions(t.show_changes))
+
+
+LIST_PRICE_REALISATION_SQL = with_ctes(VALID_ORDERS_RUB_SQL, body="""
+, u AS (SELECT DISTINCT * FROM show_changes WHERE op = 'upsert'),
+p AS (
+  SELECT o.*, u.genre, u.base_price FROM orders_rub o JOIN u ON o.show_id = u.show_id
+  QUALIFY row_number() OVER (
+    PARTITION BY purchase_id
+    ORDER BY u.updated_at <= o.buy_ts DESC,
+             CASE WHEN u.updated_at <= o.buy_ts THEN -epoch_us(u.updated_at)
+                  ELSE epoch_us(u.updated_at) END) = 1
+)
+SELECT CAST(date_trunc('month', buy_ts) AS DATE) AS buy_month, lower(trim(genre)) AS genre,
+       count(*) AS orders, sum(tickets)::BIGINT AS tickets,
+       sum(tickets * base_price) AS list_rub, sum(revenue_rub) AS revenue_rub,
+       sum(revenue_rub) / nullif(sum(tickets * base_price), 0) AS realised
+FROM p WHERE base_price IS NOT NULL AND revenue_rub IS NOT NULL GROUP BY 1, 2""")

@@ -7,6 +7,8 @@ catalogue, not by the orders; the orders are aggregated per show before they mee
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,12 +31,16 @@ MICROS_PER_DAY = 86_400_000_000
 CURVE_DAYS = 90
 
 
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """Whole 24-hour days from ``start`` to ``end``, rounded down (negative if it is earlier)."""
+    first, last = [F.col(c) if isinstance(c, str) else c for c in (start, end)]
+    micros = F.unix_micros(last.cast("timestamp")) - F.unix_micros(first.cast("timestamp"))
+    return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
+
+
 def lead_days(starts_at: str = "starts_at", buy_ts: str = "buy_ts") -> Column:
     """Whole days from purchase to show start, rounded down (negative after the start)."""
-    micros = F.unix_micros(F.col(starts_at).cast("timestamp")) - F.unix_micros(
-        F.col(buy_ts).cast("timestamp")
-    )
-    return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
+    return days_between(buy_ts, starts_at)
 
 
 # --- sell-through ------------------------------------------------------------------------------
@@ -296,3 +302,95 @@ SELECT p.venue_id, p.show_month, p.shows, v.capacity,
          AS utilisation
 FROM per_month p LEFT JOIN venues v USING (venue_id)""",
 )
+
+
+# --- slow sellers ------------------------------------------------------------------------------
+
+# A show sells slowly below this share of what its genre had sold by the same day.
+SLOW_PACE = 0.5
+
+
+def tickets_by_day(sales: DataFrame, days: DataFrame) -> DataFrame:
+    """``days`` (show_id, day, ...) with the tickets sold in the show's first ``day`` days.
+
+    ``sales`` holds tickets per (show_id, day on sale). Both are merged per show and summed
+    along the days, so a show is read once however many days are asked for.
+    """
+    asked = F.struct(*[c for c in days.columns if c not in ("show_id", "day")])
+    rows = sales.select(
+        "show_id", (F.col("day") + 1).alias("day"), "tickets",
+        F.lit(None).cast(days.select(asked.alias("a")).schema["a"].dataType).alias("asked"),
+    ).unionByName(days.select("show_id", "day", F.lit(0).cast("bigint").alias("tickets"),
+                              asked.alias("asked")))
+    so_far = Window.partitionBy("show_id").orderBy("day").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("sold", F.sum("tickets").over(so_far)).where(
+        F.col("asked").isNotNull()).select("show_id", "day", "sold", "asked.*")
+
+
+def selling_pace(orders: DataFrame, catalogue: DataFrame, openings: DataFrame,
+                 as_of: dt.datetime, threshold: float = SLOW_PACE) -> DataFrame:
+    """Tickets of each show on sale at ``as_of`` against past shows equally long on sale.
+
+    Past shows are matched with the distinct numbers of days asked for in their genre, which
+    the calendar bounds, not with the shows on sale.
+    """
+    now = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    opened = openings.where(F.col("on_sale_at").isNotNull()).groupBy("show_id").agg(
+        F.min("on_sale_at").alias("on_sale_at"))
+    shows = catalogue.select("show_id", "genre", "starts_at").join(opened, "show_id")
+    sales = orders.join(opened, "show_id").groupBy(
+        "show_id", days_between("on_sale_at", "buy_ts").alias("day")
+    ).agg(F.sum("tickets").cast("bigint").alias("tickets"))
+
+    selling = shows.where((F.col("on_sale_at") <= now) & (now < F.col("starts_at"))).select(
+        "show_id", "genre", days_between("on_sale_at", now).alias("day"))
+    asked = selling.select(F.col("genre").alias("_genre"), "day").distinct()
+    past = shows.where(F.col("starts_at") <= now).select(
+        "show_id", "genre", days_between("on_sale_at", "starts_at").alias("_days"))
+    peers = past.join(
+        asked, F.col("genre").eqNullSafe(F.col("_genre")) & (F.col("day") <= F.col("_days"))
+    ).select("show_id", "day", "genre")
+    usual = tickets_by_day(sales, peers).groupBy(
+        F.col("genre").alias("_genre"), F.col("day").alias("_day")
+    ).agg(F.count(F.lit(1)).alias("peers"), F.percentile("sold", F.lit(0.5)).alias("expected"))
+    return tickets_by_day(sales, selling).join(
+        usual, F.col("genre").eqNullSafe(F.col("_genre")) & (F.col("day") == F.col("_day")), "left"
+    ).withColumn("pace", ratio("sold", "expected")).select(
+        "show_id", "genre", F.col("day").cast("int").alias("days_on_sale"),
+        F.col("sold").alias("tickets"), F.coalesce("peers", F.lit(0)).alias("peers"),
+        "expected", "pace",
+        F.coalesce(F.col("pace") < threshold, F.lit(False)).alias("slow"),
+    )
+
+
+def slow_selling_shows(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                       threshold: float = SLOW_PACE) -> DataFrame:
+    """Shows on sale at ``as_of`` (default: the last valid order) and how well they sell."""
+    t = Tables(spark, root)
+    orders = valid_orders(t.purchases)
+    now = as_of or orders.agg(F.max("buy_ts")).first()[0] or dt.datetime.min
+    return selling_pace(orders, current_catalogue(t.show_changes), t.sale_openings, now, threshold)
+
+
+SLOW_SELLING_SHOWS_SQL = with_ctes(VALID_ORDERS_SQL, CATALOGUE_SQL, body="""
+, now AS (SELECT max(buy_ts) AS as_of FROM valid_orders),
+s AS (SELECT DISTINCT c.show_id, c.genre, c.starts_at, o.on_sale_at, as_of
+      FROM catalogue c JOIN sale_openings o ON c.show_id = o.show_id, now
+      WHERE o.on_sale_at IS NOT NULL),
+cur AS (SELECT *, (epoch_us(as_of) - epoch_us(on_sale_at)) // 86400000000 AS d
+        FROM s WHERE on_sale_at <= as_of AND as_of < starts_at),
+own AS (SELECT c.show_id, sum(v.tickets) AS tickets FROM cur c JOIN valid_orders v
+          ON v.show_id = c.show_id AND v.buy_ts < c.on_sale_at + to_days(c.d::INT) GROUP BY 1),
+pairs AS (SELECT c.show_id, p.show_id AS peer, c.d, p.on_sale_at FROM cur c JOIN s p
+            ON c.genre IS NOT DISTINCT FROM p.genre AND p.starts_at <= p.as_of
+           AND p.on_sale_at + to_days(c.d::INT) <= p.starts_at),
+sold AS (SELECT q.show_id, q.peer, coalesce(sum(v.tickets), 0) AS n FROM pairs q
+         LEFT JOIN valid_orders v
+           ON v.show_id = q.peer AND v.buy_ts < q.on_sale_at + to_days(q.d::INT) GROUP BY 1, 2),
+usual AS (SELECT show_id, count(*) AS peers, median(n)::DOUBLE AS expected FROM sold GROUP BY 1)
+SELECT c.show_id, c.genre, c.d::INT AS days_on_sale,
+       coalesce(o.tickets, 0)::BIGINT AS tickets, coalesce(u.peers, 0) AS peers, u.expected,
+       coalesce(o.tickets, 0) / nullif(u.expected, 0) AS pace,
+       coalesce(coalesce(o.tickets, 0) / nullif(u.expected, 0) < 0.5, false) AS slow
+FROM cur c LEFT JOIN own o ON c.show_id = o.show_id LEFT JOIN usual u ON c.show_id = u.show_id""")

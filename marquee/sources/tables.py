@@ -42,6 +42,18 @@ SCHEMAS: dict[str, T.StructType] = {
         ("promo_code", T.StringType()),
         ("loaded_at", _NTZ),
     ),
+    "page_events": _schema(
+        ("visit_id", T.LongType()),
+        ("seq", T.IntegerType()),
+        ("event_ts", _NTZ),
+        ("page", T.StringType()),
+        ("show_id", T.LongType()),
+        ("loaded_at", _NTZ),
+    ),
+    "sale_openings": _schema(
+        ("show_id", T.LongType()),
+        ("on_sale_at", _NTZ),
+    ),
     "show_changes": _schema(
         ("show_id", T.LongType()),
         ("updated_at", _NTZ),

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "visits", "purchases", "show_changes", "ad_spend", "profiles", "fx_rates", "cities",
-    "sources", "venues",
+    "sources", "venues", "page_events", "sale_openings",
 )
 
 

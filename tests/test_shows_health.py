@@ -1,6 +1,6 @@
 import pytest
 
-from marquee.plans import health, shows
+from marquee.plans import health, journeys, sales, shows
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -10,6 +10,9 @@ CASES = [
     (shows.refund_rate_by_genre, shows.REFUND_RATE_BY_GENRE_SQL),
     (shows.show_rank_change_weekly, shows.SHOW_RANK_CHANGE_WEEKLY_SQL),
     (shows.venue_utilisation_monthly, shows.VENUE_UTILISATION_MONTHLY_SQL),
+    (shows.slow_selling_shows, shows.SLOW_SELLING_SHOWS_SQL),
+    (sales.list_price_realisation, sales.LIST_PRICE_REALISATION_SQL),
+    (journeys.session_funnel, journeys.SESSION_FUNNEL_SQL),
     (health.late_arrival_report, health.LATE_ARRIVAL_REPORT_SQL),
     (health.data_quality_report, health.DATA_QUALITY_REPORT_SQL),
 ]
