@@ -3,20 +3,33 @@
 Each panel is written to ``{out_root}/{day}/run-{id}/{panel}/``. Only when all of them are
 written does the run commit the folder's ``manifest`` (``marquee.sources.store``), one row per
 panel with its path and row count. The dashboard tool reads the latest manifest of a day and
-opens the panels it lists, so it never sees a half-written extract, and every listed panel
-comes from the same run over the same input folder.
+opens the panels it lists, so it never sees a half-written extract. The raw tables are cleaned and
+published once (``marquee.jobs.publish``) and the panels read that version, so data that arrives
+meanwhile is in none of them. Only panels about the deliveries themselves read the raw tables.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.plans import approx, audience, cohorts, health, marketing, sales, shows
+from marquee.jobs.daily import daily_metrics_refresh
+from marquee.jobs.publish import publish
+from marquee.plans import (
+    approx,
+    audience,
+    cohorts,
+    health,
+    journeys,
+    marketing,
+    sales,
+    shows,
+)
 from marquee.session import fresh_work_dir
 from marquee.sources import store
 from marquee.sources.tables import Tables
@@ -74,12 +87,31 @@ PANELS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sales_curve_before_show": shows.sales_curve_before_show,
     "refund_rate_by_genre": shows.refund_rate_by_genre,
     "show_rank_change_weekly": shows.show_rank_change_weekly,
-    "late_arrival_report": health.late_arrival_report,
+    "venue_utilisation_monthly": shows.venue_utilisation_monthly,
+    "slow_selling_shows": shows.slow_selling_shows,
+    "price_band_revenue": sales.price_band_revenue,
+    "promo_code_lift": sales.promo_code_lift,
+    "cohort_retention_by_source": cohorts.cohort_retention_by_source,
+    "session_funnel": journeys.session_funnel,
+    "journey_attribution": journeys.journey_attribution,
+    "daily_metrics": daily_metrics_refresh,
     "approx_daily_unique_visitors": approx.approx_daily_unique_visitors,
     "approx_session_length_quantiles": approx.approx_session_length_quantiles,
     "approx_top_entry_paths": approx.approx_top_entry_paths,
 }
 
+# Panels on the records as delivered: repeats, late loads and every version of a show.
+DELIVERY_PANELS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "late_arrival_report": health.late_arrival_report,
+    "data_quality_report": health.data_quality_report,
+    "list_price_realisation": sales.list_price_realisation,
+}
+
+# Tables that panels read besides the cleaned feeds.
+CARRIED = ("fx_rates", "cities", "sources", "venues", "profiles", "sale_openings", "page_events")
+# Panels written at the same time; most are too small to keep a cluster busy alone.
+PANELS_AT_ONCE = 4
+
 _MANIFEST = T.StructType([
     T.StructField("panel", T.StringType(), False),
     T.StructField("path", T.StringType(), False),
@@ -88,28 +120,29 @@ _MANIFEST = T.StructType([
 
 
 def export_panels(
-    spark: SparkSession,
-    root: str,
-    out_root: str,
-    day: str | None = None,
-    panels: dict[str, Callable[[SparkSession, str], DataFrame]] | None = None,
+    spark: SparkSession, root: str, out_root: str, day: str | None = None
 ) -> store.Commit:
     """Write the panels of one extract and commit its manifest; returns the commit.
 
     ``day`` labels the folder (default: the UTC date of the latest visit record loaded).
-    Panel tables are small (one row per day, group or cell), so each is written as a single
-    file for the dashboard tool.
     """
-    chosen = panels or PANELS
     if day is None:
         day = str(Tables(spark, root).visits.agg(F.to_date(F.max("loaded_at"))).first()[0])
     base = f"{out_root.rstrip('/')}/{day}"
     run = f"{base}/run-{uuid.uuid4().hex[:12]}"
-    listed = []
-    for name, query in chosen.items():
+    version = publish(spark, root, f"{out_root.rstrip('/')}/clean", CARRIED)
+
+    def write(panel: tuple[str, Callable[[SparkSession, str], DataFrame], str]) -> tuple:
+        name, query, tables = panel
         path = f"{run}/{name}"
-        query(spark, root).coalesce(1).write.mode("errorifexists").parquet(path)
-        listed.append((name, path, spark.read.parquet(path).count()))
+        # Small panels end up in one file, large ones in several of even size.
+        query(spark, tables).hint("rebalance").write.parquet(path)
+        return name, path, spark.read.parquet(path).count()
+
+    panels = [(name, query, version) for name, query in PANELS.items()]
+    panels += [(name, query, root) for name, query in DELIVERY_PANELS.items()]
+    with ThreadPoolExecutor(PANELS_AT_ONCE) as pool:
+        listed = list(pool.map(write, panels))
     manifest = spark.createDataFrame(listed, _MANIFEST)
     return store.commit(manifest, f"{base}/manifest", "snapshot", {"run": run})
 

@@ -28,13 +28,17 @@ from marquee.sources.store import touched_values
 from marquee.sources.tables import Tables
 
 PROGRESS_KEY = "loaded_through"
+TABLES = ("quarantine", "sessions")
+Found = dict[str, list[store.Commit]]
+# Batches after which the stored appends are folded together.
+FOLD_AFTER = 100
 
 
-def _known_ids(spark: SparkSession, target: str, days: list) -> DataFrame | None:
+def _known_ids(spark: SparkSession, target: str, days: list, found: Found) -> DataFrame | None:
     """Stored (visit_date, visit_id) of the given days, from both tables; None if none."""
     parts = [
-        store.read_partitions(spark, f"{target}/{name}", "visit_date", days)
-        for name in ("sessions", "quarantine")
+        store.read_partitions(spark, f"{target}/{name}", "visit_date", days, found[name])
+        for name in TABLES
     ]
     ids = [p.select("visit_date", "visit_id") for p in parts if p is not None]
     if not ids:
@@ -50,8 +54,11 @@ def _ntz(value: dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def load_batch(spark: SparkSession, raw: DataFrame, target: str, lo, hi) -> None:
-    """Merge records with ``lo < loaded_at <= hi`` into the tables at ``target``."""
+def load_batch(spark: SparkSession, raw: DataFrame, target: str, lo, hi, found: Found) -> None:
+    """Merge records with ``lo < loaded_at <= hi`` into the tables at ``target``.
+
+    ``found`` holds the commits of both tables and gets those of the batch.
+    """
     window = F.col("loaded_at") <= _ntz(hi)
     if lo is not None:
         window = window & (F.col("loaded_at") > _ntz(lo))
@@ -61,11 +68,11 @@ def load_batch(spark: SparkSession, raw: DataFrame, target: str, lo, hi) -> None
     # collide; the tables are partitioned by visit_date and only those days' folders are
     # listed and read, so a batch's cost follows its own days, not the stored history.
     days = touched_values(batch_rows.select(F.to_date("start_ts").alias("d")), "d")
-    known = _known_ids(spark, target, days)
+    known = _known_ids(spark, target, days, found)
     if known is not None:
         classified = classified.join(known, ["visit_date", "visit_id"], "left_anti")
     write_visit_tables(classified, target, {PROGRESS_KEY: hi.isoformat()}, kind="append",
-                       partition_by=("visit_date",))
+                       partition_by=("visit_date",), found=found)
 
 
 def loaded_through(spark: SparkSession, target: str) -> dt.datetime | None:
@@ -73,6 +80,20 @@ def loaded_through(spark: SparkSession, target: str) -> dt.datetime | None:
     return dt.datetime.fromisoformat(mark) if mark else None
 
 
+def fold_batches(
+    spark: SparkSession, target: str, most: int = 1, found: Found | None = None
+) -> Found:
+    """Fold the batches of both tables together once there are more than ``most``.
+
+    Returns the commits of both tables.
+    """
+    return {
+        name: store.fold(
+            spark, f"{target}/{name}", ("visit_date",), most, found[name] if found else None)
+        for name in TABLES
+    }
+
+
 def run_incremental_load(
     spark: SparkSession,
     root: str,
@@ -82,6 +103,7 @@ def run_incremental_load(
 ) -> int:
     """Load the batches not yet committed at ``target``; returns how many were loaded.
 
+    The first batch starts on the Monday of the earliest record.
     ``max_batches`` stops early (a scheduled run that handles a bounded amount of work); the
     next call resumes after the last committed batch.
     """
@@ -91,11 +113,14 @@ def run_incremental_load(
         return 0
     done = loaded_through(spark, target)
     lo = done
-    start = done if done is not None else bounds.lo - dt.timedelta(microseconds=1)
+    monday = dt.datetime.combine(bounds.lo.date(), dt.time()) - dt.timedelta(bounds.lo.weekday())
+    start = done if done is not None else monday - dt.timedelta(microseconds=1)
     count = 0
+    found = None
     while start < bounds.hi and (max_batches is None or count < max_batches):
         hi = min(start + batch, bounds.hi)
-        load_batch(spark, raw, target, lo, hi)
+        found = fold_batches(spark, target, FOLD_AFTER, found)
+        load_batch(spark, raw, target, lo, hi, found)
         lo = start = hi
         count += 1
     return count
@@ -112,3 +137,31 @@ def incremental_visit_load(
 
 # Batch-by-batch loading ends with exactly the rows of a one-shot ingest.
 INCREMENTAL_VISIT_LOAD_SQL = INGEST_VISITS_SQL
+
+
+# --- folding -----------------------------------------------------------------------------------
+
+def monthly_files(sessions: DataFrame) -> DataFrame:
+    """Data files that hold each month of the stored sessions."""
+    return sessions.select(
+        F.trunc("visit_date", "month").alias("visit_month"), F.input_file_name().alias("file")
+    ).groupBy("visit_month").agg(F.count_distinct("file").alias("files"))
+
+
+def fold_session_batches(
+    spark: SparkSession, root: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the sessions week by week, fold the weeks together and describe each month."""
+    target = (out_dir or fresh_work_dir(spark, "folded-visits")).rstrip("/")
+    run_incremental_load(spark, root, target, dt.timedelta(days=7))
+    batches = store.read_table(spark, f"{target}/sessions")
+    fold_batches(spark, target)
+    folded = store.read_table(spark, f"{target}/sessions")
+    months = folded.groupBy(F.trunc("visit_date", "month").alias("visit_month")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_distinct("uid").alias("visitors"),
+        F.sum("duration_s").alias("duration_s"),
+    )
+    before = monthly_files(batches).withColumnRenamed("files", "files_before")
+    after = monthly_files(folded).withColumnRenamed("files", "files_after")
+    return months.join(before, "visit_month").join(after, "visit_month")

@@ -51,9 +51,12 @@ def classify_visits(visits: DataFrame) -> DataFrame:
 
 
 def write_visit_tables(classified: DataFrame, target: str, props: dict[str, str],
-                       kind: str = "snapshot", partition_by: tuple[str, ...] = ()) -> None:
+                       kind: str = "snapshot", partition_by: tuple[str, ...] = (),
+                       found: dict[str, list[store.Commit]] | None = None) -> None:
     """Commit good sessions to ``{target}/sessions`` and bad ones to ``{target}/quarantine``.
 
+    ``found`` holds both tables' commits if the caller has them; the new ones are added to it.
+
     The classified rows feed two writes, so they are persisted once (memory, spilling to
     disk) instead of de-duplicating the raw table twice; a lost executor's blocks are
     recomputed from lineage.
@@ -63,9 +66,12 @@ def write_visit_tables(classified: DataFrame, target: str, props: dict[str, str]
         bad = classified.where(F.col("bad_reason").isNotNull()).select(
             *CLEAN_VISIT_COLUMNS, "bad_reason"
         )
-        store.commit(bad, f"{target}/quarantine", kind, props, partition_by)
         good = classified.where(F.col("bad_reason").isNull()).select(*CLEAN_VISIT_COLUMNS)
-        store.commit(good, f"{target}/sessions", kind, props, partition_by)
+        for name, rows in (("quarantine", bad), ("sessions", good)):
+            known = found[name] if found else None
+            done = store.commit(rows, f"{target}/{name}", kind, props, partition_by, known)
+            if found:
+                found[name].append(done)
     finally:
         classified.unpersist()
 

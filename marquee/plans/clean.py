@@ -27,6 +27,9 @@ from marquee.functions.normalize import (
 )
 from marquee.operators.dedup import earliest_per_key, latest_per_key
 
+# Column that only published tables have; their visits and orders are one row per id already.
+QUARANTINE = "quarantine"
+
 ORDER_COLUMNS = (
     "purchase_id",
     "uid",
@@ -43,6 +46,8 @@ ORDER_COLUMNS = (
 
 def dedup_visits(visits: DataFrame) -> DataFrame:
     """One row per visit_id, the copy loaded first; columns as delivered."""
+    if QUARANTINE in visits.columns:
+        return visits
     return earliest_per_key(visits, ["visit_id"], "loaded_at")
 
 
@@ -80,11 +85,10 @@ def dedup_orders(purchases: DataFrame) -> DataFrame:
     the shuffle (a DISTINCT over every order column would read and move whole rows).
     """
     cols = [clean_status("status").alias("status") if c == "status" else c for c in ORDER_COLUMNS]
-    return (
-        purchases.select(*cols)
-        .dropDuplicates(["purchase_id"])
-        .withColumn("buy_date", F.to_date("buy_ts"))
-    )
+    orders = purchases.select(*cols)
+    if QUARANTINE not in purchases.columns:
+        orders = orders.dropDuplicates(["purchase_id"])
+    return orders.withColumn("buy_date", F.to_date("buy_ts"))
 
 
 def valid_orders(purchases: DataFrame, fx_rates: DataFrame | None = None) -> DataFrame:

@@ -130,7 +130,8 @@ def read_partitions(
     folders = ",".join(c.folder for c in live)
     path = f"{_dir(table_dir)}/data/commit={{{folders}}}/{column}={{{','.join(wanted)}}}"
     try:
-        rows = spark.read.option("basePath", f"{_dir(table_dir)}/data").parquet(path)
+        rows = spark.read.schema(live[-1].schema).option(
+            "basePath", f"{_dir(table_dir)}/data").parquet(path)
     except AnalysisException as error:
         if _missing(error):  # no live commit holds any of the values
             return None
@@ -187,6 +188,26 @@ def commit(
     return done
 
 
+def fold(
+    spark: SparkSession,
+    table_dir: str,
+    partition_by: tuple[str, ...] = (),
+    most: int = 1,
+    found: list[Commit] | None = None,
+) -> list[Commit]:
+    """Gather the table's live commits into one snapshot once there are more than ``most``.
+
+    Returns the table's commits. Rows and the last commit's properties stay as they are, so progress marks survive. Readers
+    see the commits or the snapshot, never both.
+    """
+    found = commits(spark, table_dir) if found is None else found
+    if len(live_commits(spark, table_dir, found)) > most:
+        rows = read_table(spark, table_dir, found=found)
+        done = commit(rows, table_dir, "snapshot", found[-1].props, partition_by, found)
+        found = [*found, done]
+    return found
+
+
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

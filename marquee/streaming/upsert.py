@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.sources import store
 
 BATCH_KEY = "batch_id"
+# Batches whose accepted records are gathered into one commit, which bounds what a read lists.
+FOLD_AFTER = 100
 
 SeenReader = Callable[[list], DataFrame | None]
 
@@ -52,7 +54,7 @@ def apply_batch(
     results = store.commits(spark, result_dir)
     if _batch_of(results[-1] if results else None) >= batch_id:
         return
-    seens = store.commits(spark, seen_dir)
+    seens = store.fold(spark, seen_dir, partition_by, FOLD_AFTER)
     last_seen = seens[-1] if seens else None
     props = {BATCH_KEY: str(batch_id)}
     if _batch_of(last_seen) == batch_id:

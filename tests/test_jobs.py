@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.jobs import catalogue, daily, incremental, ingest
+from marquee.jobs import catalogue, daily, export, incremental, ingest, publish
 from marquee.sources import store
 from marquee.sources.tables import SCHEMAS, read_table
 from tests.oracle import assert_same_rows
@@ -20,6 +20,7 @@ CASES = [
     (catalogue.apply_show_changes, catalogue.APPLY_SHOW_CHANGES_SQL),
     (catalogue.show_catalogue_history, catalogue.SHOW_CATALOGUE_HISTORY_SQL),
     (incremental.incremental_visit_load, ingest.INGEST_VISITS_SQL),
+    (publish.publish_clean_tables, publish.PUBLISH_CLEAN_TABLES_SQL),
     (daily.daily_metrics_refresh, daily.DAILY_METRICS_REFRESH_SQL),
 ]
 IDS = [q.__name__ for q, _ in CASES]
@@ -192,13 +193,73 @@ def test_partition_read_takes_only_live_commits_and_asked_days(spark, tmp_path):
     assert store.read_partitions(spark, target, "day", []) is None
 
 
-def test_export_lists_every_panel_with_its_rows(spark, sf0001, tmp_path):
-    from marquee.jobs import export
-    manifest = export.dashboard_extract_export(spark, sf0001, str(tmp_path))
-    rows = {r.panel: r for r in manifest.collect()}
-    assert set(rows) == set(export.PANELS)
-    for name in ("kpi_summary", "revenue_by_genre"):
+def test_export_equals_the_panels_over_raw_tables(spark, sf0001, tmp_path):
+    """Panels read the published tables; nothing may change by that."""
+    rows = {r.panel: r for r in export.dashboard_extract_export(spark, sf0001, str(tmp_path)).collect()}
+    panels = export.PANELS | export.DELIVERY_PANELS
+    assert set(rows) == set(panels)
+    for name, query in panels.items():
         written = spark.read.parquet(rows[name].path)
         assert written.count() == rows[name].rows
-        fresh = export.PANELS[name](spark, sf0001)
-        assert sorted(map(repr, written.collect())) == sorted(map(repr, fresh.collect()))
+        if not name.startswith("approx_"):
+            assert_equal_rows(written, query(spark, sf0001), name)
+
+
+def assert_equal_rows(got, expected, name):
+    def plain(df):
+        rows = [[f"{v:.6g}" if isinstance(v, float) else repr(v) for v in r] for r in df.collect()]
+        return sorted(rows)
+    assert plain(got) == plain(expected), name
+
+
+def test_publishing_again_changes_no_clean_table(spark, odd_root, tmp_path):
+    target = str(tmp_path)
+    first = publish.publish(spark, odd_root, target)
+    assert publish.latest_version(spark, target) == first
+    second = publish.publish(spark, odd_root, target)
+    assert publish.latest_version(spark, target) == second != first
+    for name in publish.FEEDS:
+        a, b = (spark.read.parquet(f"{v}/{name}.parquet") for v in (first, second))
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    clean = spark.read.parquet(f"{second}/visits.parquet").where("quarantine = 'no'")
+    assert_same_rows(clean.drop("quarantine"), odd_root, ingest.INGEST_VISITS_SQL)
+
+
+def test_publishing_empty_feeds_gives_zeros(spark, sf0001, tmp_path):
+    for name in (*publish.FEEDS, "fx_rates"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/raw/{name}.parquet")
+    counts = publish.publish_clean_tables(spark, f"{tmp_path}/raw", f"{tmp_path}/out").collect()
+    assert sorted(tuple(r) for r in counts) == sorted((name, 0, 0, 0) for name in publish.FEEDS)
+
+
+def test_folding_keeps_rows_progress_and_later_merges(spark, sf0001, tmp_path, monkeypatch):
+    target, month = str(tmp_path), dt.timedelta(days=30)
+    monkeypatch.setattr(incremental, "FOLD_AFTER", 3)
+    assert incremental.run_incremental_load(spark, sf0001, target, month, max_batches=6) == 6
+    live = store.live_commits(spark, f"{target}/sessions")
+    assert len(live) <= 4 and live[0].kind == "snapshot"
+    before = store.read_table(spark, f"{target}/sessions")
+    mark = incremental.loaded_through(spark, target)
+    incremental.fold_batches(spark, target)
+    after = store.read_table(spark, f"{target}/sessions")
+    assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+    assert incremental.loaded_through(spark, target) == mark
+    commits = len(store.commits(spark, f"{target}/sessions"))
+    incremental.fold_batches(spark, target)
+    assert len(store.commits(spark, f"{target}/sessions")) == commits
+    incremental.run_incremental_load(spark, sf0001, target, month)
+    whole = store.read_table(spark, f"{target}/sessions").select(*ingest.CLEAN_VISIT_COLUMNS)
+    assert_same_rows(whole, sf0001, ingest.INGEST_VISITS_SQL)
+
+
+def test_folded_months_hold_few_files(spark, sf0001, tmp_path):
+    raw = str(tmp_path / "raw")
+    visits = read_table(spark, sf0001, "visits").where("loaded_at < timestamp_ntz'2025-07-10'")
+    visits.write.parquet(f"{raw}/visits.parquet")
+    rows = incremental.fold_session_batches(spark, raw, str(tmp_path / "out"))
+    assert_same_rows(rows.drop("files_before", "files_after"), sf0001, f"""
+        WITH visits AS (SELECT * FROM visits WHERE loaded_at < '2025-07-10')
+        SELECT CAST(date_trunc('month', start_ts) AS DATE) AS visit_month, count(*) AS visits,
+               count(DISTINCT uid) AS visitors, sum(duration_s)::BIGINT AS duration_s
+        FROM ({ingest.INGEST_VISITS_SQL}) GROUP BY 1""")
+    assert all(r.files_after <= min(r.files_before, 31) for r in rows.collect())
