@@ -78,11 +78,21 @@ def ltv_forecast(cells: DataFrame) -> DataFrame:
     return observed.unionByName(projected)
 
 
+def whole_months(orders: DataFrame) -> DataFrame:
+    """Orders without those of the last month, unless that month is over.
+
+    A few days of orders would pass for a month without growth.
+    """
+    last = F.broadcast(orders.agg(
+        F.trunc(F.date_add(F.max("buy_date"), 1), "month").alias("_until")))
+    return orders.join(last, F.col("buy_date") < F.col("_until")).drop("_until")
+
+
 def buyer_ltv_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative rouble revenue per buyer for every cohort and lifetime month up to the
-    oldest cohort's age: observed months as they are, later months by chain ladder."""
+    oldest cohort's age: observed whole months as they are, later months by chain ladder."""
     t = Tables(spark, root)
-    return ltv_forecast(lifetime_value(valid_orders(t.purchases, t.fx_rates)))
+    return ltv_forecast(lifetime_value(whole_months(valid_orders(t.purchases, t.fx_rates))))
 
 
 # --- daily demand ------------------------------------------------------------------------------

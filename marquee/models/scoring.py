@@ -33,13 +33,14 @@ SEED = 11
 def _fit(rows: DataFrame, features: list[str], label: str, categorical: list[str] = (),
          weight: str | None = None) -> PipelineModel:
     stages = []
-    inputs = list(features)
-    for c in categorical:
-        stages += [
-            StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"),
-            OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_vec", handleInvalid="keep"),
+    inputs = [*features, *[f"{c}_vec" for c in categorical]]
+    if categorical:  # one indexer counts the values of all columns in one pass
+        indices = [f"{c}_ix" for c in categorical]
+        stages = [
+            StringIndexer(inputCols=list(categorical), outputCols=indices, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indices, outputCols=[f"{c}_vec" for c in categorical],
+                          handleInvalid="keep"),
         ]
-        inputs.append(f"{c}_vec")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01)
     if weight:
@@ -148,26 +149,22 @@ def churn_quality(spark: SparkSession, root: str) -> float:
 
 # --- session conversion ------------------------------------------------------------------------
 
-SESSION_NUMERIC = ["log_duration", "duration_known", "hour", "weekday"]
+# Only what is known when a session starts: its length isn't while it can still lead to an order.
+SESSION_NUMERIC = ["hour", "weekday"]
 SESSION_CATEGORICAL = ["device", "source", "section"]
 
 
 def session_rows(visits: DataFrame, orders: DataFrame) -> DataFrame:
     marked = with_converted(visits, orders)
-    dur = F.unix_timestamp(F.col("end_ts").cast("timestamp")) - F.unix_timestamp(
-        F.col("start_ts").cast("timestamp")
-    )
     return marked.select(
         "visit_id", "uid", "start_ts",
         F.col("converted").cast("double").alias("label"),
-        F.log1p(F.when(dur >= 0, dur).otherwise(0)).alias("log_duration"),
-        (dur >= 0).cast("double").alias("duration_known"),
         F.hour("start_ts").cast("double").alias("hour"),
         F.dayofweek("start_ts").cast("double").alias("weekday"),
         device_or_unknown("device").alias("device"),
         F.coalesce(clean_source_id("source_id"), F.lit(0)).cast("string").alias("source"),
         landing_section("entry_path").alias("section"),
-    ).fillna({"log_duration": 0.0, "duration_known": 0.0})
+    )
 
 
 def _split_current(rows: DataFrame, current_days: int):
@@ -201,8 +198,9 @@ def propensity_quality(spark: SparkSession, root: str) -> float:
 
 # --- crawler score -----------------------------------------------------------------------------
 
-CRAWLER_FEATURES = ["log_sessions_per_day", "zero_share", "log_mean_duration", "page_variety",
-                    "log_mean_gap"]
+# How an id behaves within and between sessions. The number of sessions decides the labels, so it
+# is not among them: the model would only learn the rule again.
+CRAWLER_FEATURES = ["zero_share", "log_mean_duration", "page_variety", "log_mean_gap"]
 # Rules that label obvious automation for training: more clean sessions on one day than
 # RULE_MAX_DAILY, or at least RULE_TRAFFIC_SHARE of all clean sessions under one id (no person
 # holds a percent of a site's traffic, whatever its size).
@@ -223,7 +221,6 @@ def crawler_rows(visits: DataFrame, orders: DataFrame) -> DataFrame:
     label = F.when(automated, 1.0).when(F.col("orders") > 0, 0.0)
     return rows.select(
         "uid", "sessions", "peak_daily", "orders", automated.alias("flagged_by_rule"),
-        F.log1p("sessions_per_day").alias("log_sessions_per_day"),
         "zero_share",
         F.log1p("mean_duration_s").alias("log_mean_duration"),
         "page_variety",
@@ -247,15 +244,19 @@ def _balanced(labelled: DataFrame) -> DataFrame:
     ).drop("_one", "_pos", "_n")
 
 
-def crawler_score_model(spark: SparkSession, root: str) -> DataFrame:
-    """A 0-1 score per visitor id for looking automated, learned from session rhythm, length
-    and landing-page variety. Training labels: ids caught by the automation rules are
-    automated, other ids with a valid order are people; every id is then scored."""
-    t = Tables(spark, root)
-    rows = crawler_rows(sessions(t.visits), valid_orders(t.purchases, t.fx_rates))
+def crawler_scores(visits: DataFrame, orders: DataFrame) -> DataFrame:
+    rows = crawler_rows(visits, orders)
     labelled = _balanced(rows.where(F.col("label").isNotNull()))
     model = _fit(labelled, CRAWLER_FEATURES, "label", weight="weight")
     scored = model.transform(rows)
     return scored.select(
         "uid", "sessions", "peak_daily", "flagged_by_rule", _p1(scored, "crawler_score"),
     )
+
+
+def crawler_score_model(spark: SparkSession, root: str) -> DataFrame:
+    """A 0-1 score per visitor id for looking automated, learned from session rhythm, length
+    and landing-page variety. Training labels: ids caught by the automation rules are
+    automated, other ids with a valid order are people; every id is then scored."""
+    t = Tables(spark, root)
+    return crawler_scores(sessions(t.visits), valid_orders(t.purchases, t.fx_rates))

@@ -61,6 +61,40 @@ def test_crawler_score_ranks_rule_flagged_ids_first(spark, sf001):
     assert all(r.flagged_by_rule for r in top)
 
 
+def test_crawler_score_reaches_ids_that_the_rule_leaves_open(spark):
+    """Built sessions: automated ids below the rule's limits behave like those above them."""
+    visits = []
+
+    def add(uid, count, seconds, pages, gap_minutes):
+        for i in range(count):
+            start = dt.datetime(2025, 7, 1) + dt.timedelta(minutes=gap_minutes * i)
+            end = start + dt.timedelta(seconds=seconds * (1 + i % 3))
+            visits.append((len(visits), uid, "touch", 1, start, end, f"/p{i % pages}", start.date()))
+
+    for uid in range(3):
+        add(uid, 400, 0, 1, 1)            # caught by the rule
+    for uid in range(10, 15):
+        add(uid, 8, 0, 1, 1)              # as automated, but few sessions
+    for uid in range(20, 80):
+        add(uid, 5, 60 + uid, 4, 3000 + uid)
+    frame = spark.createDataFrame(
+        visits, "visit_id long, uid long, device string, source_id int, start_ts timestamp_ntz, "
+        "end_ts timestamp_ntz, entry_path string, visit_date date")
+    orders = spark.createDataFrame(
+        [(uid, 100.0) for uid in range(20, 70)], "uid long, revenue_rub double")
+    rows = {r.uid: r for r in scoring.crawler_scores(frame, orders).collect()}
+    assert [uid for uid, r in rows.items() if r.flagged_by_rule and uid > 2] == []
+    open_people = max(rows[uid].crawler_score for uid in range(70, 80))
+    assert min(rows[uid].crawler_score for uid in range(10, 15)) > max(0.5, open_people)
+
+
+def test_unfinished_month_is_left_out(spark):
+    days = [dt.date(2025, 7, 3), dt.date(2025, 8, 31), dt.date(2025, 9, 1)]
+    rows = spark.createDataFrame([(d,) for d in days], "buy_date date")
+    assert sorted(r[0] for r in forecast.whole_months(rows).collect()) == days[:2]
+    assert forecast.whole_months(rows.where("buy_date < '2025-09-01'")).count() == 2
+
+
 def _chain_ladder(cells):
     """Brute-force chain ladder over a list of (cohort, lifetime, buyers, ltv)."""
     obs = {(c, m): (b, v) for c, m, b, v in cells}
@@ -84,7 +118,10 @@ def _chain_ladder(cells):
 
 def test_ltv_forecast_matches_brute_force_chain_ladder(spark, sf001):
     t = Tables(spark, sf001)
-    cells = lifetime_value(valid_orders(t.purchases, t.fx_rates))
+    orders = valid_orders(t.purchases, t.fx_rates)
+    last = orders.agg(F.max("buy_date")).first()[0]
+    end = (last + dt.timedelta(days=1)).replace(day=1)
+    cells = lifetime_value(orders.where(F.col("buy_date") < F.lit(end)))
     expected = _chain_ladder([tuple(r) for r in cells.select(
         "cohort_month", "lifetime", "buyers", "ltv").collect()])
     got = forecast.buyer_ltv_forecast(spark, sf001).where("is_forecast").collect()
