@@ -37,7 +37,7 @@ HOURLY_COLUMNS = ("hour_start", "orders", "tickets", "revenue_rub")
 FILES_PER_BATCH = 1000
 
 
-def _source(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int) -> DataFrame:
+def landed(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int) -> DataFrame:
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -45,7 +45,7 @@ def _source(spark: SparkSession, landing_dir: str, table: str, files_per_batch:
     )
 
 
-def _run(stream: DataFrame, handler, checkpoint_dir: str, once: bool) -> StreamingQuery:
+def run_batches(stream: DataFrame, handler, checkpoint_dir: str, once: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -112,8 +112,8 @@ def start_visit_counts(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start the session-count stream from ``landing_dir`` into tables under ``target``."""
-    stream = _source(spark, landing_dir, "visits", files_per_batch)
-    return _run(stream, visit_counts_handler(target.rstrip("/")), checkpoint_dir, once)
+    stream = landed(spark, landing_dir, "visits", files_per_batch)
+    return run_batches(stream, visit_counts_handler(target.rstrip("/")), checkpoint_dir, once)
 
 
 # --- hourly revenue ----------------------------------------------------------------------------
@@ -183,5 +183,5 @@ def start_revenue_hourly(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start the hourly-revenue stream from ``landing_dir`` into tables under ``target``."""
-    stream = _source(spark, landing_dir, "purchases", files_per_batch)
-    return _run(stream, revenue_handler(target.rstrip("/"), read_rates), checkpoint_dir, once)
+    stream = landed(spark, landing_dir, "purchases", files_per_batch)
+    return run_batches(stream, revenue_handler(target.rstrip("/"), read_rates), checkpoint_dir, once)
