@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.normalize import DEVICES, STATUSES, norm_text, whole_seconds
 from marquee.session import fresh_work_dir
+from marquee.sources import store
 from marquee.sources.tables import SCHEMAS, Tables
 
 # A record is late when it reached storage more than this long after its event time.
@@ -130,13 +131,13 @@ def data_quality_report(
 ) -> DataFrame:
     """Rows breaking each validation rule per raw table, written as this run's quality table.
 
-    The report is written to ``out_dir`` (by default a new folder under the session's
-    checkpoint root) and returned as read back from there, so the dashboard and the caller see
-    the same rows.
+    Each run commits its report to the table at ``out_dir`` (by default a new folder under the
+    session's checkpoint root), where earlier reports remain, and returns it as read back, so the
+    dashboard and the caller see the same rows.
     """
     target = out_dir or fresh_work_dir(spark, "data-quality")
-    quality_counts(Tables(spark, root)).coalesce(1).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    done = store.commit(quality_counts(Tables(spark, root)).coalesce(1), target)
+    return store.read_commit(spark, target, done)
 
 
 def _repeat_sql(table: str, rules: dict[str, str]) -> str:

@@ -1,6 +1,7 @@
 import pytest
 
 from marquee.plans import health, journeys, sales, shows
+from marquee.sources import store
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -34,8 +35,8 @@ def test_sales_curve_starts_at_one(spark, sf001):
     assert rows and all(abs(r.cum_share - 1.0) < 1e-12 for r in rows)
 
 
-def test_quality_report_writes_a_new_table_per_run(spark, sf0001, tmp_path):
-    first = health.data_quality_report(spark, sf0001, str(tmp_path / "a"))
-    second = health.data_quality_report(spark, sf0001, str(tmp_path / "b"))
+def test_quality_report_can_be_written_again(spark, sf0001, tmp_path):
+    first = health.data_quality_report(spark, sf0001, str(tmp_path))
+    second = health.data_quality_report(spark, sf0001, str(tmp_path))
     assert sorted(first.collect()) == sorted(second.collect())
-    assert (tmp_path / "a" / "_SUCCESS").exists()
+    assert len(store.commits(spark, str(tmp_path))) == 2
