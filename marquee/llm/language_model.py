@@ -3,7 +3,7 @@
 Counts of all words of all learning documents give the vocabulary. The network predicts the most
 frequent words one by one and all others as classes of words that end alike; within such a class
 a word has its share of the counts, which includes words never seen. Partitions train copies of
-the network side by side on a share of the documents, and the copies are averaged.
+the network side by side, and the copies are averaged; every learning document is trained on.
 """
 
 from __future__ import annotations
@@ -30,8 +30,7 @@ CLASS_WORDS = 32
 ENDINGS = 64
 # Most frequent words whose counts travel with the model; the counts of others are joined.
 CARRIED_WORDS = 200_000
-# Share of the learning documents that the network trains on, in so many rounds. Counts take all.
-TRAIN_SHARE = 0.2
+# The learning documents are dealt over so many rounds of training.
 TRAIN_ROUNDS = 2
 # Network copies averaged by one task.
 AVERAGED = 32
@@ -156,7 +155,7 @@ def _average(copies: Iterable[tuple[bytes, int]]) -> tuple[dict, int]:
 
 
 def train_network(texts: DataFrame, vocabulary: Vocabulary) -> dict:
-    """Weights learned from ``texts`` (text), a part of them in each round."""
+    """Weights learned from all ``texts`` (text), each in one of the rounds."""
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     weights = vocabulary.new_network()
@@ -186,10 +185,9 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary) -> dict:
             return pa.table({"part": [table["part"][0].as_py() // AVERAGED],
                              "weights": [pickle.dumps(own)], "tokens": [seen]})
 
-        low = TRAIN_SHARE * turn / TRAIN_ROUNDS
-        share = F.pmod(F.xxhash64("text", F.lit("train")), F.lit(1_000_000)) / 1_000_000
+        own_turn = F.pmod(F.xxhash64("text", F.lit("train")), F.lit(TRAIN_ROUNDS))
         copies = saved(
-            texts.where((share >= low) & (share < low + TRAIN_SHARE / TRAIN_ROUNDS))
+            texts.where(own_turn == turn)
             .select("text", F.spark_partition_id().cast("bigint").alias("part"))
             .mapInArrow(run, schema), "networks")
         while copies.count() > AVERAGED:

@@ -126,3 +126,13 @@ def test_state_is_carried_across_windows_and_not_across_texts():
     changed[30] = (changed[30] + 1) % 12
     moved = gru.text_scores(weights, changed, sizes, kind, word, 0) != whole
     assert moved[32:40].any() and not moved[:31].any() and not moved[100:].any()
+
+
+def test_network_trains_on_every_text(spark):
+    # Made up for the test: each text has a word of its own, late enough for errors to reach it.
+    texts = spark.createDataFrame([("a b " * 40 + f"own{n} a b",) for n in range(60)],
+                                  "text string")
+    vocabulary = language_model.build_vocabulary(language_model.count_words(texts))
+    learned = language_model.train_network(texts, vocabulary)["input"]
+    moved = np.any(learned != vocabulary.new_network()["input"], axis=1)
+    assert all(moved[vocabulary.number[b"own%d" % n]] for n in range(60))
