@@ -3,8 +3,8 @@
 The graph starts from random half-space codes: vectors with one code are compared, a few times
 over with other codes. Each refinement then compares the neighbours of every vector with each
 other, since neighbours of neighbours tend to be neighbours. After each one, an audit compares a
-fixed number of vectors with all others and counts how many of their links the graph has; rounds
-go on until that share is high enough. Where a list is full of links it cannot show them all:
+fixed number of vectors with all others and tells which share of its links each has in the graph;
+rounds and further codes go on until that share is high enough. Where a list is full of links it cannot show them all:
 within each linked component every vector is finally compared with all others, which gives the
 exact number of links.
 """
@@ -25,7 +25,7 @@ from marquee.session import saved
 
 MIN_COSINE = 0.95
 NEIGHBOURS = 8
-# Random codings that start the graph, and vectors that share a code, about.
+# Random codings made at a time, and vectors that share a code, about.
 CODINGS = 8
 SHARED = 64
 # Vectors compared with each other at a time; larger groups are parted.
@@ -35,7 +35,7 @@ COUNT_BLOCK = 1024
 # the graph is refined at most.
 AUDITED = 1024
 RECALL = 0.98
-ROUNDS = 6
+ROUNDS = 30
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -105,13 +105,17 @@ def _meet(places: DataFrame, vectors: DataFrame, salt: int, least: float) -> Dat
 
 
 def _audit(vectors: DataFrame, parts: DataFrame, count: int, least: float) -> float:
-    """Share of the links of some vectors whose ends the graph has in one component."""
+    """Share of its links that an audited vector has in its own component, on average. Vectors
+    with few links and with many are averaged apart, and the lower share counts."""
+    placed = vectors.join(parts, "node", "left").select(
+        "node", "size", "vector", F.coalesce("component", "node").alias("component"))
     some = F.pmod(F.xxhash64("node", F.lit("audit")), F.lit(1_000_000)) < \
         1_000_000 * AUDITED / max(count, 1)
-    sample = vectors.where(some).limit(4 * AUDITED).toArrow()  # at most, and about AUDITED
+    sample = placed.where(some).limit(4 * AUDITED).toArrow()  # at most, and about AUDITED
     if not sample.num_rows:
         return 1.0
-    groups = {size: (part["node"].to_numpy(), _matrix(part["vector"])) for size in
+    groups = {size: (part["node"].to_numpy(), part["component"].to_numpy(),
+                     _matrix(part["vector"])) for size in
               np.unique(sample["size"].to_numpy()).tolist()
               for part in [sample.filter(pa.array(sample["size"].to_numpy() == size))]}
 
@@ -120,27 +124,42 @@ def _audit(vectors: DataFrame, parts: DataFrame, count: int, least: float) -> fl
             sizes = batch["size"].to_numpy()
             for size in set(np.unique(sizes).tolist()) & set(groups):
                 part = pa.Table.from_batches([batch]).filter(pa.array(sizes == size))
-                nodes, rows = groups[size]
-                left, right = np.nonzero(_matrix(part["vector"]) @ rows.T >= least)
-                a, b = part["node"].to_numpy()[left], nodes[right]
+                nodes, components, rows = groups[size]
+                near = _matrix(part["vector"]) @ rows.T >= least
+                near &= part["node"].to_numpy()[:, None] != nodes
+                links = near.sum(0)
+                near &= part["component"].to_numpy()[:, None] == components
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+                    [pa.array(nodes), pa.array(links), pa.array(near.sum(0))],
+                    ["node", "links", "found"])
 
-    links = vectors.mapInArrow(run, "a bigint, b bigint")
-    of = parts.select(F.col("node").alias("a"), F.col("component").alias("of_a"))
-    to = parts.select(F.col("node").alias("b"), F.col("component").alias("of_b"))
-    found = links.join(of, "a", "left").join(to, "b", "left").agg(
-        F.avg(F.when(F.col("of_a") == F.col("of_b"), 1.0).otherwise(0.0))).first()[0]
-    return 1.0 if found is None else found
+    shares = placed.mapInArrow(run, "node bigint, links bigint, found bigint").groupBy(
+        "node").agg(F.sum("links").alias("links"), F.sum("found").alias("found")).where(
+        "links > 0").groupBy((F.col("links") > NEIGHBOURS).alias("many")).agg(
+        F.avg(F.col("found") / F.col("links")).alias("share")).collect()
+    return min((r.share for r in shares), default=1.0)
+
+
+def coding_steps(bits: int, least: float) -> int:
+    """How many times ``CODINGS`` codes a pair at the threshold needs to share one of them with
+    a chance of ``RECALL``. Pairs too rare for the audit to see rely on this."""
+    shared = (1 - math.acos(least) / math.pi) ** bits
+    # Below a chance of one in twenty, the audit has to ask for more.
+    needed = math.log(1 - RECALL) / math.log1p(-min(max(shared, 0.05), 0.99))
+    return math.ceil(needed / CODINGS)
 
 
 def neighbour_components(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
-    """(node, component) of all vectors with links, from ``vectors`` (node, size, vector)."""
+    """(node, component) of all vectors with links, from ``vectors`` (node, size, vector).
+
+    Raises an error if the audit still misses links after ``ROUNDS`` refinements.
+    """
     count = vectors.count()
     bits = min(40, max(1, round(math.log2(max(count, 2) / SHARED))))
-    graph, joined, parts = None, None, None
-    for step in range(ROUNDS):
-        if step % 3 == 0:
+    starts = coding_steps(bits, least)
+    graph, joined, share = None, None, 0.0
+    for step in range(starts + ROUNDS):
+        if step < starts or (step - starts) % 3 == 2:
             coded = vectors.mapInArrow(_codes(CODINGS, bits, step),
                                        "node bigint, code bigint, coding bigint")
             places = coded.select("node", F.xxhash64("coding", "code").alias("place"))
@@ -154,12 +173,13 @@ def neighbour_components(vectors: DataFrame, least: float = MIN_COSINE) -> DataF
         near = met.where("not joined").select("a", "b", "cosine")
         near = near if graph is None else near.unionByName(graph)
         graph = saved(best_neighbours(near), "graph")
-        if step == 0:
+        if step < starts:
             continue
         parts = connected_components(joined)
-        if _audit(vectors, parts, count, least) >= RECALL:
-            break
-    return parts
+        share = _audit(vectors, parts, count, least)
+        if share >= RECALL:
+            return parts
+    raise RuntimeError(f"the neighbour graph has only {share:.1%} of the audited links")
 
 
 def best_neighbours(near: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from marquee.llm import embedding_links
 from tests.llm import brute
@@ -37,3 +38,18 @@ def test_repeated_rows_and_empty_table(spark):
     got = embedding_links.near_duplicates(table(spark, [(4, [1.0, 0.0]), (4, [1.0, 0.0]), (3, None)]))
     assert ordered(got.collect()) == [(3, 0, 3, True), (4, 1, 4, True), (4, 1, 4, True)]
     assert embedding_links.near_duplicates(table(spark, [])).count() == 0
+
+
+def test_large_group_does_not_hide_lost_pairs(spark):
+    rows = clustered(6, 1, 300, 0.05) + clustered(7, 40, 2, 0.05)
+    vectors = spark.createDataFrame([(n, 16, v) for n, v in enumerate(rows)],
+                                    "node bigint, size int, vector array<double>")
+    found = spark.createDataFrame([(n, 0) for n in range(300)], "node bigint, component bigint")
+    assert embedding_links._audit(vectors, found, len(rows), 0.95) < embedding_links.RECALL
+
+
+def test_incomplete_graph_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "_audit", lambda *_: 0.5)
+    monkeypatch.setattr(embedding_links, "ROUNDS", 2)
+    with pytest.raises(RuntimeError, match="50.0%"):
+        embedding_links.near_duplicates(table(spark, list(enumerate(clustered(8, 5, 2, 0.1)))))
