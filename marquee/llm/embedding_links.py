@@ -24,11 +24,12 @@ from marquee.llm.workspace import group_bounds, whole_groups
 from marquee.session import saved
 
 MIN_COSINE = 0.95
+# Neighbours that a list holds at first; lists full of links grow.
 NEIGHBOURS = 8
 # Random codings made at a time, and vectors that share a code, about.
 CODINGS = 8
 SHARED = 64
-# Vectors compared with each other at a time; larger groups are parted.
+# Larger groups are compared in blocks of so many vectors, every block with every other.
 BLOCK = 256
 COUNT_BLOCK = 1024
 # Vectors that the audit compares with all others, the share of links it asks for, and how often
@@ -63,11 +64,11 @@ def _codes(codings: int, bits: int, seed: int):
     return run
 
 
-def _compare(neighbours: int, least: float):
+def _compare(least: float):
     """Within each group: the best neighbours of every vector, and what joins its links."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "place"):
-            nodes = table["node"].to_numpy()
+            nodes, most = table["node"].to_numpy(), table["most"].to_numpy()
             bounds = group_bounds(table["place"].to_numpy())
             sides = []
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -76,32 +77,45 @@ def _compare(neighbours: int, least: float):
                 own, rows = nodes[a:b], _matrix(table["vector"].slice(a, b - a))
                 cosine = rows @ rows.T
                 np.fill_diagonal(cosine, -2.0)
-                keep = min(neighbours, len(own) - 1)
-                best = np.argpartition(-cosine, keep - 1, axis=1)[:, :keep]
-                sides.append((np.repeat(own, keep), own[best].ravel(),
-                              np.take_along_axis(cosine, best, 1).ravel(),
-                              np.zeros(best.size, bool)))
+                keep = np.minimum(most[a:b], len(own) - 1)
+                longest = int(keep.max())
+                best = np.argpartition(-cosine, longest - 1, axis=1)[:, :longest]
+                near = np.take_along_axis(cosine, best, 1)
+                order = np.argsort(-near, axis=1)
+                best, near = (np.take_along_axis(x, order, 1) for x in (best, near))
+                listed = np.arange(longest) < keep[:, None]
+                sides.append((np.repeat(own, keep), own[best[listed]], near[listed],
+                              np.repeat(most[a:b], keep), np.zeros(keep.sum(), bool)))
                 left, right = np.nonzero(np.triu(cosine >= least))
                 if len(left):
                     low = smallest_reachable(len(own), left, right)
                     moved = np.flatnonzero(low != np.arange(len(own)))
                     sides.append((own[moved], own[low[moved]], np.ones(len(moved)),
-                                  np.ones(len(moved), bool)))
+                                  most[a:b][moved], np.ones(len(moved), bool)))
             if sides:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(c)) for c in zip(*sides)],
-                    ["a", "b", "cosine", "joined"])
+                    ["a", "b", "cosine", "most", "joined"])
     return run
 
 
-def _meet(places: DataFrame, vectors: DataFrame, salt: int, least: float) -> DataFrame:
-    """Compare the nodes that share a place (place, node); crowded places are parted at random."""
-    crowd = places.groupBy("place").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    parted = places.join(crowd, "place").select("node", F.xxhash64(
-        "place", F.pmod(F.xxhash64("node", F.lit(salt)), F.col("parts"))).alias("place"))
-    return parted.join(vectors, "node").select("place", "node", "vector").repartition(
-        "place").sortWithinPartitions("place").mapInArrow(
-        _compare(NEIGHBOURS, least), "a bigint, b bigint, cosine double, joined boolean")
+def _meet(places: DataFrame, vectors: DataFrame, lengths: DataFrame | None,
+          least: float) -> DataFrame:
+    """Compare all nodes that share a place (place, node). Crowded places are compared in blocks,
+    every block with every other. ``lengths`` (node, most) names the longer neighbour lists."""
+    crowd = places.groupBy("place").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    paired = places.join(crowd, "place").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).where(
+        "blocks = 1 or own <> other").select("node", F.xxhash64(
+            "place", F.least("own", "other"), F.greatest("own", "other")).alias("place"))
+    most = F.lit(NEIGHBOURS)
+    if lengths is not None:
+        paired, most = paired.join(lengths, "node", "left"), F.coalesce("most", most)
+    return paired.withColumn("most", most).join(vectors, "node").select(
+        "place", "node", "most", "vector").repartition("place").sortWithinPartitions(
+        "place").mapInArrow(
+        _compare(least), "a bigint, b bigint, cosine double, most int, joined boolean")
 
 
 def _audit(vectors: DataFrame, parts: DataFrame, count: int, least: float) -> float:
@@ -167,10 +181,11 @@ def neighbour_components(vectors: DataFrame, least: float = MIN_COSINE) -> DataF
             places = graph.select(F.col("a").alias("place"), F.col("b").alias("node")).union(
                 graph.select(F.col("b"), F.col("a"))).union(
                 graph.select(F.col("a"), F.col("a"))).distinct()
-        met = saved(_meet(places, vectors, step, least), "met")
+        lengths = None if graph is None else list_lengths(graph, least)
+        met = saved(_meet(places, vectors, lengths, least), "met")
         links = met.where("joined").select("a", "b")
         joined = links if joined is None else joined.unionByName(links)
-        near = met.where("not joined").select("a", "b", "cosine")
+        near = met.where("not joined").select("a", "b", "cosine", "most")
         near = near if graph is None else near.unionByName(graph)
         graph = saved(best_neighbours(near), "graph")
         if step < starts:
@@ -183,10 +198,20 @@ def neighbour_components(vectors: DataFrame, least: float = MIN_COSINE) -> DataF
 
 
 def best_neighbours(near: DataFrame) -> DataFrame:
-    """The closest ``NEIGHBOURS`` different neighbours of every node."""
-    order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return near.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn(
-        "n", F.row_number().over(order)).where(F.col("n") <= NEIGHBOURS).drop("n")
+    """The closest different neighbours of every node, as many as its list holds (``most``)."""
+    own = Window.partitionBy("a")
+    return near.groupBy("a", "b").agg(
+        F.max("cosine").alias("cosine"), F.max("most").alias("most")).withColumn(
+        "n", F.row_number().over(own.orderBy(F.desc("cosine"), "b"))).withColumn(
+        "most", F.max("most").over(own)).where(F.col("n") <= F.col("most")).drop("n")
+
+
+def list_lengths(graph: DataFrame, least: float) -> DataFrame:
+    """(node, most): how many neighbours each node lists next, twice as many if the list is full
+    of links, as more may be left out."""
+    full = (F.count("*") >= F.max("most")) & (F.min("cosine") >= least)
+    return graph.groupBy(F.col("a").alias("node")).agg(
+        (F.max("most") * F.when(full, 2).otherwise(1)).alias("most"))
 
 
 def _count_links(least: float):

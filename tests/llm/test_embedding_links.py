@@ -53,3 +53,18 @@ def test_incomplete_graph_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(embedding_links, "ROUNDS", 2)
     with pytest.raises(RuntimeError, match="50.0%"):
         embedding_links.near_duplicates(table(spark, list(enumerate(clustered(8, 5, 2, 0.1)))))
+
+
+def test_pairs_in_crowded_places_are_found(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "BLOCK", 4)
+    monkeypatch.setattr(embedding_links, "ROUNDS", 6)
+    rows = list(enumerate(clustered(9, 150, 2, 0.05)))
+    got = embedding_links.near_duplicates(table(spark, rows)).collect()
+    assert ordered(got) == ordered(brute.embedding_links(rows))
+
+
+def test_lists_full_of_links_grow(spark):
+    near = [(1, n, 0.99, 8) for n in range(10, 20)] + [(2, n, 0.99 - n / 20, 8) for n in range(9)]
+    graph = embedding_links.best_neighbours(
+        spark.createDataFrame(near, "a bigint, b bigint, cosine double, most int"))
+    assert ordered(embedding_links.list_lengths(graph, 0.95).collect()) == [(1, 16), (2, 8)]
