@@ -8,7 +8,8 @@ anchor. Equal windows have equal anchors, so
 2. segments whose anchor occurs once hold nothing repeated and end here;
 3. one copy of each different remaining segment, weighted by its number of copies, goes to the
    shard of its anchor (unless all are alike), where a suffix array with its common prefixes
-   shows which windows start in more than one place;
+   shows which windows start in more than one place; where an anchor has too many different
+   segments for one shard, their windows are counted one by one instead;
 4. the repeated windows are laid back onto all copies and merged to runs per document.
 
 Texts travel only in steps 3 (one copy of each repeated segment) and 4 (once).
@@ -34,7 +35,7 @@ GRAM = 32
 SEGMENT_WINDOWS = 512
 # Texts are hashed in blocks of about this many bytes, which stay in the processor's cache.
 BLOCK_BYTES = 1 << 16
-# An anchor with more different segments than this has each window sent to a shard of its own.
+# An anchor with more different segments than this has its windows counted instead of searched.
 CROWDED = 20_000
 # Never part of UTF-8 text, so no repeated passage runs across it.
 SEPARATOR = 255
@@ -146,7 +147,7 @@ def repeated_windows(texts: list[bytes], weights: np.ndarray, length: int) -> li
 def _search_shards(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["anchor", "content", "low", "high"]
-        for table in whole_groups(batches, "shard"):
+        for table in whole_groups(batches, "anchor"):
             found = repeated_windows(table["bytes"].to_pylist(), table["copies"].to_numpy(),
                                      length)
             rows, low, high = [], [], []
@@ -158,15 +159,31 @@ def _search_shards(length: int):
                     rows.append(np.full(len(cut) + 1, row))
             if rows:
                 rows = np.concatenate(rows)
-                first = table["first"].to_numpy()[rows]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(table["anchor"].to_numpy()[rows]),
                      pa.array(table["content"].to_numpy()[rows]),
-                     pa.array((np.concatenate(low) + first).astype(np.int32)),
-                     pa.array((np.concatenate(high) + first).astype(np.int32))], names)
+                     pa.array(np.concatenate(low).astype(np.int32)),
+                     pa.array(np.concatenate(high).astype(np.int32))], names)
     return run
 
 
+def counted_windows(texts: DataFrame, length: int) -> DataFrame:
+    """(anchor, content, low, high) of each window of ``texts`` that occurs more than once.
+
+    Equal windows are summed up before they meet, so a passage that many segments share reaches
+    no task as a whole. Two hashes stand for a window's bytes.
+    """
+    window = F.substring("bytes", F.col("low") + 1, F.lit(length))
+    listed = saved(
+        texts.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("windows") - 1))).select(
+            "anchor", "content", "copies", "low", F.xxhash64(window).alias("mark"),
+            F.xxhash64(F.lit(1), window).alias("check")), "windows")
+    often = listed.groupBy("mark", "check").agg(F.sum("copies").alias("places")).where(
+        "places > 1").select("mark", "check")
+    return listed.join(often, ["mark", "check"]).select(
+        "anchor", "content", "low", (F.col("low") + length).alias("high"))
+
+
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc, runs) for documents with repeated passages, from ``docs`` (doc bigint, bytes binary).
 
@@ -195,20 +212,14 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     crowded = F.col("variants") > CROWDED
     # A text that comes in several rows is sent as often, which changes nothing: all its windows
     # are repeated anyway.
-    texts = (
-        single.where(~plain)
-        .withColumn("first", F.explode(
-            F.when(crowded, F.sequence(F.lit(0), F.col("windows") - 1))
-            .otherwise(F.array(F.lit(0)))))
-        .join(docs, "doc")
-        .withColumn("bytes", F.substring(
-            "bytes", F.col("start") + F.col("first") + 1,
-            F.when(crowded, length).otherwise(F.col("windows") + (length - 1))))
-        .select(F.when(crowded, F.xxhash64("bytes")).otherwise(F.col("anchor")).alias("shard"),
-                "anchor", "content", "copies", "first", "bytes")
-    )
-    covered = texts.repartition("shard").sortWithinPartitions("shard").mapInArrow(
-        _search_shards(length), "anchor bigint, content bigint, low int, high int")
+    texts = single.where(~plain).join(docs, "doc").select(
+        "anchor", "content", "copies", "windows", crowded.alias("crowded"),
+        F.substring("bytes", F.col("start") + 1, F.col("windows") + (length - 1)).alias("bytes"))
+    covered = texts.where("not crowded").repartition("anchor").sortWithinPartitions(
+        "anchor").mapInArrow(_search_shards(length),
+                             "anchor bigint, content bigint, low int, high int")
+    if not single.where(crowded).isEmpty():
+        covered = covered.unionByName(counted_windows(texts.where("crowded"), length))
     placed = live.join(covered.unionByName(whole), ["anchor", "content"]).select(
         "doc", (F.col("start") + F.col("low")).alias("low"),
         (F.col("start") + F.col("high")).alias("high"))

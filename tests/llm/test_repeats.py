@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -51,6 +52,27 @@ def test_crowded_anchors_give_the_same(spark, monkeypatch):
     assert ordered(removed(documents(spark, rows), 40)) == ordered(brute.repeats(rows, 40))
 
 
+def test_shared_passage_reaches_no_task_whole(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", 20)
+    search = repeats._search_shards
+
+    def watched(length):
+        def run(batches):
+            batches = list(batches)
+            groups = Counter(k for b in batches for k in b.column(0).to_pylist())
+            assert max(groups.values(), default=0) <= 20
+            yield from search(length)(iter(batches))
+        return run
+
+    monkeypatch.setattr(repeats, "_search_shards", watched)
+    rng = random.Random(8)
+    def text(size):
+        return "".join(rng.choices("abcdefgh ", k=size))
+    notice = text(230)
+    rows = [(n, text(100) + notice + text(100)) for n in range(200)]
+    assert ordered(removed(documents(spark, rows), 200)) == ordered(brute.repeats(rows, 200))
+
+
 def test_repeated_rows_are_repeats_of_each_other(spark):
     text = "".join(random.Random(5).choices("abcdefgh", k=300))
     rows = [(1, text), (1, text), (None, None), (None, "short")]
