@@ -80,6 +80,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     tests = saved(
         items.select(F.col("item_id"), words(F.col("text")).alias("item_words"))
         .where("size(item_words) > 0").distinct()
+        .withColumn("item", F.xxhash64("item_id", "item_words"))  # ids can be null
         .withColumn("least", F.least(F.size("item_words"), F.lit(window))), "items")
     lengths = [r.least for r in tests.select("least").distinct().collect()]  # at most `window`
     tokens = docs.select("doc", words(F.col("text")).alias("tokens"))
@@ -87,14 +88,14 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     for least in lengths:
         k = min(gram, least)
         of_items = tests.where(F.col("least") == least).select(
-            "item_id", F.explode(gram_hashes(F.col("item_words"), k)).alias("packed"))
+            "item", F.explode(gram_hashes(F.col("item_words"), k)).alias("packed"))
         mark, place = _split(F.col("packed"))
-        of_items = of_items.select("item_id", mark.alias("mark"), place.alias("item_place"))
+        of_items = of_items.select("item", mark.alias("mark"), place.alias("item_place"))
         kept = tokens.select("doc", gram_hashes(F.col("tokens"), k).alias("hashes")).select(
             "doc", F.explode(winnowed(F.col("hashes"), least - k + 1)).alias("packed"))
         kept = kept.select("doc", mark.alias("mark"), place.alias("place"))
         met = kept.join(of_items, "mark").select(
-            "doc", "item_id", (F.col("place") - F.col("item_place")).alias("offset"))
+            "doc", "item", (F.col("place") - F.col("item_place")).alias("offset"))
         meetings = met if meetings is None else meetings.unionByName(met)
     if meetings is None:
         return docs.select("doc", F.lit(None).cast("bigint").alias("item_id"),
@@ -107,7 +108,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     laid = (
         docs.join(meetings.select("doc").distinct(), "doc", "left_semi")
         .select("doc", words(F.col("text")).alias("tokens"))
-        .join(meetings, "doc").join(tests, "item_id")
+        .join(meetings, "doc").join(tests, "item")
         .where(size >= F.col("least"))
         .select("doc", "item_id", "least", start.alias("start"),
                 F.slice("tokens", start + 1, size).alias("here"),

@@ -42,3 +42,14 @@ def test_clean_documents_stay_as_they_came(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 4]
     assert decontaminate.without_contaminated(docs, items.limit(0)).count() == 5
     assert decontaminate.without_contaminated(docs.limit(0), items).count() == 0
+
+
+def test_items_without_an_id_are_found(spark):
+    item = " ".join(f"q{n}" for n in range(15))
+    docs = documents(spark, [(1, item), (2, "clean")])
+    items = spark.createDataFrame([(None, item), (None, "other words"), (7, "more words")],
+                                  "item_id bigint, text string")
+    got = decontaminate.contamination(docs, items).select(
+        "row.doc_id", "n_hit", "item_ids", "contaminated").collect()
+    assert ordered(got) == ordered([(1, 15, [], True), (2, 0, [], False)])
+    assert [r.doc_id for r in decontaminate.without_contaminated(docs, items).collect()] == [2]
