@@ -153,3 +153,64 @@ def conversation(turns: list[tuple]) -> tuple:
     loss = "".join(t or "" for r, t in turns if r == "assistant")
     return (len(turns), sha256("".join(f"{r}\n{t or ''}\n" for r, t in turns)), len(loss),
             sha256(loss))
+
+
+def clusters(rows: list[tuple], size: int = 64, count: int = 8, rounds: int = 10) -> list[tuple]:
+    """(vec_id, cluster, distance, cluster_inertia, inertia, centroid)"""
+    points = [(i, [math.floor(1024 * x) for x in v]) for i, v in rows
+              if v and len(v) == size and None not in v and all(map(math.isfinite, v))]
+    places = [p for _, p in sorted(points, key=lambda r: sha256(f"3:{r[0]}"))[:count]]
+
+    def nearest(p: list[int]) -> tuple[int, int]:
+        return min((sum((a - b) ** 2 for a, b in zip(p, c)), n) for n, c in enumerate(places))
+
+    for _ in range(rounds):
+        parts = defaultdict(list)
+        for _, p in points:
+            parts[nearest(p)[1]].append(p)
+        places = [[sum(x) // len(x) for x in zip(*parts[n])] if parts[n] else c
+                  for n, c in enumerate(places)]
+    found = [(i, *nearest(p)) for i, p in points]
+    inertia = Counter()
+    for _, d, n in found:
+        inertia[n] += d
+    return [(i, n, d, inertia[n], inertia.total(), places[n]) for i, d, n in found]
+
+
+def leaf(row: tuple) -> str:
+    texts = [None if v is None else str(v) for v in row]
+    return sha256("".join("-" if t is None else f"{len(t.encode())}:{t}" for t in texts))
+
+
+def proofs(nodes: list[str]) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root over ``nodes``, and for each of them its siblings, left and right, level by level"""
+    steps: list[list[tuple[str, str]]] = [[] for _ in nodes]
+    owners = [[n] for n in range(len(nodes))]
+    while len(nodes) > 1:
+        runs = [range(k, min(k + 16, len(nodes))) for k in range(0, len(nodes), 16)]
+        for run in runs:
+            for k in run:
+                for n in owners[k]:
+                    steps[n].append(("".join(nodes[run[0]:k]), "".join(nodes[k + 1:run[-1] + 1])))
+        owners = [[n for k in run for n in owners[k]] for run in runs]
+        nodes = [sha256("".join(nodes[run[0]:run[-1] + 1])) for run in runs]
+    return nodes[0], steps
+
+
+def verified_copies(rows: list[tuple]) -> list[tuple]:
+    """(doc_id, leaf, subroot, root, proof_sha256, folded_root, verified) for rows of doc_id,
+    source, lang, n_chars, text, copy"""
+    trees = defaultdict(list)
+    for row in rows:
+        trees[row[1]].append((row[0], leaf(row[:5]), leaf((*row[:4], row[5]))))
+    names = sorted(trees, key=lambda s: (s is not None, (s or "").encode()))
+    parts = [proofs([r[1] for r in sorted(trees[s])]) for s in names]
+    root, above = proofs([p[0] for p in parts])
+    out = []
+    for name, (subroot, steps), rest in zip(names, parts, above):
+        for (doc, registered, found), own in zip(sorted(trees[name]), steps):
+            for left, right in own + rest:
+                found = sha256(left + found + right)
+            out.append((doc, registered, subroot, root,
+                        sha256("".join(a + b for a, b in own + rest)), found, found == root))
+    return out
