@@ -31,19 +31,19 @@ def fixed_point(vector: Column, size: int) -> Column:
     return F.when(sound, whole)
 
 
-def _literal(numbers: list[int]) -> Column:
-    return F.array(*[F.lit(n).cast("bigint") for n in numbers])
+def literal_arrays(centroids: list[list[int]]) -> Column:
+    return F.expr("array({})".format(", ".join(
+        "array({})".format(", ".join(f"{n}L" for n in c)) for c in centroids)))
 
 
 def nearest(point: Column, centroids: list[list[int]]) -> Column:
     """(distance, cluster) of the centroid closest to ``point``; the first of equally close ones."""
-    def distance(centroid: list[int]) -> Column:
-        squares = F.zip_with(point, _literal(centroid), lambda a, b: (a - b) * (a - b))
+    def distance(centroid: Column) -> Column:
+        squares = F.zip_with(point, centroid, lambda a, b: (a - b) * (a - b))
         return F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, s: total + s)
 
-    return F.array_min(F.array(*[
-        F.struct(distance(c).alias("distance"), F.lit(n).alias("cluster"))
-        for n, c in enumerate(centroids)]))
+    return F.array_min(F.transform(literal_arrays(centroids), lambda c, n: F.struct(
+        distance(c).alias("distance"), n.alias("cluster"))))
 
 
 def first_centroids(points: DataFrame, clusters: int, seed: int) -> list[list[int]]:
@@ -55,7 +55,7 @@ def first_centroids(points: DataFrame, clusters: int, seed: int) -> list[list[in
 
 def moved_centroids(points: DataFrame, centroids: list[list[int]]) -> list[list[int]]:
     """Every centroid at the mean of its points, rounded down; those without points stay."""
-    sums = [F.sum(F.col("point")[n]).alias(f"s{n}") for n in range(len(centroids[0]))]
+    sums = [F.expr(f"sum(point[{n}])") for n in range(len(centroids[0]))]
     # One row per cluster.
     rows = points.groupBy(nearest(F.col("point"), centroids)["cluster"].alias("cluster")).agg(
         F.count("*").alias("n"), *sums).collect()
@@ -95,11 +95,10 @@ def cluster_vectors(vectors: DataFrame, size: int = SIZE, clusters: int = CLUSTE
                    .select("vec_id", "near.cluster", "near.distance"), "clusters")
     sums = placed.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
     total = placed.agg(F.try_sum("distance").alias("inertia"))
-    places = F.array(*[_literal(c) for c in centroids])
     # One row per cluster, and one row.
     return placed.join(F.broadcast(sums), "cluster").crossJoin(F.broadcast(total)).select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
-        places[F.col("cluster")].alias("centroid"))
+        literal_arrays(centroids)[F.col("cluster")].alias("centroid"))
 
 
 def centroid_digest(centroid: Column) -> Column:
