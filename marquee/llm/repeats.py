@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,9 @@ GRAM = 32
 SEGMENT_WINDOWS = 512
 # Texts are hashed in blocks of about this many bytes, which stay in the processor's cache.
 BLOCK_BYTES = 1 << 16
-# An anchor with more different segments than this has its windows counted instead of searched.
-CROWDED = 20_000
+# Texts searched at once, in bytes; the search takes about seventy times as much memory. An anchor
+# with more than this in different segments has its windows counted instead.
+SHARD_BYTES = 4 << 20
 # Never part of UTF-8 text, so no repeated passage runs across it.
 SEPARATOR = 255
 _BYTE_HASH = np.random.default_rng(20).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + \
@@ -128,26 +130,40 @@ def _list_segments(length: int):
 def repeated_windows(texts: list[bytes], weights: np.ndarray, length: int) -> list[np.ndarray]:
     """For each text: the places at which a string of ``length`` bytes starts that also starts
     elsewhere, be it in another text or in a further copy (``weights``) of the same one."""
-    sizes = np.array([len(t) + 1 for t in texts])
+    sizes = np.array([len(t) + 1 for t in texts], np.int32)
     data = np.frombuffer(bytes([SEPARATOR]).join(texts) + bytes([SEPARATOR]), np.uint8)
-    starts = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(texts)), sizes)
+    starts = np.cumsum(sizes, dtype=np.int32) - sizes
     order = suffix_array(data)
-    shared = permuted_common_prefixes(data, order)
-    run = np.cumsum(shared[order] < length)
+    run = np.cumsum(permuted_common_prefixes(data, order)[order] < length, dtype=np.int32)
     run -= run[0]
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
     copies = np.bincount(run, weights[owner[order]])
-    place = np.arange(len(data)) - starts[owner]
     repeated = np.zeros(len(data), bool)
-    repeated[order] = copies[run] > 1
-    found = np.flatnonzero(repeated & (place + length < sizes[owner]))
-    return np.split(place[found], np.searchsorted(owner[found], np.arange(1, len(texts))))
+    repeated[order] = (copies > 1)[run]
+    found = np.flatnonzero(repeated)
+    owner = owner[found]
+    place = found - starts[owner]
+    inside = place + length < sizes[owner]
+    return np.split(place[inside], np.searchsorted(owner[inside], np.arange(1, len(texts))))
+
+
+def shards(table: pa.Table, most: int) -> Iterator[pa.Table]:
+    """Cut a table sorted by anchor between anchors, so that no part has over ``most`` bytes of
+    texts unless a single anchor has."""
+    bounds = group_bounds(table["anchor"].to_numpy())
+    ends = np.append(0, np.cumsum(pc.binary_length(table["bytes"]).to_numpy()))[bounds]
+    start = 0
+    while start < len(bounds) - 1:
+        stop = int(np.searchsorted(ends, ends[start] + most, "right")) - 1
+        stop = max(stop, start + 1)
+        yield table.slice(bounds[start], bounds[stop] - bounds[start])
+        start = stop
 
 
 def _search_shards(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["anchor", "content", "low", "high"]
-        for table in whole_groups(batches, "anchor"):
+        for table in (s for t in whole_groups(batches, "anchor") for s in shards(t, SHARD_BYTES)):
             found = repeated_windows(table["bytes"].to_pylist(), table["copies"].to_numpy(),
                                      length)
             rows, low, high = [], [], []
@@ -202,14 +218,16 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     live = saved(listed.join(often, "anchor"), "live")
     single = live.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "start", "windows")).alias("at"))
-    variants = single.groupBy("anchor").agg(F.count("*").alias("variants"))
+    variants = single.groupBy("anchor").agg(
+        F.count("*").alias("variants"),
+        F.sum(F.col("at.windows") + length).cast("bigint").alias("size"))
     single = saved(single.join(variants, "anchor").select(
-        "anchor", "content", "copies", "at.*", "variants"), "single")
+        "anchor", "content", "copies", "at.*", "variants", "size"), "single")
     # Copies of a segment without variants need no search: all their windows are repeated.
     plain = (F.col("variants") == 1) & (F.col("copies") > 1)
     whole = single.where(plain).select("anchor", "content", F.lit(0).alias("low"),
                                        (F.col("windows") + (length - 1)).alias("high"))
-    crowded = F.col("variants") > CROWDED
+    crowded = F.col("size") > SHARD_BYTES
     # A text that comes in several rows is sent as often, which changes nothing: all its windows
     # are repeated anyway.
     texts = single.where(~plain).join(docs, "doc").select(

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# Places whose prefixes are compared side by side.
+BLOCK = 1 << 16
+
 
 def _ascending_runs(text: np.ndarray) -> np.ndarray:
     """True where a suffix is smaller than the one after it (the last one counts as smaller)."""
@@ -108,7 +111,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     first = _induce(text, marks, size)
     ordered = first[is_mark[first]]
     # Two neighbours share a name if they run alike up to and including the next mark.
-    length = np.zeros(len(text), np.int64)
+    length = np.zeros(len(text), np.int32)
     length[marks[:-1]] = np.diff(marks) + 1
     same = np.flatnonzero(length[ordered[1:]] == length[ordered[:-1]])
     alike = np.zeros(len(ordered) - 1, bool)
@@ -121,10 +124,12 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         same = same[text[left + step] == text[right + step]]
         step += 1
     new = np.append(True, ~alike)
-    names = np.zeros(len(text), np.int64)
+    names = np.zeros(len(text), np.int32)
     names[ordered] = np.maximum.accumulate(np.where(new, np.arange(len(ordered)), 0))
     is_mark[ordered[new & np.append(new[1:], True)]] = False
-    ranks = _rank_names(names[marks], np.flatnonzero(is_mark[marks]), 1)
+    ranks = names[marks].astype(np.int64)
+    del first, length, names, same, alike
+    ranks = _rank_names(ranks, np.flatnonzero(is_mark[marks]), 1)
     seeds = np.empty_like(marks)
     seeds[ranks] = marks
     return _induce(text, seeds, size)[1:]
@@ -137,7 +142,7 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     before, so only the other places are compared, eight bytes at a time.
     """
     n = len(data)
-    before = np.empty(n, np.int64)
+    before = np.empty(n, np.int32)
     before[order[1:]] = order[:-1]
     before[order[0]] = n
     padded = np.zeros(n + 16, np.uint8)
@@ -145,16 +150,19 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     words = np.ndarray((n + 8,), "<u8", padded, strides=(1,))
     follows = np.zeros(n, bool)
     follows[1:] = (before[1:] > 0) & (before[1:] < n) & (data[:-1] == padded[before[1:] - 1])
-    heads = np.flatnonzero(~follows)
-    shared = np.zeros(len(heads), np.int64)
-    open_ = np.flatnonzero(before[heads] < n)
-    while len(open_):
-        a, b = heads[open_] + shared[open_], before[heads[open_]] + shared[open_]
-        differ = words[a] ^ words[b]
-        lowest = differ & (~differ + np.uint64(1))
-        step = np.where(differ == 0, 8, np.bitwise_count(lowest - np.uint64(1)) // 8)
-        room = n - np.maximum(a, b)
-        shared[open_] += np.minimum(step, room)
-        open_ = open_[(differ == 0) & (room > 8)]
-    source = np.cumsum(~follows) - 1
-    return shared[source] - (np.arange(n) - heads[source])
+    heads = np.flatnonzero(~follows).astype(np.int32)
+    shared = np.zeros(len(heads), np.int32)
+    for start in range(0, len(heads), BLOCK):
+        open_ = start + np.flatnonzero(before[heads[start:start + BLOCK]] < n)
+        while len(open_):
+            a, b = heads[open_] + shared[open_], before[heads[open_]] + shared[open_]
+            differ = words[a] ^ words[b]
+            lowest = differ & (~differ + np.uint64(1))
+            step = np.where(differ == 0, 8, np.bitwise_count(lowest - np.uint64(1)) // 8)
+            room = n - np.maximum(a, b)
+            shared[open_] += np.minimum(step, room).astype(np.int32)
+            open_ = open_[(differ == 0) & (room > 8)]
+    source = np.cumsum(~follows, dtype=np.int32) - np.int32(1)
+    out = (shared + heads)[source]
+    out -= np.arange(n, dtype=np.int32)
+    return out

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,20 +48,24 @@ def test_removed_bytes_match_definition(spark, length):
 
 
 def test_crowded_anchors_give_the_same(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "CROWDED", 2)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 200)
     rows = shared_passages(100, seed=3)
     assert ordered(removed(documents(spark, rows), 40)) == ordered(brute.repeats(rows, 40))
 
 
 def test_shared_passage_reaches_no_task_whole(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "CROWDED", 20)
+    most = 9000
+    monkeypatch.setattr(repeats, "SHARD_BYTES", most)
     search = repeats._search_shards
 
     def watched(length):
         def run(batches):
             batches = list(batches)
-            groups = Counter(k for b in batches for k in b.column(0).to_pylist())
-            assert max(groups.values(), default=0) <= 20
+            groups = Counter()
+            for b in batches:
+                for anchor, text in zip(b["anchor"].to_pylist(), b["bytes"].to_pylist()):
+                    groups[anchor] += len(text)
+            assert max(groups.values(), default=0) <= most
             yield from search(length)(iter(batches))
         return run
 
@@ -73,6 +78,20 @@ def test_shared_passage_reaches_no_task_whole(spark, monkeypatch):
     assert ordered(removed(documents(spark, rows), 200)) == ordered(brute.repeats(rows, 200))
 
 
+def test_searches_are_bounded():
+    rng = random.Random(9)
+    anchors = sorted(rng.choices(range(30), k=200))
+    table = pa.table({"anchor": anchors, "bytes": [bytes(rng.randrange(90)) for _ in anchors]})
+    parts = list(repeats.shards(table, 500))
+    assert pa.concat_tables(parts) == table
+    seen = set()
+    for part in parts:
+        own = set(part["anchor"].to_pylist())
+        assert len(own) == 1 or sum(map(len, part["bytes"].to_pylist())) <= 500
+        assert not own & seen
+        seen |= own
+
+
 def test_repeated_rows_are_repeats_of_each_other(spark):
     text = "".join(random.Random(5).choices("abcdefgh", k=300))
     rows = [(1, text), (1, text), (None, None), (None, "short")]
