@@ -31,13 +31,23 @@ REJECT_SIGMAS = 6.0
 REJECT_SHARE = 1.2
 UNKNOWN = "und"
 # Word scores kept per worker.
-KEEP_WORDS = 400_000
+KEEP_WORDS = 200_000
+# Letters, and the numerals that count as parts of words.
 WORD = re.compile(r"[^\W\d_]+")
 _BEGIN, _END = "\x02", "\x03"
 _PLACES = np.random.default_rng(5).integers(0, 2**63, ORDER, np.uint64) * np.uint64(2) + \
     np.uint64(1)
 
 
+def letters(text: str | None) -> list[str]:
+    """Lower-case words of a text: runs of letters, without digits, fractions or numerals."""
+    text = (text or "").lower()
+    found = WORD.findall(text)
+    if all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in text).split()
+
+
 def padded(word: str) -> str:
     return _BEGIN * (ORDER - 1) + word + _END
 
@@ -120,7 +130,7 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words: Counter = Counter()
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            words.update((lang, w) for w in WORD.findall(text.lower()))
+            words.update((lang, w) for w in letters(text))
         grams: Counter = Counter()
         for (lang, word), n in words.items():
             line = padded(word)
@@ -179,7 +189,7 @@ def _scored(docs: DataFrame, models: Models, mark: str) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                texts = [WORD.findall((t or "").lower()) for t in batch["text"].to_pylist()]
+                texts = [letters(t) for t in batch["text"].to_pylist()]
                 if len(known) > KEEP_WORDS:
                     known, table = {}, table[:0]
                 new = list({w for words in texts for w in words if w not in known})

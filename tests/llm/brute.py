@@ -214,3 +214,23 @@ def verified_copies(rows: list[tuple]) -> list[tuple]:
             out.append((doc, registered, subroot, root,
                         sha256("".join(a + b for a, b in own + rest)), found, found == root))
     return out
+
+
+def smoothed_score(grams: Counter, line: str, order: int, discount: float) -> float:
+    """Log-chance of the characters of ``line`` after the first ``order`` - 1, by interpolated
+    Kneser-Ney smoothing over counted ``grams``"""
+    counts = {order: grams}
+    for size in range(order - 1, 0, -1):
+        counts[size] = Counter(g[1:] for g in counts[size + 1])
+    letters = len({c for g in grams for c in g}) + 1
+
+    def chance(gram: str) -> float:
+        if not gram:
+            return 1 / letters
+        own = counts[len(gram)]
+        after = [n for g, n in own.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        return (max(own[gram] - discount, 0) + discount * len(after) * chance(gram[1:])) / sum(after)
+
+    return sum(math.log(chance(line[k:k + order])) for k in range(len(line) - order + 1))

@@ -1,6 +1,7 @@
 import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -23,19 +24,20 @@ def in_two_languages(count):
 def test_languages_of_held_out_documents(spark):
     rows = in_two_languages(400)
     odd = [(900, None, "aa"), (901, "", "bb"), (902, "12 !? 3", "aa"), (903, "Ж" * 400, None),
-           (904, "pati koka", None)]
+           (904, "pati koka", None), (905, "½ Ⅷ ² ①", "aa"), (906, "½pati²koka", None)]
     docs = spark.createDataFrame([(*r, 5) for r in rows + odd],
                                  "doc_id bigint, text string, lang string, mark int")
     got = {r.doc_id: r for r in language_id.predict_languages(docs).collect()}
     assert all(r.held_out == (zlib.crc32(str(i).encode()) % 3 == 1) for i, r in got.items())
     right = [got[i].lang_pred == lang for i, _, lang in rows if got[i].held_out]
     assert sum(right) >= 0.98 * len(right)
-    assert [got[i].lang_pred for i in (900, 901, 902, 904)] == ["und", "und", "und", "aa"]
+    assert [got[i].lang_pred for i in (900, 901, 902, 905)] == ["und"] * 4
+    assert [got[i].lang_pred for i in (904, 906)] == ["aa"] * 2
     assert got[900].score == 0 and all(0 <= r.score <= 1 for r in got.values())
     kept = language_id.with_known_language(docs)
     ids = {r.doc_id for r in kept.collect()}
     assert kept.columns == docs.columns
-    assert not ids & {900, 901, 902, 903} and len(ids) >= 0.98 * len(rows)
+    assert not ids & {900, 901, 902, 903, 905} and len(ids) >= 0.98 * len(rows)
 
 
 def test_labels_of_held_out_documents_teach_nothing(spark):
@@ -54,20 +56,19 @@ def test_language_id_without_labels_or_rows(spark):
     assert language_id.predict_languages(docs.limit(0)).count() == 0
 
 
-def test_smoothed_chances_sum_to_one():
-    words = ["aba", "abb", "ba", "cab"]
-    grams: dict = {}
-    for w in words:
-        line = language_id.padded(w)
-        for k in range(len(line) - language_id.ORDER + 1):
-            gram = line[k:k + language_id.ORDER]
-            grams[gram] = grams.get(gram, 0) + 1
+def test_word_scores_match_definition():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcé", k=rng.randint(1, 7))) for _ in range(60)]
+    order = language_id.ORDER
+    grams = Counter(line[k:k + order] for line in map(language_id.padded, words)
+                    for k in range(len(line) - order + 1))
     codes = np.array([[ord(c) for c in g] for g in grams], np.uint32)
     model = language_id.Models.fit(["x"], np.zeros(len(grams), int), codes,
                                    np.array(list(grams.values())))
-    # The words that "a" begins, one letter on: all ways to go on, an unseen letter included.
-    ends = [math.exp(model.word_scores([w])[0, 0]) for w in ("", "a", "b", "c", "z")]
-    assert 0 < sum(ends) < 1 and min(ends) > 0
+    asked = [*words[:20], "", "a", "zz", "abzab", "cabcabcab"]
+    told = [brute.smoothed_score(grams, language_id.padded(w), order, language_id.DISCOUNT)
+            for w in asked]
+    assert model.word_scores(asked)[:, 0].tolist() == pytest.approx(told)
 
 
 @pytest.mark.parametrize("carried", [1030, 200_000])
