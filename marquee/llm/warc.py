@@ -22,6 +22,9 @@ from marquee.session import fresh_work_dir
 
 # Payloads of at least this many bytes are stored once.
 REVISIT_BYTES = 1000
+# Records in one archive file, and index entries that one task orders, about.
+FILE_RECORDS = 50_000
+RANGE_ENTRIES = 200_000
 LINE, BLANK = "\r\n", "\r\n\r\n"
 
 
@@ -59,31 +62,55 @@ def write_archive(pages: DataFrame, path: str, archive: str) -> None:
         header("WARC-Target-URI", F.col("url")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         header("X-Page", F.col("page_id")),
-        header("X-Payload-Length", F.col("size")),
         F.when(revisit, header("X-Refers-To-Page", F.col("first_id"))).otherwise(""),
         header("Content-Length", F.octet_length(kept)),
         F.lit(LINE), kept)
-    record_rows = rows.select(record.alias("value"))
-    record_rows.write.option("lineSep", BLANK).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", BLANK).option(
+        "maxRecordsPerFile", FILE_RECORDS).text(path, compression="gzip")
 
 
 def read_archive(spark: SparkSession, path: str, archive: str) -> DataFrame:
-    """(file, url, captured_at, page_id, payload, ...) for each record below ``path``."""
+    """(file, url, captured_at, page_id, payload, ...) for each record below ``path``.
+
+    ``payload_bytes`` and ``payload_digest`` are taken from the payload as it is read, null for
+    revisits, which have none; ``written_digest`` is what the record says about the payload.
+    """
     raw = spark.read.option("lineSep", _start(archive)).text(path).select(
         "value", F.col("_metadata.file_path").alias("file")).where("value <> ''")
     fields = raw.withColumn("head", F.substring_index("value", BLANK, 1)).withColumn(
         "h", F.str_to_map("head", F.lit(LINE), F.lit(": ")))
     size = F.col("h")["Content-Length"].cast("int")
     body = F.substring(F.col("value").cast("binary"), F.octet_length("head") + 5, size)
+    own = F.col("record_type") == "response"
     return fields.select(
         "file", F.col("h")["WARC-Target-URI"].alias("url"),
         F.try_to_timestamp(F.col("h")["WARC-Date"]).alias("captured_at"),
         F.expr("try_cast(h['X-Page'] as bigint)").alias("page_id"),
         F.col("h")["WARC-Type"].alias("record_type"),
-        F.col("h")["X-Payload-Length"].cast("bigint").alias("payload_bytes"),
-        F.substring(F.col("h")["WARC-Payload-Digest"], 6, 40).alias("payload_digest"),
+        F.substring(F.col("h")["WARC-Payload-Digest"], 6, 40).alias("written_digest"),
         F.expr("try_cast(h['X-Refers-To-Page'] as bigint)").alias("refers_to"),
-        body.alias("payload"))
+        body.alias("payload"),
+    ).withColumns({
+        "payload_bytes": F.when(own, F.octet_length("payload").cast("bigint")),
+        "payload_digest": F.when(own, F.sha1("payload"))})
+
+
+def with_revisited(records: DataFrame) -> DataFrame:
+    """``records`` without payloads, revisits described by the response that they refer to.
+
+    ``intact`` tells whether the payload read back is the one that was written; it is false for a
+    revisit whose response is damaged or missing.
+    """
+    entries = records.drop("payload")
+    stored = entries.where("record_type = 'response' and page_id is not null").groupBy(
+        F.col("page_id").alias("refers_to"), "written_digest").agg(
+        F.min(F.struct("payload_bytes", "payload_digest")).alias("stored"))
+    seen = {c: F.coalesce(F.col(c), F.col("stored")[c]) for c in ("payload_bytes",
+                                                                  "payload_digest")}
+    return entries.join(stored, ["refers_to", "written_digest"], "left").withColumns(
+        seen).withColumn("intact", F.coalesce(
+            F.col("payload_digest") == F.col("written_digest"), F.lit(False))).drop(
+        "stored", "written_digest")
 
 
 def url_key(url: Column) -> Column:
@@ -127,11 +154,11 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
             node //= 2
 
 
-def ordered_captures(records: DataFrame) -> DataFrame:
-    """``records`` without payloads, ordered by URL key, time and page over all partitions."""
+def ordered_captures(records: DataFrame, count: int) -> DataFrame:
+    """About ``count`` ``records``, ordered by URL key, time and page over all partitions."""
     entries = records.select(
         F.xxhash64("file").alias("run"), url_key(F.col("url")).alias("url_key"),
-        *[c for c in records.columns if c not in ("file", "payload")])
+        *[c for c in records.columns if c != "file"])
     order = ["url_key", "captured_at", "page_id"]
     names = entries.columns[1:]
 
@@ -148,7 +175,7 @@ def ordered_captures(records: DataFrame) -> DataFrame:
         yield from whole.select(names).take([e[-1] for e in merged]).combine_chunks().to_batches()
 
     return (
-        entries.repartitionByRange(*order).sortWithinPartitions("run", *order)
+        entries.repartitionByRange(count // RANGE_ENTRIES + 1, *order).sortWithinPartitions("run", *order)
         .mapInArrow(run, entries.drop("run").schema))
 
 
@@ -156,8 +183,9 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     """Archive ``pages`` (page_id, url, html, perhaps captured_at) and read the captures back.
 
     Returns one row per page in the order of URL key, capture time and page_id. ``payload_bytes``
-    and ``payload_digest`` describe the whole payload, also of revisits; ``refers_to`` is the page
-    that a revisit refers to. Pages without capture times count as captured one second apart, in
+    and ``payload_digest`` describe the whole payload as it is read back, also of revisits;
+    ``refers_to`` is the page that a revisit refers to, and ``intact`` is false if the payload is
+    not the one written. Pages without capture times count as captured one second apart, in
     the order of page_id. A null html is an empty payload, a null url an empty one; repeated rows
     are written as often; other columns are ignored; an empty table gives an empty archive.
     """
@@ -168,7 +196,7 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     archive = str(uuid.uuid4())
     path = fresh_work_dir(spark, "archive")
     write_archive(pages, path, archive)
-    return ordered_captures(read_archive(spark, path, archive))
+    return ordered_captures(with_revisited(read_archive(spark, path, archive)), pages.count())
 
 
 def page_captures(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,9 @@
+import gzip
 import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marquee.llm import warc
 from tests.llm import brute
@@ -41,3 +43,21 @@ def test_archive_gives_payloads_back(spark, tmp_path):
     got = {r.page_id: bytes(r.payload).decode()
            for r in warc.read_archive(spark, str(tmp_path / "warc"), "test").collect()}
     assert got == {0: bodies[0], 1: bodies[1], 2: "", 3: "", 4: bodies[4]}
+
+
+def test_damaged_payloads_are_found(spark, tmp_path):
+    pages = spark.createDataFrame(
+        [(1, "http://x.org/a", "fine"), (2, "http://x.org/b", "y" * 2000),
+         (3, "http://x.org/c", "y" * 2000)],
+        "page_id bigint, url string, html string").withColumn(
+        "captured_at", F.lit("2026-01-02").cast("timestamp"))
+    warc.write_archive(pages, str(tmp_path / "whole"), "test")
+    (tmp_path / "damaged").mkdir()
+    for file in (tmp_path / "whole").glob("*.gz"):
+        # Made up for the test: one byte of the archived payload has changed.
+        damaged = gzip.decompress(file.read_bytes()).replace(b"yyy", b"yay", 1)
+        (tmp_path / "damaged" / file.name).write_bytes(gzip.compress(damaged))
+    for folder, intact in (("whole", {1: True, 2: True, 3: True}),
+                           ("damaged", {1: True, 2: False, 3: False})):
+        read = warc.with_revisited(warc.read_archive(spark, str(tmp_path / folder), "test"))
+        assert {r.page_id: r.intact for r in read.collect()} == intact
