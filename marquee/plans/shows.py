@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.calendar import period_start
+from marquee.operators.asof import attach_as_of
+from marquee.operators.dedup import latest_per_key
 from marquee.operators.measures import ratio
 from marquee.operators.ranking import ranked_within
 from marquee.plans.clean import (
@@ -394,3 +396,59 @@ SELECT c.show_id, c.genre, c.d::INT AS days_on_sale,
        coalesce(o.tickets, 0) / nullif(u.expected, 0) AS pace,
        coalesce(coalesce(o.tickets, 0) / nullif(u.expected, 0) < 0.5, false) AS slow
 FROM cur c LEFT JOIN own o ON c.show_id = o.show_id LEFT JOIN usual u ON c.show_id = u.show_id""")
+
+
+# --- orders whose show has changed ---------------------------------------------------------------
+
+def show_notices(orders: DataFrame, show_changes: DataFrame) -> DataFrame:
+    """Orders whose show was withdrawn, or has another time or venue than when it was bought.
+
+    What was bought is the version that held at the time of the order, or the first one if the
+    order came before it. Changes that were taken back since are none.
+    """
+    sold = attach_as_of(
+        orders.select("purchase_id", "uid", "show_id", "buy_ts"),
+        show_changes.where(F.col("op") == "upsert"),
+        "show_id", "buy_ts", "updated_at", ["starts_at", "venue_id"], "sold", else_first=True)
+    now = latest_per_key(show_changes, ["show_id"], "updated_at").select(
+        "show_id", (F.col("op") == "delete").alias("gone"), "starts_at", "venue_id")
+    moved = ~F.col("starts_at").eqNullSafe(F.col("sold.starts_at"))
+    elsewhere = ~F.col("venue_id").eqNullSafe(F.col("sold.venue_id"))
+    change = (
+        F.when(F.col("gone"), "withdrawn").when(moved & elsewhere, "time and venue")
+        .when(moved, "time").when(elsewhere, "venue"))
+    return sold.join(now, "show_id").withColumn("change", change).where(
+        "change is not null").select(
+        "purchase_id", "uid", "show_id", "change",
+        F.col("sold.starts_at").alias("old_starts_at"),
+        F.when(~F.col("gone"), F.col("starts_at")).alias("new_starts_at"),
+        F.col("sold.venue_id").alias("old_venue_id"),
+        F.when(~F.col("gone"), F.col("venue_id")).alias("new_venue_id"))
+
+
+def changed_show_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Paid orders whose buyers must hear of a withdrawn show, a new time or a new venue."""
+    t = Tables(spark, root)
+    return show_notices(valid_orders(t.purchases), t.show_changes)
+
+
+CHANGED_SHOW_NOTICES_SQL = with_ctes(VALID_ORDERS_SQL, body="""
+, b AS (
+  SELECT o.purchase_id, u.starts_at, u.venue_id
+  FROM valid_orders o JOIN show_changes u ON o.show_id = u.show_id AND u.op = 'upsert'
+  QUALIFY row_number() OVER (
+    PARTITION BY purchase_id
+    ORDER BY u.updated_at <= o.buy_ts DESC,
+             CASE WHEN u.updated_at <= o.buy_ts THEN -epoch_us(u.updated_at)
+                  ELSE epoch_us(u.updated_at) END) = 1
+),
+n AS (SELECT * FROM show_changes
+      QUALIFY row_number() OVER (PARTITION BY show_id ORDER BY updated_at DESC) = 1)
+SELECT o.purchase_id, o.uid, o.show_id,
+       CASE WHEN n.op = 'delete' THEN 'withdrawn'
+            WHEN n.starts_at = b.starts_at THEN 'venue'
+            WHEN n.venue_id = b.venue_id THEN 'time' ELSE 'time and venue' END AS change,
+       b.starts_at AS old_starts_at, CASE WHEN n.op <> 'delete' THEN n.starts_at END AS new_starts_at,
+       b.venue_id AS old_venue_id, CASE WHEN n.op <> 'delete' THEN n.venue_id END AS new_venue_id
+FROM valid_orders o JOIN n ON o.show_id = n.show_id LEFT JOIN b ON o.purchase_id = b.purchase_id
+WHERE n.op = 'delete' OR n.starts_at <> b.starts_at OR n.venue_id <> b.venue_id""")
