@@ -4,8 +4,9 @@ Each panel is written to ``{out_root}/{day}/run-{id}/{panel}/``. Only when all o
 written does the run commit the folder's ``manifest`` (``marquee.sources.store``), one row per
 panel with its path and row count. The dashboard tool reads the latest manifest of a day and
 opens the panels it lists, so it never sees a half-written extract. The raw tables are cleaned and
-published once (``marquee.jobs.publish``) and the panels read that version, so data that arrives
-meanwhile is in none of them. Only panels about the deliveries themselves read the raw tables.
+published once (``marquee.jobs.publish``) and the panels read that version. Only panels about the
+deliveries themselves read the raw tables, with the files that were there at the start. So data that
+arrives meanwhile is in none of them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ from marquee.plans import (
 )
 from marquee.session import fresh_work_dir
 from marquee.sources import store
-from marquee.sources.tables import Tables
+from marquee.sources.tables import SCHEMAS, Tables
 
 # The panels of the dashboard, by the name the dashboard tool looks them up under.
 PANELS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -101,10 +103,10 @@ PANELS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 # Panels on the records as delivered: repeats, late loads and every version of a show.
-DELIVERY_PANELS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "late_arrival_report": health.late_arrival_report,
-    "data_quality_report": health.data_quality_report,
-    "list_price_realisation": sales.list_price_realisation,
+DELIVERY_PANELS: dict[str, Callable[[Tables], DataFrame]] = {
+    "late_arrival_report": health.late_arrivals_of,
+    "data_quality_report": health.quality_counts,
+    "list_price_realisation": sales.price_realisation_of,
 }
 
 # Tables that panels read besides the cleaned feeds.
@@ -126,21 +128,22 @@ def export_panels(
 
     ``day`` labels the folder (default: the UTC date of the latest visit record loaded).
     """
+    raw = Tables(spark, root).opened(*SCHEMAS)
     if day is None:
-        day = str(Tables(spark, root).visits.agg(F.to_date(F.max("loaded_at"))).first()[0])
+        day = str(raw.visits.agg(F.to_date(F.max("loaded_at"))).first()[0])
     base = f"{out_root.rstrip('/')}/{day}"
     run = f"{base}/run-{uuid.uuid4().hex[:12]}"
-    version = publish(spark, root, f"{out_root.rstrip('/')}/clean", CARRIED)
+    version = publish(spark, root, f"{out_root.rstrip('/')}/clean", CARRIED, raw)
 
-    def write(panel: tuple[str, Callable[[SparkSession, str], DataFrame], str]) -> tuple:
-        name, query, tables = panel
+    def write(panel: tuple[str, Callable[[], DataFrame]]) -> tuple:
+        name, query = panel
         path = f"{run}/{name}"
         # Small panels end up in one file, large ones in several of even size.
-        query(spark, tables).hint("rebalance").write.parquet(path)
+        query().hint("rebalance").write.parquet(path)
         return name, path, spark.read.parquet(path).count()
 
-    panels = [(name, query, version) for name, query in PANELS.items()]
-    panels += [(name, query, root) for name, query in DELIVERY_PANELS.items()]
+    panels = [(name, partial(query, spark, version)) for name, query in PANELS.items()]
+    panels += [(name, partial(query, raw)) for name, query in DELIVERY_PANELS.items()]
     with ThreadPoolExecutor(PANELS_AT_ONCE) as pool:
         listed = list(pool.map(write, panels))
     manifest = spark.createDataFrame(listed, _MANIFEST)

@@ -30,7 +30,7 @@ from marquee.plans.clean import (
 )
 from marquee.session import fresh_work_dir
 from marquee.sources import store
-from marquee.sources.tables import read_table, table_path
+from marquee.sources.tables import Tables, table_path
 
 FEEDS = ("visits", "purchases", "ad_spend", "show_changes")
 # Value of the quarantine column for rows that passed validation.
@@ -51,13 +51,21 @@ def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def publish(spark: SparkSession, root: str, target: str, carried: tuple[str, ...] = ()) -> str:
+def publish(
+    spark: SparkSession,
+    root: str,
+    target: str,
+    carried: tuple[str, ...] = (),
+    tables: Tables | None = None,
+) -> str:
     """Publish the tables of ``root`` as the next version under ``target``; returns its folder.
 
     ``carried`` names further tables that the version holds as they are. Every raw table is
-    opened before the first write, which fixes the files that the version is made from.
+    opened before the first write, which fixes the files that the version is made from;
+    ``tables`` are used where they are open already.
     """
-    raw = {name: read_table(spark, root, name) for name in {*FEEDS, "fx_rates", *carried}}
+    tables = tables or Tables(spark, root)
+    raw = {name: getattr(tables, name) for name in {*FEEDS, "fx_rates", *carried}}
     version = f"{target.rstrip('/')}/version-{uuid.uuid4().hex}"
     counts = None
     for name, rows in clean_tables(raw).items():

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.normalize import clean_device, clean_name
+from marquee.functions.normalize import clean_name, norm_text
 from marquee.operators.lookups import attach_dimensions
 from marquee.operators.slicing import slice_facts
 from marquee.plans.clean import (
@@ -59,7 +59,7 @@ def visit_facts(visits: DataFrame, sources: DataFrame, cities: DataFrame) -> Dat
         "visit_id",
         "uid",
         F.to_date("start_ts").alias("visit_date"),
-        clean_device("device").alias("device"),
+        norm_text("device").alias("device"),
         "source_id",
         "city_id",
     )
@@ -154,9 +154,7 @@ VISIT_FACTS_SQL = with_ctes(
     CLEAN_VISITS_SQL,
     body="""
 SELECT v.visit_id, v.uid, CAST(v.start_ts AS DATE) AS visit_date,
-       CASE WHEN lower(trim(v.device)) IN ('desktop', 'touch') THEN lower(trim(v.device)) END
-         AS device,
-       v.source_id, s.source_name, s.channel, v.city_id, trim(c.city_name) AS city_name,
+       lower(trim(v.device)) AS device, v.source_id, s.source_name, s.channel, v.city_id, trim(c.city_name) AS city_name,
        c.country_code
 FROM clean_visits v
 LEFT JOIN sources s ON v.source_id = s.source_id

@@ -44,10 +44,13 @@ def late_arrivals(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def late_arrivals_of(tables: Tables) -> DataFrame:
+    return late_arrivals(tables.visits, tables.purchases)
+
+
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per table and UTC event day: rows, rows loaded more than 24 h late, and the worst delay."""
-    t = Tables(spark, root)
-    return late_arrivals(t.visits, t.purchases)
+    return late_arrivals_of(Tables(spark, root))
 
 
 LATE_ARRIVAL_REPORT_SQL = """

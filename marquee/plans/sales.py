@@ -764,11 +764,14 @@ def price_realisation(orders: DataFrame, versions: DataFrame) -> DataFrame:
     ).withColumn("realised", ratio("revenue_rub", "list_rub"))
 
 
+def price_realisation_of(tables: Tables) -> DataFrame:
+    return price_realisation(
+        valid_orders(tables.purchases, tables.fx_rates), price_versions(tables.show_changes))
+
+
 def list_price_realisation(spark: SparkSession, root: str) -> DataFrame:
     """Revenue against the list price valid at the time of each order, per month and genre."""
-    t = Tables(spark, root)
-    return price_realisation(
-        valid_orders(t.purchases, t.fx_rates), price_versions(t.show_changes))
+    return price_realisation_of(Tables(spark, root))
 
 
 LIST_PRICE_REALISATION_SQL = with_ctes(VALID_ORDERS_RUB_SQL, body="""

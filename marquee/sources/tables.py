@@ -122,6 +122,13 @@ class Tables:
         self.spark = spark
         self.root = root
 
+    def opened(self, *names: str) -> Tables:
+        """These tables with the files that they have now; later ones are not read."""
+        fixed = Tables(self.spark, self.root)
+        for name in names:
+            setattr(fixed, name, getattr(self, name))
+        return fixed
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)

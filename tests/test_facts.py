@@ -1,4 +1,7 @@
+from pyspark.sql import functions as F
+
 from marquee.plans import facts
+from marquee.sources.tables import Tables
 from tests.oracle import assert_same_rows
 
 
@@ -7,6 +10,12 @@ def test_visit_facts_match_sql(spark, sf001):
     assert_same_rows(df, sf001, facts.VISIT_FACTS_SQL)
 
 
+def test_visit_facts_keep_unknown_devices(spark, sf0001):
+    t = Tables(spark, sf0001)
+    one = t.visits.limit(1).withColumn("device", F.lit(" Tablet "))
+    assert facts.visit_facts(one, t.sources, t.cities).first().device == "tablet"
+
+
 def test_purchase_facts_match_sql(spark, sf001):
     df = facts.build_purchase_facts(spark, sf001)
     assert_same_rows(df, sf001, facts.PURCHASE_FACTS_SQL)

@@ -196,13 +196,28 @@ def test_partition_read_takes_only_live_commits_and_asked_days(spark, tmp_path):
 def test_export_equals_the_panels_over_raw_tables(spark, sf0001, tmp_path):
     """Panels read the published tables; nothing may change by that."""
     rows = {r.panel: r for r in export.dashboard_extract_export(spark, sf0001, str(tmp_path)).collect()}
-    panels = export.PANELS | export.DELIVERY_PANELS
+    panels = {name: query(spark, sf0001) for name, query in export.PANELS.items()}
+    panels |= {name: query(Tables(spark, sf0001)) for name, query in export.DELIVERY_PANELS.items()}
     assert set(rows) == set(panels)
-    for name, query in panels.items():
+    for name, panel in panels.items():
         written = spark.read.parquet(rows[name].path)
         assert written.count() == rows[name].rows
         if not name.startswith("approx_"):
-            assert_equal_rows(written, query(spark, sf0001), name)
+            assert_equal_rows(written, panel, name)
+
+
+def test_rows_that_arrive_during_an_export_are_in_no_panel(spark, sf0001, tmp_path):
+    for name in SCHEMAS:
+        read_table(spark, sf0001, name).limit(50).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    raw = Tables(spark, str(tmp_path)).opened(*SCHEMAS)
+    before = {name: query(raw).collect() for name, query in export.DELIVERY_PANELS.items()}
+    for name in publish.FEEDS:
+        read_table(spark, sf0001, name).limit(80).write.mode("append").parquet(
+            f"{tmp_path}/{name}.parquet")
+    for name, query in export.DELIVERY_PANELS.items():
+        assert sorted(query(raw).collect(), key=repr) == sorted(before[name], key=repr)
+    version = publish.publish(spark, str(tmp_path), f"{tmp_path}/clean", tables=raw)
+    assert spark.read.parquet(f"{version}/visits.parquet").count() <= 50
 
 
 def assert_equal_rows(got, expected, name):
