@@ -110,6 +110,9 @@ def run_incremental_load(
     raw = Tables(spark, root).visits
     bounds = raw.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
     if bounds.hi is None:
+        if not store.commits(spark, f"{target}/sessions"):  # readers find an empty table
+            write_visit_tables(classify_visits(raw), target, {}, kind="append",
+                               partition_by=("visit_date",))
         return 0
     done = loaded_through(spark, target)
     lo = done
@@ -119,7 +122,9 @@ def run_incremental_load(
     found = None
     while start < bounds.hi and (max_batches is None or count < max_batches):
         hi = min(start + batch, bounds.hi)
-        found = fold_batches(spark, target, FOLD_AFTER, found)
+        found = {
+            name: store.fold_recent(spark, f"{target}/{name}", ("visit_date",), FOLD_AFTER,
+                                    found[name] if found else None) for name in TABLES}
         load_batch(spark, raw, target, lo, hi, found)
         lo = start = hi
         count += 1

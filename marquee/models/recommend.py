@@ -26,6 +26,10 @@ SEED = 5
 
 
 def recommend_shows(orders: DataFrame, catalogue: DataFrame, n: int = TOP_N) -> DataFrame:
+    last_order = orders.agg(F.max("buy_ts")).first()[0]
+    if last_order is None:  # no buyers to recommend anything to
+        return orders.sparkSession.createDataFrame(
+            [], "uid bigint, rank int, show_id bigint, score float")
     prefs = orders.groupBy("uid", "show_id").agg(F.sum("tickets").cast("float").alias("tickets"))
     # ALS needs integer ids: dense indices for buyers and shows, kept for the way back.
     users = _dense_ids(prefs.select("uid").distinct(), "uid", "_u")
@@ -35,7 +39,6 @@ def recommend_shows(orders: DataFrame, catalogue: DataFrame, n: int = TOP_N) ->
         userCol="_u", itemCol="_i", ratingCol="tickets", implicitPrefs=True, rank=16,
         maxIter=10, regParam=0.05, alpha=10.0, seed=SEED, coldStartStrategy="drop",
     ).fit(rows)
-    last_order = orders.agg(F.max("buy_ts")).first()[0]
     current = catalogue.where(F.col("starts_at") > F.lit(last_order)).select("show_id")
     eligible = items.join(current, "show_id").select("_i")
     n_items = items.count()

@@ -60,6 +60,9 @@ def _auc(model: PipelineModel, held_out: DataFrame, label: str) -> float:
 
 # --- churn -------------------------------------------------------------------------------------
 
+CHURN_SCHEMA = (
+    "uid bigint, as_of date, recency_days double, frequency bigint, monetary_rub double, "
+    "churn_probability double")
 CHURN_FEATURES = ["recency_days", "log_frequency", "log_monetary", "tenure_days",
                   "log_recent_sessions", "has_profile", "age_known", "age"]
 
@@ -136,7 +139,10 @@ def buyer_churn_prediction(spark: SparkSession, root: str) -> DataFrame:
     The model learns from the same buyers 90 days earlier: their history up to then and
     whether they bought again within the following 90 days.
     """
-    return churn_scores(*_churn_inputs(spark, root))
+    visits, orders, profiles, end = _churn_inputs(spark, root)
+    if end is None:  # no order yet, so no buyer
+        return spark.createDataFrame([], CHURN_SCHEMA)
+    return churn_scores(visits, orders, profiles, end)
 
 
 def churn_quality(spark: SparkSession, root: str) -> float:
@@ -152,6 +158,9 @@ def churn_quality(spark: SparkSession, root: str) -> float:
 # Only what is known when a session starts: its length isn't while it can still lead to an order.
 SESSION_NUMERIC = ["hour", "weekday"]
 SESSION_CATEGORICAL = ["device", "source", "section"]
+PROPENSITY_SCHEMA = (
+    "visit_id bigint, uid bigint, start_ts timestamp_ntz, device string, source string, "
+    "section string, p_convert double")
 
 
 def session_rows(visits: DataFrame, orders: DataFrame) -> DataFrame:
@@ -183,6 +192,8 @@ def purchase_propensity_scoring(
 ) -> DataFrame:
     """Conversion probability of each session of the last ``current_days`` days, from a model
     trained on all earlier sessions labelled by whether a valid order names them."""
+    if Tables(spark, root).visits.isEmpty():
+        return spark.createDataFrame([], PROPENSITY_SCHEMA)
     past, current = _split_current(_session_inputs(spark, root), current_days)
     model = _fit(past, SESSION_NUMERIC, "label", SESSION_CATEGORICAL)
     scored = model.transform(current)
@@ -200,6 +211,9 @@ def propensity_quality(spark: SparkSession, root: str) -> float:
 
 # How an id behaves within and between sessions. The number of sessions decides the labels, so it
 # is not among them: the model would only learn the rule again.
+CRAWLER_SCHEMA = (
+    "uid bigint, sessions bigint, peak_daily bigint, flagged_by_rule boolean, "
+    "crawler_score double")
 CRAWLER_FEATURES = ["zero_share", "log_mean_duration", "page_variety", "log_mean_gap"]
 # Rules that label obvious automation for training: more clean sessions on one day than
 # RULE_MAX_DAILY, or at least RULE_TRAFFIC_SHARE of all clean sessions under one id (no person
@@ -259,4 +273,6 @@ def crawler_score_model(spark: SparkSession, root: str) -> DataFrame:
     and landing-page variety. Training labels: ids caught by the automation rules are
     automated, other ids with a valid order are people; every id is then scored."""
     t = Tables(spark, root)
+    if t.visits.isEmpty():
+        return spark.createDataFrame([], CRAWLER_SCHEMA)
     return crawler_scores(sessions(t.visits), valid_orders(t.purchases, t.fx_rates))

@@ -22,6 +22,9 @@ SEGMENT_FEATURES = (
     "log_sessions", "log_active_days", "log_sessions_per_day", "touch_share", "sources",
     "log_orders", "log_spend",
 )
+SEGMENT_SCHEMA = (
+    "uid bigint, segment int, sessions bigint, active_days bigint, touch_share double, "
+    "sources bigint, orders bigint, spend_rub double")
 
 
 def segment_inputs(features: DataFrame) -> DataFrame:
@@ -52,5 +55,7 @@ def cluster_visitors(features: DataFrame, k: int = 6, seed: int = 7) -> DataFram
 def visitor_segments(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
     """Behavioural segment of every visitor, by k-means over activity, mix and spend."""
     t = Tables(spark, root)
+    if t.visits.isEmpty():
+        return spark.createDataFrame([], SEGMENT_SCHEMA)
     features = visitor_features(sessions(t.visits), valid_orders(t.purchases, t.fx_rates))
     return cluster_visitors(features, k).drop("features")

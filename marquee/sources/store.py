@@ -10,7 +10,8 @@ overwritten or deleted. The live commits are read in one scan with ``data/`` as
 so partition columns inside a commit (e.g. a date) still prune.
 
 * a ``snapshot`` commit replaces the table's rows;
-* an ``append`` commit adds rows to the last snapshot and the appends after it.
+* an ``append`` commit adds rows to the last snapshot and the appends after it. It can take the
+  place of earlier appends whose rows it gathers (``fold_recent``).
 
 Each commit carries string properties (for example a batch id or a high-water mark), which
 is how jobs record progress. One job at a time writes a given table. The schema is one of them:
@@ -36,6 +37,8 @@ _META_SCHEMA = T.StructType([
 
 
 _SCHEMA_KEY = "schema"
+# On an append that gathers others: their folders, and how many times its rows were gathered.
+_GATHERED_KEY, _LEVEL_KEY = "gathers", "level"
 
 
 @dataclass(frozen=True)
@@ -78,13 +81,15 @@ def last_commit(spark: SparkSession, table_dir: str) -> Commit | None:
 def live_commits(
     spark: SparkSession, table_dir: str, found: list[Commit] | None = None
 ) -> list[Commit]:
-    """The last snapshot and every append after it (appends alone if there is no snapshot).
+    """The last snapshot and every append after it (appends alone if there is no snapshot),
+    without those that a later append has gathered.
 
     ``found`` is the table's commit list when the caller has just read it.
     """
     found = commits(spark, table_dir) if found is None else found
     start = max((i for i, c in enumerate(found) if c.kind == "snapshot"), default=0)
-    return found[start:]
+    gathered = {f for c in found[start:] for f in c.props.get(_GATHERED_KEY, "").split(",")}
+    return [c for c in found[start:] if c.folder not in gathered]
 
 
 def read_table(
@@ -208,6 +213,35 @@ def fold(
     return found
 
 
+def fold_recent(
+    spark: SparkSession,
+    table_dir: str,
+    partition_by: tuple[str, ...] = (),
+    most: int = 100,
+    found: list[Commit] | None = None,
+) -> list[Commit]:
+    """Gather appends into larger ones whenever there are more than ``most`` of one size.
+
+    Returns the table's commits. New appends are gathered among themselves, and what that gives
+    once there are as many of those, so older rows are copied seldom: with n appends in all, each
+    row about log(n) / log(most) times. Rows and the last commit's properties stay as they are.
+    """
+    found = commits(spark, table_dir) if found is None else found
+    level = 0
+    while True:
+        own = [c for c in live_commits(spark, table_dir, found)
+               if c.kind == "append" and int(c.props.get(_LEVEL_KEY, 0)) == level]
+        if len(own) <= most:
+            return found
+        rows = spark.read.schema(own[-1].schema).option(
+            "basePath", f"{_dir(table_dir)}/data").parquet(
+            *[_data_path(table_dir, c) for c in own]).drop("commit")
+        level += 1
+        props = found[-1].props | {
+            _GATHERED_KEY: ",".join(c.folder for c in own), _LEVEL_KEY: str(level)}
+        found = [*found, commit(rows, table_dir, "append", props, partition_by, found)]
+
+
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

@@ -54,12 +54,13 @@ def apply_batch(
     results = store.commits(spark, result_dir)
     if _batch_of(results[-1] if results else None) >= batch_id:
         return
-    seens = store.fold(spark, seen_dir, partition_by, FOLD_AFTER)
+    seens = store.commits(spark, seen_dir)
     last_seen = seens[-1] if seens else None
     props = {BATCH_KEY: str(batch_id)}
     if _batch_of(last_seen) == batch_id:
         new = store.read_commit(spark, seen_dir, last_seen)
     else:
+        seens = store.fold_recent(spark, seen_dir, partition_by, FOLD_AFTER, seens)
         new = accept(_reader(spark, seen_dir, partition_by, seens))
         done = store.commit(new, seen_dir, "append", props, partition_by, found=seens)
         new = store.read_commit(spark, seen_dir, done)

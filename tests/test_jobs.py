@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.jobs import catalogue, daily, export, incremental, ingest, publish
 from marquee.sources import store
-from marquee.sources.tables import SCHEMAS, read_table
+from marquee.sources.tables import SCHEMAS, Tables, read_table
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -252,7 +252,7 @@ def test_folding_keeps_rows_progress_and_later_merges(spark, sf0001, tmp_path, m
     monkeypatch.setattr(incremental, "FOLD_AFTER", 3)
     assert incremental.run_incremental_load(spark, sf0001, target, month, max_batches=6) == 6
     live = store.live_commits(spark, f"{target}/sessions")
-    assert len(live) <= 4 and live[0].kind == "snapshot"
+    assert len(live) <= 4 and "gathers" in live[0].props
     before = store.read_table(spark, f"{target}/sessions")
     mark = incremental.loaded_through(spark, target)
     incremental.fold_batches(spark, target)
@@ -267,6 +267,20 @@ def test_folding_keeps_rows_progress_and_later_merges(spark, sf0001, tmp_path, m
     assert_same_rows(whole, sf0001, ingest.INGEST_VISITS_SQL)
 
 
+def test_folding_copies_only_recent_rows(spark, tmp_path):
+    target, written = str(tmp_path), []
+    found: list = []
+    for n in range(14):
+        found = store.fold_recent(spark, target, most=2, found=found)
+        found.append(store.commit(spark.range(n, n + 1).coalesce(1), target, "append",
+                                  {"mark": str(n)}, found=found))
+        written.append(found)
+    assert sorted(r.id for r in store.read_table(spark, target).collect()) == list(range(14))
+    assert store.last_commit(spark, target).props["mark"] == "13"
+    gathered = [len(c.props["gathers"].split(",")) for c in found if "gathers" in c.props]
+    assert set(gathered) == {3} and len(store.live_commits(spark, target)) <= 6
+
+
 def test_folded_months_hold_few_files(spark, sf0001, tmp_path):
     raw = str(tmp_path / "raw")
     visits = read_table(spark, sf0001, "visits").where("loaded_at < timestamp_ntz'2025-07-10'")
