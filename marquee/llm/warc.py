@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.url_filter import url_host, url_path
 from marquee.llm.workspace import group_bounds
-from marquee.session import fresh_work_dir
+from marquee.session import fresh_work_dir, saved
 
 # Payloads of at least this many bytes are stored once.
 REVISIT_BYTES = 1000
@@ -196,7 +196,9 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     archive = str(uuid.uuid4())
     path = fresh_work_dir(spark, "archive")
     write_archive(pages, path, archive)
-    return ordered_captures(with_revisited(read_archive(spark, path, archive)), pages.count())
+    # Archives are read once; what follows needs no payloads.
+    records = saved(read_archive(spark, path, archive).drop("payload"), "captures")
+    return ordered_captures(with_revisited(records), records.count())
 
 
 def page_captures(spark: SparkSession, root: str) -> DataFrame:
