@@ -1,9 +1,9 @@
 """A small gated recurrent network over word numbers, in numpy, with a class-factored output.
 
 Texts run through lanes: every step moves all lanes by one token, and a lane takes the next text,
-with a fresh state, when one ends. The state is carried from window to window, so a text of any
-length is one sequence. The output gives a class first and then, for classes of frequent words,
-the word within the class.
+with a fresh state, when one ends. The state is carried from window to window. For scores, a text
+of any length is one sequence; for training, the joined texts are cut into lanes of equal length.
+The output gives a class first and then, for classes of frequent words, the word within the class.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ import numpy as np
 
 HIDDEN = 32
 WINDOW = 32
+# Lanes in training, where a window of all lanes makes one step, and in scoring.
 LANES = 128
+SCORE_LANES = 512
 RATE = 0.05
 
 
@@ -27,7 +29,7 @@ def new_weights(inputs: int, class_chances: np.ndarray, word_chances: np.ndarray
 
     return {
         "input": small(inputs, 3 * HIDDEN), "state": small(HIDDEN, 3 * HIDDEN),
-        "class": small(HIDDEN, len(class_chances)) * 0,
+        "class": small(HIDDEN, len(class_chances)) * np.float32(0.01),
         "class_bias": np.log(class_chances).astype(np.float32),
         "word": np.zeros((*word_chances.shape, HIDDEN), np.float32),
         "word_bias": np.log(word_chances).astype(np.float32),
@@ -58,55 +60,71 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _step(weights: dict, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """New state after the inputs ``given``, with the gates for the way back."""
-    mixed = weights["input"][given]
-    turned = state @ weights["state"]
-    gates = _sigmoid(mixed[:, :2 * HIDDEN] + turned[:, :2 * HIDDEN])
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    fresh = np.tanh(mixed[:, 2 * HIDDEN:] + reset * turned[:, 2 * HIDDEN:])
-    return fresh + keep * (state - fresh), keep, reset, fresh, turned[:, 2 * HIDDEN:]
+def _step(weights: dict, mixed: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    """New state (a column a lane) after inputs of weights ``mixed``, and gates for the way back."""
+    turned = weights["state"].T @ state
+    gates = _sigmoid(mixed[:2 * HIDDEN] + turned[:2 * HIDDEN])
+    keep, reset = gates[:HIDDEN], gates[HIDDEN:]
+    fresh = np.tanh(mixed[2 * HIDDEN:] + reset * turned[2 * HIDDEN:])
+    return fresh + keep * (state - fresh), keep, reset, fresh, turned[2 * HIDDEN:]
 
 
-def _chances(logits: np.ndarray) -> np.ndarray:
-    logits = np.exp(logits - logits.max(1, keepdims=True))
-    return logits / logits.sum(1, keepdims=True)
+def _log_chances(logits: np.ndarray, own: tuple, slopes: bool) -> np.ndarray:
+    """Log-chance of the entries ``own``, one a column; with ``slopes``, logits turn into slopes
+    of the loss."""
+    logits -= logits.max(0)
+    score = logits[own]
+    np.exp(logits, out=logits)
+    total = logits.sum(0)
+    if slopes:
+        logits /= total
+        logits[own] -= 1
+    return score - np.log(total)
 
 
 def _outputs(weights: dict, states: np.ndarray, kind: np.ndarray, word: np.ndarray,
              grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-chance of each token's class and word, and what the loss asks of the states."""
-    rows = np.arange(len(states))
-    chance = _chances(states @ weights["class"] + weights["class_bias"])
-    score = np.log(chance[rows, kind])
-    back = None
-    if grads is not None:
-        chance[rows, kind] -= 1
-        grads["class"] += states.T @ chance
-        grads["class_bias"] += chance.sum(0)
-        back = chance @ weights["class"].T
-    for c in range(len(weights["word"])):
-        at = np.flatnonzero(kind == c)
-        if len(at):
-            chance = _chances(states[at] @ weights["word"][c].T + weights["word_bias"][c])
-            own = np.arange(len(at)), word[at]
-            score[at] += np.log(chance[own])
-            if grads is not None:
-                chance[own] -= 1
-                grads["word"][c] += chance.T @ states[at]
-                grads["word_bias"][c] += chance.sum(0)
-                back[at] += chance @ weights["word"][c]
-    return score, back
-
-
-def _laid_out(tokens: np.ndarray, sizes: np.ndarray, kind: np.ndarray, word: np.ndarray,
-              end: int) -> tuple[np.ndarray, ...]:
-    lane, step, running = in_lanes(sizes, LANES)
-    shape = (len(running), int(running[0]))
-    given = np.full(shape, end)
-    before = np.append(end, tokens[:-1])
+    learn = grads is not None
+    order = np.argsort(kind.astype(np.int16), kind="stable")
+    states, kind, word = states[:, order], kind[order], word[order]
+    columns = np.arange(len(kind))
+    logits = weights["class"].T @ states + weights["class_bias"][:, None]
+    score = _log_chances(logits, (kind, columns), learn)
+    if learn:
+        grads["class"] = states @ logits.T
+        grads["class_bias"] = logits.sum(1)
+        back = weights["class"] @ logits
+        grads["word"] = np.zeros_like(weights["word"])
+        grads["word_bias"] = np.zeros_like(weights["word_bias"])
+    cuts = np.searchsorted(kind, np.arange(len(weights["word"]) + 1)).tolist()
+    for c, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        if a < b:
+            own = states[:, a:b]
+            logits = weights["word"][c] @ own + weights["word_bias"][c][:, None]
+            score[a:b] += _log_chances(logits, (word[a:b], columns[:b - a]), learn)
+            if learn:
+                grads["word"][c] = logits @ own.T
+                grads["word_bias"][c] = logits.sum(1)
+                back[:, a:b] += weights["word"][c].T @ logits
+    place = np.empty_like(order)
+    place[order] = columns
+    return score[place], back[:, place] if learn else None
+
+
+def _inputs(tokens: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """What the network is given before each token, and where texts start."""
     first = np.cumsum(sizes) - sizes
+    before = np.append(end, tokens[:-1])
     before[first] = end
+    return before, first
+
+
+def _laid_out(tokens: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, ...]:
+    lane, step, running = in_lanes(sizes, SCORE_LANES)
+    shape = (len(running), int(running[0]))
+    given = np.full(shape, end)
+    before, first = _inputs(tokens, sizes, end)
     given[step, lane] = before
     fresh = np.zeros(shape, bool)
     fresh[step[first], lane[first]] = True
@@ -118,20 +136,19 @@ def _laid_out(tokens: np.ndarray, sizes: np.ndarray, kind: np.ndarray, word: np.
 def text_scores(weights: dict, tokens: np.ndarray, sizes: np.ndarray, kind: np.ndarray,
                 word: np.ndarray, end: int) -> np.ndarray:
     """Natural log-chance of every token of the joined texts, each given all before it."""
-    given, fresh, source, running = _laid_out(tokens, sizes, kind, word, end)
+    given, fresh, source, running = _laid_out(tokens, sizes, end)
     scores = np.zeros(len(tokens))
-    state = np.zeros((given.shape[1], HIDDEN), np.float32)
+    state = np.zeros((HIDDEN, given.shape[1]), np.float32)
     for start in range(0, len(given), WINDOW):
         states, at = [], []
         for t in range(start, min(start + WINDOW, len(given))):
             n = running[t]
-            state = state[:n]
-            state = np.where(fresh[t, :n, None], np.float32(0), state)
-            state = _step(weights, given[t, :n], state)[0]
+            state = np.where(fresh[t, :n], np.float32(0), state[:, :n])
+            state = _step(weights, weights["input"][given[t, :n]].T, state)[0]
             states.append(state)
             at.append(source[t, :n])
         at = np.concatenate(at)
-        scores[at] = _outputs(weights, np.concatenate(states), kind[at], word[at])[0]
+        scores[at] = _outputs(weights, np.concatenate(states, 1), kind[at], word[at])[0]
     return scores
 
 
@@ -141,48 +158,55 @@ def train(weights: dict, tokens: np.ndarray, sizes: np.ndarray, kind: np.ndarray
 
     Steps follow the sums of squared slopes, which ``memory`` keeps between calls.
     """
-    given, fresh, source, running = _laid_out(tokens, sizes, kind, word, end)
-    state = np.zeros((given.shape[1], HIDDEN), np.float32)
-    for start in range(0, len(given), WINDOW):
-        steps = range(start, min(start + WINDOW, len(given)))
+    # Few tokens get fewer lanes, so that they still make several steps.
+    lanes = min(LANES, 1 + len(tokens) // WINDOW ** 2)
+    steps = -(-len(tokens) // lanes)
+    source = np.arange(lanes * steps).reshape(lanes, steps).T
+    given, alive = np.full(lanes * steps, end), np.ones(lanes * steps, np.float32)
+    given[:len(tokens)], first = _inputs(tokens, sizes, end)
+    alive[first] = 0
+    given, alive = given[source], alive[source]
+    state = np.zeros((HIDDEN, lanes), np.float32)
+    for start in range(0, steps, WINDOW):
+        inputs = given[start:start + WINDOW]
+        mixed = np.ascontiguousarray(weights["input"][inputs].transpose(0, 2, 1))
         trail = []
-        for t in steps:
-            n = running[t]
-            old = np.where(fresh[t, :n, None], np.float32(0), state[:n])
-            new = _step(weights, given[t, :n], old)
-            trail.append((old, *new))
-            state = new[0]
-        at = np.concatenate([source[t, :running[t]] for t in steps])
-        grads = {k: np.zeros_like(v) for k, v in weights.items() if k != "input"}
-        _, back = _outputs(weights, np.concatenate([x[1] for x in trail]), kind[at], word[at],
-                           grads)
-        ends = np.cumsum([running[t] for t in steps])
-        carried = np.zeros((running[steps[-1]], HIDDEN), np.float32)
-        inputs, slopes = [], []
-        for k in range(len(steps) - 1, -1, -1):
-            t = steps[k]
-            n = running[t]
-            old, _, keep, reset, fresh_state, turned = trail[k]
-            slope = back[ends[k] - n:ends[k]].copy()
-            slope[:len(carried)] += carried
-            to_fresh = slope * (1 - keep) * (1 - fresh_state ** 2)
-            to_keep = slope * (old - fresh_state) * keep * (1 - keep)
-            to_reset = to_fresh * turned * reset * (1 - reset)
-            gates = np.concatenate([to_keep, to_reset, to_fresh * reset], 1)
-            grads["state"] += old.T @ gates
-            carried = slope * keep + gates @ weights["state"].T
-            carried[fresh[t, :n]] = 0
-            inputs.append(given[t, :n])
-            slopes.append(np.concatenate([to_keep, to_reset, to_fresh], 1))
+        for t in range(len(inputs)):
+            old = state * alive[start + t]
+            trail.append((old, *_step(weights, mixed[t], old)))
+            state = trail[-1][1]
+        at = source[start:start + WINDOW].ravel()
+        real = np.flatnonzero(at < len(tokens))
+        at = at[real]
+        grads = {"state": np.zeros_like(weights["state"])}
+        back = np.zeros((HIDDEN, inputs.size), np.float32)
+        back[:, real] = _outputs(weights, np.concatenate([x[1] for x in trail], 1)[:, real],
+                                 kind[at], word[at], grads)[1]
+        slopes = np.empty_like(mixed)
+        gate = np.empty((3 * HIDDEN, lanes), np.float32)
+        carried = np.float32(0)
+        for t in range(len(inputs) - 1, -1, -1):
+            old, _, keep, reset, fresh, turned = trail[t]
+            slope = back[:, t * lanes:(t + 1) * lanes] + carried
+            carried = slope * keep
+            asked = (slope - carried) * (1 - fresh * fresh)
+            gate[:HIDDEN] = carried * (1 - keep) * (old - fresh)
+            gate[2 * HIDDEN:] = asked * reset
+            gate[HIDDEN:2 * HIDDEN] = gate[2 * HIDDEN:] * turned * (1 - reset)
+            slopes[t, :2 * HIDDEN], slopes[t, 2 * HIDDEN:] = gate[:2 * HIDDEN], asked
+            grads["state"] += old @ gate.T
+            carried += weights["state"] @ gate
+            carried *= alive[start + t]
         share = np.float32(1 / len(at))
         for name, grad in grads.items():
             grad *= share
             memory[name] = memory.get(name, np.float32(1e-6)) + grad * grad
             weights[name] -= RATE * grad / np.sqrt(memory[name])
-        inputs, slopes = np.concatenate(inputs), np.concatenate(slopes) * share
-        order = np.argsort(inputs, kind="stable")
+        inputs = inputs.ravel()
+        order = np.argsort(inputs.astype(np.int16), kind="stable")
         seen, first = np.unique(inputs[order], return_index=True)
-        grad = np.add.reduceat(slopes[order], first, axis=0)
+        slopes = slopes.transpose(0, 2, 1).reshape(len(inputs), -1)[order]
+        grad = np.add.reduceat(slopes, first, axis=0) * share
         if "input" not in memory:
             memory["input"] = np.full_like(weights["input"], 1e-6)
         memory["input"][seen] += grad * grad

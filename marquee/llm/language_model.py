@@ -2,8 +2,10 @@
 
 Counts of all words of all learning documents give the vocabulary. The network predicts the most
 frequent words one by one and all others as classes of words that end alike; within such a class
-a word has its share of the counts, which includes words never seen. Partitions train copies of
-the network side by side, and the copies are averaged; every learning document is trained on.
+a word has its share of the counts, which includes words never seen. Texts are turned into word
+numbers once. Copies of the network train side by side and are averaged after each round; every
+learning document is trained on. How many copies there are and which texts each gets follows from
+the texts alone, so scores don't depend on how the rows are laid out.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import pickle
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +33,12 @@ CLASS_WORDS = 32
 ENDINGS = 64
 # Most frequent words whose counts travel with the model; the counts of others are joined.
 CARRIED_WORDS = 200_000
-# The learning documents are dealt over so many rounds of training.
-TRAIN_ROUNDS = 2
+# The learning documents are dealt over so many rounds of training, and copies of the network over
+# all rounds learn from about so many words each.
+TRAIN_ROUNDS = 4
+COPY_WORDS = 8_000_000
+# Words that run through the network in one call; long texts exceed it.
+CALL_WORDS = 500_000
 # Network copies averaged by one task.
 AVERAGED = 32
 FOLDS = 5
@@ -94,17 +101,23 @@ class Vocabulary:
                                by_class / by_class.sum(1, keepdims=True))
 
     def encoded(self, texts: list[list[bytes]]) -> tuple[np.ndarray, ...]:
-        """Number, class, place in the class and network input of every token; -1: not carried."""
+        """Number (-1: not carried), class and network input of every token."""
         flat = [w for text in texts for w in text]
         get = self.number.get
         number = np.fromiter((get(w, -1) for w in flat), np.int64, len(flat))
         kind = self.kind[number]
         for at in np.flatnonzero(number < 0).tolist():
             kind[at] = ending(flat[at])
-        head = kind < WORD_CLASSES
-        place = np.where(head, number // WORD_CLASSES, 0)
-        given = np.where(head, number, WORD_CLASSES * CLASS_WORDS + kind - WORD_CLASSES)
-        return number, kind, place, given
+        given = np.where(kind < WORD_CLASSES, number,
+                         WORD_CLASSES * CLASS_WORDS + kind - WORD_CLASSES)
+        return number, kind, given
+
+
+def class_and_place(given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each network input, and its place in the class."""
+    rare = given - WORD_CLASSES * CLASS_WORDS
+    return (np.where(rare < 0, given % WORD_CLASSES, rare + WORD_CLASSES),
+            np.where(rare < 0, given // WORD_CLASSES, 0))
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,9 +139,32 @@ def count_words(texts: DataFrame) -> DataFrame:
                         F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int, least: int) -> DataFrame:
+    """(word, n) of the most frequent words in order: at most ``most`` and, where there are as many,
+    at least ``least``.
+
+    A histogram of the counts tells from which count on words are taken, so that no task sorts all.
+    """
+    size = F.floor(F.log2("n") * 64)
+    taken, cut = 0, None
+    for row in sorted(counts.groupBy(size.alias("size")).agg(F.count("*").alias("v")).collect(),
+                      reverse=True):
+        taken += row.v
+        if taken > most:
+            break
+        cut = row.size
+        enough = taken >= least
+    else:
+        enough = True
+    ranked = [F.desc("n"), "word"]
+    if cut is None or not enough:
+        return counts.orderBy(*ranked).limit(least).select("word", "n")
+    return counts.where(size >= cut).orderBy(*ranked).select("word", "n")
+
+
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """The carried part of a word count table; everything else comes as totals."""
-    top = counts.orderBy(F.desc("n"), "word").limit(CARRIED_WORDS).select("word", "n").toArrow()
+    top = frequent_words(counts, CARRIED_WORDS, WORD_CLASSES * CLASS_WORDS).toArrow()
     head = top["word"].to_pylist()[:WORD_CLASSES * CLASS_WORDS]
     tokens, distinct = np.zeros(ENDINGS), np.zeros(ENDINGS)
     for row in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
@@ -142,90 +178,135 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def _end_input(vocabulary: Vocabulary) -> int:
-    return int(vocabulary.encoded([[END]])[3][0])
+    return int(vocabulary.encoded([[END]])[2][0])
 
 
-def _average(copies: Iterable[tuple[bytes, int]]) -> tuple[dict, int]:
-    total, tokens = None, 0
-    for packed, n in copies:
-        weights = pickle.loads(packed)
-        total = {k: v * np.float64(n) + (total[k] if total else 0) for k, v in weights.items()}
-        tokens += n
-    return {k: (v / tokens).astype(np.float32) for k, v in total.items()}, tokens
-
-
-def train_network(texts: DataFrame, vocabulary: Vocabulary) -> dict:
-    """Weights learned from all ``texts`` (text), each in one of the rounds."""
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
-    weights = vocabulary.new_network()
-    schema = "part bigint, weights binary, tokens bigint"
-    for turn in range(TRAIN_ROUNDS):
-        start = spark.sparkContext.broadcast(weights)
-
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = {k: v.copy() for k, v in start.value.items()}
-            memory: dict = {}
-            seen, part = 0, 0
-            for batch in batches:
-                part = batch.column(1)[0].as_py() if batch.num_rows else part
-                for at in range(0, batch.num_rows, 1000):
-                    texts_ = [words(t) for t in batch.column(0).slice(at, 1000).to_pylist()]
-                    _, kind, place, given = shared.value.encoded(texts_)
-                    gru.train(own, given, np.array([len(t) for t in texts_]), kind, place,
-                              _end_input(shared.value), memory)
-                    seen += len(given)
-            if seen:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([part]), pa.array([pickle.dumps(own)]), pa.array([seen])],
-                    ["part", "weights", "tokens"])
-
-        def merge(table: pa.Table) -> pa.Table:
-            own, seen = _average(zip(table["weights"].to_pylist(), table["tokens"].to_pylist()))
-            return pa.table({"part": [table["part"][0].as_py() // AVERAGED],
-                             "weights": [pickle.dumps(own)], "tokens": [seen]})
-
-        own_turn = F.pmod(F.xxhash64("text", F.lit("train")), F.lit(TRAIN_ROUNDS))
-        copies = saved(
-            texts.where(own_turn == turn)
-            .select("text", F.spark_partition_id().cast("bigint").alias("part"))
-            .mapInArrow(run, schema), "networks")
-        while copies.count() > AVERAGED:
-            copies = saved(copies.groupBy(F.floor(F.col("part") / AVERAGED).alias("group"))
-                           .applyInArrow(merge, schema), "networks")
-        rows = copies.select("weights", "tokens").collect()
-        if rows:
-            weights = _average((bytes(r.weights), r.tokens) for r in rows)[0]
-    return weights
-
-
-def _score(shared, network):
+def _encode(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, weights = shared.value, network.value
-        end = _end_input(own)
+        own = shared.value
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 texts = [words(t) for t in batch["text"].to_pylist()]
                 sizes = np.array([len(t) for t in texts])
-                number, kind, place, given = own.encoded(texts)
-                scores = gru.text_scores(weights, given, sizes, kind, place, end) / np.log(10)
+                number, kind, given = own.encoded(texts)
                 carried = number >= 0
-                scores += np.where(carried, own.share[number], 0)
+                share = np.where(carried, own.share[number], 0)
                 base = np.where(carried, own.base[number], -own.base_total)
                 rare = np.flatnonzero(~carried)
-                scores[rare] -= np.log10(own.total[kind[rare] - WORD_CLASSES])
+                share[rare] -= np.log10(own.total[kind[rare] - WORD_CLASSES])
                 starts = np.cumsum(sizes) - sizes
                 flat = [w for text in texts for w in text]
                 keys = np.array([word_key(flat[n]) for n in rare.tolist()], np.int64)
-                cuts = np.searchsorted(rare, starts[1:])
+                given = given.astype(np.int16)
                 yield pa.RecordBatch.from_arrays(
                     [batch["row"], pa.array(sizes), pa.array(np.add.reduceat(carried, starts,
                                                                              dtype=np.int64)),
                      pa.array(np.add.reduceat(base, starts)),
-                     pa.array(np.add.reduceat(scores, starts)),
-                     pa.array(np.split(keys, cuts), pa.list_(pa.int64()))],
-                    ["row", "n_tokens", "n_known", "base_score", "score", "rare"])
+                     pa.array(np.add.reduceat(share, starts)),
+                     pa.array(np.split(keys, np.searchsorted(rare, starts[1:])),
+                              pa.list_(pa.int64())),
+                     pa.array([x.tobytes() for x in np.split(given, starts[1:])], pa.binary())],
+                    ["row", "n_tokens", "n_known", "base_score", "share", "rare", "inputs"])
+    return run
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Network inputs of each text of ``docs`` (doc_id, text), and what its words' counts give.
+
+    Within a partition, texts of like length follow each other, as they run through the network
+    side by side.
+    """
+    rows = docs.select(F.struct(F.col("doc_id"), F.xxhash64("doc_id", "text").alias("text_key"))
+                       .alias("row"), "text")
+    return rows.mapInArrow(
+        _encode(docs.sparkSession.sparkContext.broadcast(vocabulary)),
+        "row struct<doc_id: bigint, text_key: bigint>, n_tokens bigint, n_known bigint, "
+        "base_score double, share double, rare array<bigint>, inputs binary").sortWithinPartitions(
+        F.desc("n_tokens"))
+
+
+def _calls(inputs: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Joined inputs of as many texts as run through the network together, and their sizes."""
+    texts, size = [], 0
+    for packed in inputs:
+        texts.append(np.frombuffer(packed, np.int16))
+        size += len(texts[-1])
+        if size >= CALL_WORDS:
+            yield np.concatenate(texts).astype(np.int64), np.array([len(t) for t in texts])
+            texts, size = [], 0
+    if texts:
+        yield np.concatenate(texts).astype(np.int64), np.array([len(t) for t in texts])
+
+
+def _average(copies: Iterable[tuple[bytes, int]]) -> tuple[tuple[dict, dict], int]:
+    """Weights and step sizes of several networks, each counted by its words."""
+    totals, tokens = ({}, {}), 0
+    for packed, n in copies:
+        for total, part in zip(totals, pickle.loads(packed)):
+            for name, values in part.items():
+                total[name] = total.get(name, 0) + values * np.float64(n)
+        tokens += n
+    return tuple({k: (v / tokens).astype(np.float32) for k, v in total.items()}
+                 for total in totals), tokens
+
+
+def train_network(encoded: DataFrame, vocabulary: Vocabulary) -> dict:
+    """Weights learned from all texts of ``encoded``, each in one of the rounds."""
+    spark = encoded.sparkSession
+    end = _end_input(vocabulary)
+    network = vocabulary.new_network(), {}
+    schema = "copy bigint, weights binary, tokens bigint"
+    copies = 1 + vocabulary.tokens // COPY_WORDS
+    key = F.col("row.text_key")
+    for turn in range(TRAIN_ROUNDS):
+        start = spark.sparkContext.broadcast(network)
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(batch["copy"].to_pylist(),
+                                                            batch["inputs"].to_pylist()))
+            for copy, texts in groupby(rows, lambda row: row[0]):
+                weights, memory = ({k: v.copy() for k, v in x.items()} for x in start.value)
+                seen = 0
+                for given, sizes in _calls(inputs for _, inputs in texts):
+                    gru.train(weights, given, sizes, *class_and_place(given), end, memory)
+                    seen += len(given)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([copy]), pa.array([pickle.dumps((weights, memory))]),
+                     pa.array([seen])], ["copy", "weights", "tokens"])
+
+        def merge(table: pa.Table) -> pa.Table:
+            table = table.sort_by("copy")
+            own, seen = _average(zip(table["weights"].to_pylist(), table["tokens"].to_pylist()))
+            return pa.table({"copy": [table["copy"][0].as_py() // AVERAGED],
+                             "weights": [pickle.dumps(own)], "tokens": [seen]})
+
+        trained = saved(
+            encoded.where(F.pmod(key, F.lit(TRAIN_ROUNDS)) == turn)
+            .select(F.pmod(F.xxhash64(key), F.lit(copies)).alias("copy"), key.alias("key"), "inputs")
+            .repartition(copies, "copy").sortWithinPartitions("copy", "key")
+            .select("copy", "inputs").mapInArrow(run, schema), "networks")
+        left = copies
+        while left > AVERAGED:
+            trained = saved(trained.groupBy(F.floor(F.col("copy") / AVERAGED).alias("group"))
+                            .applyInArrow(merge, schema), "networks")
+            left = -(-left // AVERAGED)
+        rows = trained.orderBy("copy").collect()
+        if rows:
+            network = _average((bytes(r.weights), r.tokens) for r in rows)[0]
+    return network[0]
+
+
+def _score(network, end: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [np.zeros(0)]
+            for given, sizes in _calls(batch["inputs"].to_pylist()):
+                found = gru.text_scores(network.value, given, sizes, *class_and_place(given), end)
+                scores.append(np.add.reduceat(found, np.cumsum(sizes) - sizes) / np.log(10))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(np.concatenate(scores))],
+                [*batch.schema.names[:-1], "network_score"])
     return run
 
 
@@ -240,30 +321,32 @@ def score_documents(docs: DataFrame) -> DataFrame:
     nothing to learn from, all words are unknown.
     """
     spark = docs.sparkSession
-    learning = docs.where(~held_out(F.col("doc_id"), FOLDS)).select("text")
-    counts = saved(count_words(learning), "counts")
+    counts = saved(count_words(
+        docs.where(~held_out(F.col("doc_id"), FOLDS)).select("text")), "counts")
     vocabulary = build_vocabulary(counts)
-    network = train_network(learning, vocabulary)
-    rows = docs.select(F.struct(F.col("doc_id"), F.xxhash64("doc_id", "text").alias("text_key"))
-                       .alias("row"), "text")
-    scored = saved(rows.mapInArrow(
-        _score(spark.sparkContext.broadcast(vocabulary), spark.sparkContext.broadcast(network)),
+    encoded = saved(encode(docs, vocabulary), "encoded")
+    network = train_network(encoded.where(~held_out(F.col("row.doc_id"), FOLDS)), vocabulary)
+    scored = encoded.select(
+        "row", "n_tokens", "n_known", "base_score", "share", F.size("rare").alias("n_rare"),
+        "inputs").mapInArrow(
+        _score(spark.sparkContext.broadcast(network), _end_input(vocabulary)),
         "row struct<doc_id: bigint, text_key: bigint>, n_tokens bigint, n_known bigint, "
-        "base_score double, score double, rare array<bigint>"), "scored")
+        "base_score double, share double, n_rare int, network_score double")
     # Words whose counts did not travel: each document's are counted, then looked up.
     unseen = float(np.log10(0.5))
-    rare = scored.dropDuplicates(["row"]).select("row.text_key", F.explode("rare").alias(
-        "word_key")).groupBy("text_key", "word_key").agg(F.count("*").alias("times"))
+    rare = encoded.where(F.size("rare") > 0).select("row", "rare").dropDuplicates(["row"]).select(
+        "row.text_key", F.explode("rare").alias("word_key")).groupBy("text_key", "word_key").agg(
+        F.count("*").alias("times"))
     found = rare.join(counts.select("word_key", "n"), "word_key").groupBy("text_key").agg(
         F.sum("times").alias("known"),
         F.sum(F.col("times") * (F.log10(F.col("n") + 0.5) - unseen)).alias("gain"))
-    gain = F.coalesce("gain", F.lit(0.0)) + F.size("rare") * unseen
+    gain = F.coalesce("gain", F.lit(0.0)) + F.col("n_rare") * unseen
     return scored.join(found, scored.row.text_key == found.text_key, "left").select(
         "row.doc_id", held_out(F.col("row.doc_id"), FOLDS).alias("held_out"), "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"),
         (F.col("base_score") + gain).alias("base_score"),
-        (F.col("score") + gain).alias("score"))
+        (F.col("network_score") + F.col("share") + gain).alias("score"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -131,9 +131,36 @@ def test_state_is_carried_across_windows_and_not_across_texts():
 
 def test_network_trains_on_every_text(spark):
     # Made up for the test: each text has a word of its own, late enough for errors to reach it.
-    texts = spark.createDataFrame([("a b " * 40 + f"own{n} a b",) for n in range(60)],
-                                  "text string")
-    vocabulary = language_model.build_vocabulary(language_model.count_words(texts))
-    learned = language_model.train_network(texts, vocabulary)["input"]
+    docs = documents(spark, [(n, "a b " * 40 + f"own{n} a b") for n in range(60)])
+    vocabulary = language_model.build_vocabulary(language_model.count_words(docs.select("text")))
+    encoded = language_model.encode(docs, vocabulary)
+    learned = language_model.train_network(encoded, vocabulary)["input"]
     moved = np.any(learned != vocabulary.new_network()["input"], axis=1)
     assert all(moved[vocabulary.number[b"own%d" % n]] for n in range(60))
+
+
+def test_scores_beat_word_frequencies_for_any_layout_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COPY_WORDS", 30_000)
+    monkeypatch.setattr(language_model, "AVERAGED", 2)
+    rng = random.Random(4)
+    def text():
+        at = rng.randrange(40)
+        return " ".join(f"w{(at := (at * 3 + rng.randrange(2)) % 40)}" for _ in range(300))
+    docs = documents(spark, [(n, text()) for n in range(400)])
+    one, many = (language_model.score_documents(docs.repartition(n)).orderBy("doc_id").toPandas()
+                 for n in (1, 7))
+    held = one[one.held_out]
+    assert held.score.sum() > 0.9 * held.base_score.sum()
+    assert np.allclose(one.score, many.score, rtol=1e-3)
+
+
+def test_frequent_words_come_in_whole_groups_of_like_counts(spark):
+    counts = spark.createDataFrame([(f"{n:03}".encode(), 1 + 1000 // (n + 1)) for n in range(300)],
+                                   "word binary, n bigint")
+    def taken(most, least):
+        return [r.n for r in language_model.frequent_words(counts, most, least).collect()]
+    every = sorted((r.n for r in counts.collect()), reverse=True)
+    assert taken(1000, 10) == every
+    some = taken(100, 10)
+    assert 10 <= len(some) <= 100 and some == every[:len(some)]
+    assert taken(290, 280) == every[:280]
