@@ -14,10 +14,11 @@ import numpy as np
 
 HIDDEN = 32
 WINDOW = 32
-# Lanes in training, where a window of all lanes makes one step, and in scoring.
+# In training, a window of all lanes makes one step. More lanes outgrow the processor's cache.
 LANES = 128
-SCORE_LANES = 512
 RATE = 0.05
+# Tokens whose class chances are worked out together, so that they stay in the processor's cache.
+BLOCK = 1024
 
 
 def new_weights(inputs: int, class_chances: np.ndarray, word_chances: np.ndarray) -> dict:
@@ -89,12 +90,21 @@ def _outputs(weights: dict, states: np.ndarray, kind: np.ndarray, word: np.ndarr
     order = np.argsort(kind.astype(np.int16), kind="stable")
     states, kind, word = states[:, order], kind[order], word[order]
     columns = np.arange(len(kind))
-    logits = weights["class"].T @ states + weights["class_bias"][:, None]
-    score = _log_chances(logits, (kind, columns), learn)
+    score, back = np.empty(len(kind), np.float32), np.empty_like(states) if learn else None
+    if learn:
+        grads["class"] = np.zeros_like(weights["class"])
+        grads["class_bias"] = np.zeros_like(weights["class_bias"])
+    for a in range(0, len(kind), BLOCK):
+        own = states[:, a:a + BLOCK]
+        logits = weights["class"].T @ own
+        logits += weights["class_bias"][:, None]
+        score[a:a + BLOCK] = _log_chances(
+            logits, (kind[a:a + BLOCK], columns[:own.shape[1]]), learn)
+        if learn:
+            grads["class"] += own @ logits.T
+            grads["class_bias"] += logits.sum(1)
+            back[:, a:a + BLOCK] = weights["class"] @ logits
     if learn:
-        grads["class"] = states @ logits.T
-        grads["class_bias"] = logits.sum(1)
-        back = weights["class"] @ logits
         grads["word"] = np.zeros_like(weights["word"])
         grads["word_bias"] = np.zeros_like(weights["word_bias"])
     cuts = np.searchsorted(kind, np.arange(len(weights["word"]) + 1)).tolist()
@@ -121,7 +131,7 @@ def _inputs(tokens: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray
 
 
 def _laid_out(tokens: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, ...]:
-    lane, step, running = in_lanes(sizes, SCORE_LANES)
+    lane, step, running = in_lanes(sizes, LANES)
     shape = (len(running), int(running[0]))
     given = np.full(shape, end)
     before, first = _inputs(tokens, sizes, end)

@@ -135,8 +135,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     """(word_key, word, ending, n) for each distinct word of ``texts`` (text)."""
     return texts.mapInArrow(
         _count_words, "word_key bigint, word binary, ending int, n bigint").groupBy(
-        "word_key").agg(F.first("word").alias("word"), F.first("ending").alias("ending"),
-                        F.sum("n").alias("n"))
+        "word_key", "word", "ending").agg(F.sum("n").alias("n"))
 
 
 def frequent_words(counts: DataFrame, most: int, least: int) -> DataFrame:
