@@ -182,6 +182,28 @@ def test_recommendations_are_current_unbought_and_ranked(spark, sf001):
         assert len(recs) == min(10, eligible - n_bought_current.get(u, 0))
 
 
+def test_only_the_best_unbought_shows_of_a_block_are_moved(spark, monkeypatch):
+    from marquee.models import recommend
+    monkeypatch.setattr(recommend, "SHOWS_PER_BLOCK", 150)
+    monkeypatch.setattr(recommend, "BUYERS_PER_BLOCK", 4)
+    # Small whole numbers, so that many scores are equal.
+    liked = {u: [float(u % 3), float(u % 2) - 1] for u in range(10)}
+    shows = {i: [float(i % 7), float(i % 5)] for i in range(0, 800, 2)}
+    bought = {u: [i for i in shows if i % (u + 2) == 0] for u in range(9)}
+    bought[3] = list(shows)[:-2]
+    got = recommend.best_unbought(
+        spark.createDataFrame([(u, f, bought.get(u)) for u, f in liked.items()],
+                              "_u int, features array<float>, bought array<int>"),
+        spark.createDataFrame(list(shows.items()), "_i int, features array<float>"), 3)
+    expected = []
+    for u, (a, b) in liked.items():
+        for block in range(6):
+            left = [(-(a * x + b * y), i) for i, (x, y) in shows.items()
+                    if i // 150 == block and i not in bought.get(u, [])]
+            expected += [(u, i, -score) for score, i in sorted(left)[:3]]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+
+
 def test_global_ranking_over_several_sort_partitions(spark):
     from marquee.operators.ranking import global_ntile, global_position
     count = 100_003
