@@ -133,25 +133,37 @@ def journey_steps(visits: DataFrame, orders: DataFrame, sources: DataFrame) -> D
     """
     first_buy = orders.groupBy("uid").agg(F.min("buy_ts").alias("first_buy"))
     channels = sources.select("source_id", "channel")
+    # First orders are joined by visitor and hour here, and to whole hours by visitor below, so a
+    # crawler's sessions never meet in one task.
+    bought_in = first_buy.select(
+        "uid", _hour("first_buy").alias("hour"), F.col("first_buy").alias("until"))
     hops = (
         dedup_visits(visits.select("visit_id", "uid", "source_id", "start_ts", "loaded_at"))
-        .join(first_buy, "uid", "left")
-        .where(F.col("first_buy").isNull() | (F.col("start_ts") <= F.col("first_buy")))
+        .withColumn("hour", _hour("start_ts"))
+        .join(bought_in, ["uid", "hour"], "left")
+        .where(F.col("until").isNull() | (F.col("start_ts") <= F.col("until")))
         .join(channels, "source_id", "left")
         .select(
-            "uid", "start_ts", "visit_id", F.col("first_buy").isNotNull().alias("buyer"),
-            F.date_trunc("hour", "start_ts").alias("hour"),
+            "uid", "start_ts", "visit_id", "hour",
             _state(channel=F.coalesce("channel", F.lit(UNKNOWN_CHANNEL))).alias("state"),
         )
     )
-    within = hops.select(
+
+    def until_bought(hourly: DataFrame) -> DataFrame:
+        return hourly.join(first_buy, "uid", "left").where(
+            F.col("first_buy").isNull() | (F.col("hour") <= F.col("first_buy")))
+
+    within = until_bought(hops.select(
+        "uid", "hour",
         F.lag("state").over(
             Window.partitionBy("uid", "hour").orderBy("start_ts", "visit_id")).alias("origin"),
         F.col("state").alias("target"),
-    ).where(F.col("origin").isNotNull())
+    ).where(F.col("origin").isNotNull()).groupBy("uid", "hour", "origin", "target").agg(
+        F.count(F.lit(1)).alias("steps"))).select("origin", "target", "steps")
     when = F.struct("start_ts", "visit_id")
-    hours = hops.groupBy("uid", "hour", "buyer").agg(
+    hours = until_bought(hops.groupBy("uid", "hour").agg(
         F.min_by("state", when).alias("first"), F.max_by("state", when).alias("last"))
+    ).withColumn("buyer", F.col("first_buy").isNotNull())
     by_hour = Window.partitionBy("uid").orderBy("hour")
     ends = F.when(F.col("buyer"), _state(BOUGHT)).otherwise(_state(LOST))
     between = hours.select(
@@ -162,8 +174,12 @@ def journey_steps(visits: DataFrame, orders: DataFrame, sources: DataFrame) -> D
     )
     both = between.select(F.explode(F.array(F.struct("origin", "target"), "end")).alias("hop"))
     return within.unionByName(
-        both.where(F.col("hop").isNotNull()).select("hop.*")
-    ).groupBy("origin", "target").agg(F.count(F.lit(1)).alias("steps"))
+        both.where(F.col("hop").isNotNull()).select("hop.*", F.lit(1).cast("bigint").alias("steps"))
+    ).groupBy("origin", "target").agg(F.sum("steps").alias("steps"))
+
+
+def _hour(ts: str):
+    return F.date_trunc("hour", ts).cast("timestamp_ntz")
 
 
 def _state(end: int | None = None, channel=None):
