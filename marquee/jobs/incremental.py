@@ -75,6 +75,22 @@ def load_batch(spark: SparkSession, raw: DataFrame, target: str, lo, hi, found:
                        partition_by=("visit_date",), found=found)
 
 
+def split_arrivals(raw: DataFrame, start: dt.datetime, batch: dt.timedelta, count: int) -> DataFrame:
+    """Records of the ``count`` batches after ``start``, stored by batch with its number, ``batch_no``.
+
+    Deliveries are not ordered by ``loaded_at``, so each batch would otherwise scan all of them.
+    """
+    width = batch // dt.timedelta(microseconds=1)
+    since = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(
+        _ntz(start).cast("timestamp"))
+    numbered = raw.where(
+        (F.col("loaded_at") > _ntz(start)) & (F.col("loaded_at") <= _ntz(start + count * batch))
+    ).withColumn("batch_no", F.floor((since - 1) / width).cast("int"))
+    path = fresh_work_dir(raw.sparkSession, "arrivals")
+    numbered.hint("rebalance", "batch_no").write.partitionBy("batch_no").parquet(path)
+    return raw.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
 def loaded_through(spark: SparkSession, target: str) -> dt.datetime | None:
     mark = store.prop(store.last_commit(spark, f"{target}/sessions"), PROGRESS_KEY)
     return dt.datetime.fromisoformat(mark) if mark else None
@@ -120,12 +136,17 @@ def run_incremental_load(
     start = done if done is not None else monday - dt.timedelta(microseconds=1)
     count = 0
     found = None
+    due = max(-((start - bounds.hi) // batch), 0)
+    due = due if max_batches is None else min(due, max_batches)
+    arrivals = split_arrivals(raw, start, batch, due) if due > 1 else None
     while start < bounds.hi and (max_batches is None or count < max_batches):
         hi = min(start + batch, bounds.hi)
         found = {
             name: store.fold_recent(spark, f"{target}/{name}", ("visit_date",), FOLD_AFTER,
                                     found[name] if found else None) for name in TABLES}
-        load_batch(spark, raw, target, lo, hi, found)
+        records = raw if arrivals is None else arrivals.where(
+            F.col("batch_no") == count).drop("batch_no")
+        load_batch(spark, records, target, lo, hi, found)
         lo = start = hi
         count += 1
     return count

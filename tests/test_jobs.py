@@ -267,6 +267,18 @@ def test_folding_keeps_rows_progress_and_later_merges(spark, sf0001, tmp_path, m
     assert_same_rows(whole, sf0001, ingest.INGEST_VISITS_SQL)
 
 
+def test_batches_are_given_only_their_own_records(spark, sf0001, tmp_path, monkeypatch):
+    raw, given = read_table(spark, sf0001, "visits"), []
+    monkeypatch.setattr(incremental, "load_batch", lambda _, records, *rest: given.append(
+        (records.count(), *rest[1:3])))
+    loaded = incremental.run_incremental_load(spark, sf0001, str(tmp_path), dt.timedelta(days=90))
+    assert loaded == len(given) > 3
+    assert sum(count for count, _, _ in given) == raw.count()
+    for count, lo, hi in given:
+        after = F.lit(True) if lo is None else F.col("loaded_at") > F.lit(lo).cast("timestamp_ntz")
+        assert count == raw.where(after & (F.col("loaded_at") <= F.lit(hi).cast("timestamp_ntz"))).count()
+
+
 def test_folding_copies_only_recent_rows(spark, tmp_path):
     target, written = str(tmp_path), []
     found: list = []
