@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marquee.models.features import visitor_features
 from marquee.plans.audience import sessions
 from marquee.plans.clean import valid_orders
+from marquee.session import saved
 from marquee.sources.tables import Tables
 
 SEGMENT_FEATURES = (
@@ -40,7 +41,8 @@ def segment_inputs(features: DataFrame) -> DataFrame:
 
 def cluster_visitors(features: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Assign every visitor to one of ``k`` segments (0..k-1) with its distance to the centre."""
-    rows = segment_inputs(features)
+    # Scaling, clustering and the final assignment each read the rows.
+    rows = saved(segment_inputs(features), "segment-inputs")
     vec = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="_raw").transform(rows)
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     scaled = scaler.fit(vec).transform(vec)
