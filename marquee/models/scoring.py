@@ -23,6 +23,7 @@ from marquee.models.features import visitor_features
 from marquee.plans.audience import sessions
 from marquee.plans.clean import valid_orders
 from marquee.plans.marketing import with_converted
+from marquee.session import saved
 from marquee.sources.tables import Tables
 
 HORIZON_DAYS = 90
@@ -223,11 +224,11 @@ RULE_TRAFFIC_SHARE = 0.01
 
 
 def crawler_rows(visits: DataFrame, orders: DataFrame) -> DataFrame:
-    feats = visitor_features(visits, orders)
+    feats = saved(visitor_features(visits, orders), "visitor-features")
     peak = visits.groupBy("uid", "visit_date").agg(F.count(F.lit(1)).alias("n")).groupBy(
         "uid"
     ).agg(F.max("n").alias("peak_daily"))
-    total = visits.agg(F.count(F.lit(1)).alias("_all")).withColumn("_one", F.lit(1))
+    total = feats.agg(F.sum("sessions").alias("_all")).withColumn("_one", F.lit(1))
     rows = feats.join(peak, "uid").withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
     automated = (F.col("peak_daily") > RULE_MAX_DAILY) | (
         F.col("sessions") >= F.col("_all") * RULE_TRAFFIC_SHARE
@@ -259,7 +260,8 @@ def _balanced(labelled: DataFrame) -> DataFrame:
 
 
 def crawler_scores(visits: DataFrame, orders: DataFrame) -> DataFrame:
-    rows = crawler_rows(visits, orders)
+    # Balancing, training and scoring each read the rows.
+    rows = saved(crawler_rows(visits, orders), "crawler-rows")
     labelled = _balanced(rows.where(F.col("label").isNotNull()))
     model = _fit(labelled, CRAWLER_FEATURES, "label", weight="weight")
     scored = model.transform(rows)

@@ -182,6 +182,24 @@ def test_recommendations_are_current_unbought_and_ranked(spark, sf001):
         assert len(recs) == min(10, eligible - n_bought_current.get(u, 0))
 
 
+def test_models_read_the_sessions_once_or_twice(spark, sf0001):
+    from marquee.models.features import visitor_features
+    t = Tables(spark, sf0001)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    visits = sessions(t.visits).mapInPandas(counted, sessions(t.visits).schema)
+    orders, rows = valid_orders(t.purchases, t.fx_rates), sessions(t.visits).count()
+    segments.cluster_visitors(visitor_features(visits, orders)).collect()
+    assert read.value == rows
+    scoring.crawler_scores(visits, orders).collect()
+    assert read.value == 3 * rows
+
+
 def test_only_the_best_unbought_shows_of_a_block_are_moved(spark, monkeypatch):
     from marquee.models import recommend
     monkeypatch.setattr(recommend, "SHOWS_PER_BLOCK", 150)
