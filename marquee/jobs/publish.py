@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.jobs.ingest import clean_orders
+from marquee.operators.dedup import earliest_per_key
 from marquee.plans.clean import (
     CATALOGUE_SQL,
     CLEAN_VISITS_SQL,
@@ -23,7 +24,6 @@ from marquee.plans.clean import (
     bad_visit_reason,
     clean_visit_columns,
     current_catalogue,
-    dedup_visits,
     final_costs,
     known_status,
     with_ctes,
@@ -38,11 +38,22 @@ PASSED = "no"
 COUNT_COLUMNS = ("table_name", "rows_read", "clean_rows", "quarantined")
 
 
+def visits_by_visitor(visits: DataFrame) -> DataFrame:
+    """One row per visit, the copy loaded first, with each visitor's visits side by side.
+
+    Panels then combine a visitor's rows before they shuffle. Copies of a visit share its visitor
+    and start, so the same shuffle brings them together; a crawler's visits are split by start.
+    """
+    return earliest_per_key(
+        visits.repartitionByRange("uid", "start_ts"), ["uid", "start_ts", "visit_id"], "loaded_at")
+
+
 def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The clean form of every feed, with the reason why a row is set aside."""
     return {
-        "visits": clean_visit_columns(dedup_visits(raw["visits"])).withColumn(
-            QUARANTINE, F.coalesce(bad_visit_reason(), F.lit(PASSED))),
+        "visits": clean_visit_columns(visits_by_visitor(raw["visits"])).withColumn(
+            QUARANTINE, F.coalesce(bad_visit_reason(), F.lit(PASSED))
+        ).sortWithinPartitions(QUARANTINE, "uid"),
         "purchases": clean_orders(raw["purchases"], raw["fx_rates"]).withColumn(
             QUARANTINE, F.when(known_status(), PASSED).otherwise("unknown_status")),
         "ad_spend": final_costs(raw["ad_spend"]).withColumn(QUARANTINE, F.lit(PASSED)),

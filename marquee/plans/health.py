@@ -100,16 +100,16 @@ QUALITY_TABLES = ("visits", "purchases", "show_changes", "ad_spend")
 def rule_violations(df: DataFrame, table: str) -> DataFrame:
     """(table_name, rule, violations, rows) for one table, in one aggregation.
 
-    Rows are first grouped by their whole content: a group of c equal rows adds c - 1
-    repeats, and every other rule is weighted by c. The grouping combines map-side, so only
-    distinct rows are shuffled, and all rules come out of the same pass.
+    Equal rows are grouped: a group of c rows adds c - 1 repeats. Their first column, an id, and
+    a 64-bit hash of the whole row stand for the row, so texts and times are not shuffled. The
+    hash skips NULLs; which columns are NULL is hashed too.
     """
     rules = _rules(table)
     cols = list(SCHEMAS[table].fieldNames())
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    sums = [F.sum(F.col("_c") - 1).alias("repeated_row")] + [
-        F.sum(F.when(cond, F.col("_c")).otherwise(0)).alias(name) for name, cond in rules.items()
-    ]
+    content = F.xxhash64(*cols, *[F.isnull(c) for c in cols]).alias("_content")
+    copies = df.groupBy(cols[0], content).agg(
+        F.count(F.lit(1)).alias("_c"), *[F.count_if(cond).alias(n) for n, cond in rules.items()])
+    sums = [F.sum(F.col("_c") - 1).alias("repeated_row"), *[F.sum(n).alias(n) for n in rules]]
     wide = copies.agg(F.sum("_c").alias("rows"), *sums)
     names = ["repeated_row", *rules]
     long = wide.unpivot("rows", names, "rule", "violations")

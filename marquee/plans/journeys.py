@@ -63,7 +63,7 @@ def funnel(visits: DataFrame, page_events: DataFrame, orders: DataFrame) -> Data
         checkout_progress(page_events).join(last_order, ["visit_id", "show_id"], "left")
         .groupBy("visit_id").agg(F.max(reached).alias("reached"))
     )
-    sessions = dedup_visits(visits.select("visit_id", "device", "loaded_at"))
+    sessions = dedup_visits(visits).select("visit_id", "device")
     depth = F.coalesce(F.col("reached"), F.lit(1))
     steps = range(1, len(FUNNEL_STEPS) + 1)
     per_device = sessions.join(per_visit, "visit_id", "left").groupBy(
@@ -138,7 +138,7 @@ def journey_steps(visits: DataFrame, orders: DataFrame, sources: DataFrame) -> D
     bought_in = first_buy.select(
         "uid", _hour("first_buy").alias("hour"), F.col("first_buy").alias("until"))
     hops = (
-        dedup_visits(visits.select("visit_id", "uid", "source_id", "start_ts", "loaded_at"))
+        dedup_visits(visits).select("visit_id", "uid", "source_id", "start_ts")
         .withColumn("hour", _hour("start_ts"))
         .join(bought_in, ["uid", "hour"], "left")
         .where(F.col("until").isNull() | (F.col("start_ts") <= F.col("until")))

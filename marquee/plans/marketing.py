@@ -296,11 +296,11 @@ def with_converted(visits: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def conversion_by_source_device(visits: DataFrame, orders: DataFrame) -> DataFrame:
-    marked = with_converted(visits, orders)
+    groups = visits.select(
+        "visit_id", F.coalesce(clean_source_id("source_id"), F.lit(0)).alias("source_id"),
+        device_or_unknown("device").alias("device"))
     per = breakdown(
-        marked,
-        [F.coalesce(clean_source_id("source_id"), F.lit(0)).alias("source_id"),
-         device_or_unknown("device").alias("device")],
+        with_converted(groups, orders), ["source_id", "device"],
         {"sessions": F.count(F.lit(1)), "converted": F.sum("converted").cast("bigint")},
     )
     return per.withColumn("conversion", ratio("converted", "sessions"))
@@ -327,9 +327,10 @@ FROM m GROUP BY 1, 2""",
 
 
 def entry_conversion(visits: DataFrame, orders: DataFrame) -> DataFrame:
-    marked = with_converted(visits, orders)
+    # Sections are shorter than the paths, so they are cut out before the join's shuffle.
+    groups = visits.select("visit_id", landing_section("entry_path").alias("section"))
     per = breakdown(
-        marked, [landing_section("entry_path").alias("section")],
+        with_converted(groups, orders), ["section"],
         {"sessions": F.count(F.lit(1)), "converted": F.sum("converted").cast("bigint")},
     )
     return per.withColumn("conversion", ratio("converted", "sessions"))

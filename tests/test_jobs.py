@@ -304,3 +304,16 @@ def test_folded_months_hold_few_files(spark, sf0001, tmp_path):
                count(DISTINCT uid) AS visitors, sum(duration_s)::BIGINT AS duration_s
         FROM ({ingest.INGEST_VISITS_SQL}) GROUP BY 1""")
     assert all(r.files_after <= min(r.files_before, 31) for r in rows.collect())
+
+
+def test_published_visits_lie_together_by_visitor(spark):
+    """Each visit once, its first copy, and a visitor's visits next to each other."""
+    start = dt.datetime(2026, 1, 1)
+    rows = [(i, i % 7, "touch", 1, 1, start + dt.timedelta(days=i), None, "/",
+             dt.datetime(2026, 9, 1) + dt.timedelta(days=copy))
+            for i in range(100) for copy in range(1 + i % 3)]
+    published = publish.visits_by_visitor(spark.createDataFrame(rows, SCHEMAS["visits"])).collect()
+    assert sorted(r.visit_id for r in published) == list(range(100))
+    assert {r.loaded_at for r in published} == {dt.datetime(2026, 9, 1)}
+    visitors = [r.uid for r in published]
+    assert visitors == sorted(visitors)

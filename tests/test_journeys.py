@@ -6,8 +6,10 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import journeys
+from marquee.plans.clean import QUARANTINE
 from tests.oracle import duck_rows
 
 VISITS = "visit_id long, uid long, device string, source_id int, start_ts timestamp_ntz, " \
@@ -98,3 +100,15 @@ def test_without_buyers_there_is_no_credit(spark):
     assert journeys.removal_effects(
         [(tuple(r.origin), tuple(r.target), r.steps) for r in steps]
     ) == [("ads", None, None, None)]
+
+
+def test_published_sessions_are_not_compared_again(spark):
+    """Published tables hold each session once, so every row of theirs counts."""
+    visits = spark.createDataFrame([(1, 1, "touch", 1, at(0), at(0)), (1, 1, "touch", 1, at(5), at(9))],
+                                   VISITS).withColumn(QUARANTINE, F.lit("no"))
+    views = spark.createDataFrame(
+        [], "visit_id long, event_ts timestamp_ntz, page string, show_id long")
+    orders = spark.createDataFrame([], "visit_id long, uid long, show_id long, buy_ts timestamp_ntz")
+    sources = spark.createDataFrame([(1, "search")], "source_id int, channel string")
+    assert journeys.funnel(visits, views, orders).where("step = 1").first().sessions == 2
+    assert journeys.journey_steps(visits, orders, sources).agg(F.sum("steps")).first()[0] == 3

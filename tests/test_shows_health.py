@@ -1,7 +1,10 @@
+import datetime as dt
+
 import pytest
 
 from marquee.plans import health, journeys, sales, shows
 from marquee.sources import store
+from marquee.sources.tables import SCHEMAS
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -40,3 +43,16 @@ def test_quality_report_can_be_written_again(spark, sf0001, tmp_path):
     second = health.data_quality_report(spark, sf0001, str(tmp_path))
     assert sorted(first.collect()) == sorted(second.collect())
     assert len(store.commits(spark, str(tmp_path))) == 2
+
+
+def test_repeats_are_whole_rows_and_texts_are_not_shuffled(spark):
+    at = dt.datetime(2026, 1, 1)
+    row = (1, 1, "touch", 5, None, at, at, "/", at)
+    other = (1, 1, "touch", None, 5, at, at, "/", at)
+    visits = spark.createDataFrame([row, row, other], SCHEMAS["visits"])
+    counts = health.rule_violations(visits, "visits")
+    found = {r.rule: (r.violations, r.rows) for r in counts.collect()}
+    assert found["repeated_row"] == (1, 3) and found["unknown_source"] == (1, 3)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("entry_path" in line for line in shuffles)
