@@ -9,13 +9,16 @@ The output gives a class first and then, for classes of frequent words, the word
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 
 HIDDEN = 32
 WINDOW = 32
-# In training, a window of all lanes makes one step. More lanes outgrow the processor's cache.
+# In training, a window of all lanes makes one step.
 LANES = 128
+# Scores don't depend on the lanes; more of them share the cost of a step.
+SCORE_LANES = 512
 RATE = 0.05
 # Tokens whose class chances are worked out together, so that they stay in the processor's cache.
 BLOCK = 1024
@@ -57,69 +60,120 @@ def in_lanes(sizes: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray, np.
     return np.repeat(rank[place[:, 0]], sizes), step, running
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _turning(weights: dict) -> np.ndarray:
+    """State weights of the three gates. The first two are halved, as ``_step`` wants them."""
+    turning = weights["state"].reshape(HIDDEN, 3, HIDDEN).transpose(1, 0, 2).copy()
+    turning[:2] *= 0.5
+    return turning
 
 
-def _step(weights: dict, mixed: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """New state (a column a lane) after inputs of weights ``mixed``, and gates for the way back."""
-    turned = weights["state"].T @ state
-    gates = _sigmoid(mixed[:2 * HIDDEN] + turned[:2 * HIDDEN])
-    keep, reset = gates[:HIDDEN], gates[HIDDEN:]
-    fresh = np.tanh(mixed[2 * HIDDEN:] + reset * turned[2 * HIDDEN:])
-    return fresh + keep * (state - fresh), keep, reset, fresh, turned[2 * HIDDEN:]
+def _mixed(weights: dict, given: np.ndarray) -> np.ndarray:
+    """What inputs add to the three gates: (gate, *shape of given, HIDDEN), two gates halved."""
+    rows = 3 * given + np.arange(3).reshape(3, *[1] * given.ndim)
+    mixed = weights["input"].reshape(-1, HIDDEN).take(rows, 0)
+    mixed[:2] *= 0.5
+    return mixed
 
 
-def _log_chances(logits: np.ndarray, own: tuple, slopes: bool) -> np.ndarray:
-    """Log-chance of the entries ``own``, one a column; with ``slopes``, logits turn into slopes
-    of the loss."""
-    logits -= logits.max(0)
-    score = logits[own]
+def _step(turning: np.ndarray, mixed: np.ndarray, old: np.ndarray, gates: np.ndarray,
+          fresh: np.ndarray, state: np.ndarray) -> None:
+    """One token on in all lanes (rows): fills ``gates`` (keep, reset and what the old state turned
+    into), the ``fresh`` part and the new ``state``."""
+    np.matmul(old, turning, out=gates)
+    # Half the hyperbolic tangent of half a number, plus a half, is its logistic function.
+    both = gates[:2]
+    both += mixed[:2]
+    np.tanh(both, out=both)
+    both *= 0.5
+    both += 0.5
+    np.multiply(gates[1], gates[2], out=fresh)
+    fresh += mixed[2]
+    np.tanh(fresh, out=fresh)
+    np.subtract(old, fresh, out=state)
+    state *= gates[0]
+    state += fresh
+
+
+def _raised(logits: np.ndarray) -> np.ndarray:
+    """Raise logits in place and return the sum of each row."""
     np.exp(logits, out=logits)
-    total = logits.sum(0)
-    if slopes:
-        logits /= total
-        logits[own] -= 1
-    return score - np.log(total)
-
-
-def _outputs(weights: dict, states: np.ndarray, kind: np.ndarray, word: np.ndarray,
-             grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log-chance of each token's class and word, and what the loss asks of the states."""
-    learn = grads is not None
-    order = np.argsort(kind.astype(np.int16), kind="stable")
-    states, kind, word = states[:, order], kind[order], word[order]
-    columns = np.arange(len(kind))
-    score, back = np.empty(len(kind), np.float32), np.empty_like(states) if learn else None
-    if learn:
-        grads["class"] = np.zeros_like(weights["class"])
-        grads["class_bias"] = np.zeros_like(weights["class_bias"])
-    for a in range(0, len(kind), BLOCK):
-        own = states[:, a:a + BLOCK]
-        logits = weights["class"].T @ own
-        logits += weights["class_bias"][:, None]
-        score[a:a + BLOCK] = _log_chances(
-            logits, (kind[a:a + BLOCK], columns[:own.shape[1]]), learn)
-        if learn:
-            grads["class"] += own @ logits.T
-            grads["class_bias"] += logits.sum(1)
-            back[:, a:a + BLOCK] = weights["class"] @ logits
-    if learn:
-        grads["word"] = np.zeros_like(weights["word"])
-        grads["word_bias"] = np.zeros_like(weights["word_bias"])
-    cuts = np.searchsorted(kind, np.arange(len(weights["word"]) + 1)).tolist()
-    for c, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-        if a < b:
-            own = states[:, a:b]
-            logits = weights["word"][c] @ own + weights["word_bias"][c][:, None]
-            score[a:b] += _log_chances(logits, (word[a:b], columns[:b - a]), learn)
-            if learn:
-                grads["word"][c] = logits @ own.T
-                grads["word_bias"][c] = logits.sum(1)
-                back[:, a:b] += weights["word"][c].T @ logits
-    place = np.empty_like(order)
-    place[order] = columns
-    return score[place], back[:, place] if learn else None
+    return logits @ np.ones(logits.shape[1], np.float32)
+
+
+def _log_chances(logits: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Log-chance of entry ``own`` of each row."""
+    score = logits[np.arange(len(own)), own]
+    return score - np.log(_raised(logits))
+
+
+def _to_slopes(logits: np.ndarray, own: np.ndarray) -> None:
+    """Turn logits into slopes of the loss, which is less the log-chance of each row's ``own``."""
+    logits *= (1 / _raised(logits))[:, None]
+    logits[np.arange(len(own)), own] -= 1
+
+
+class _Outputs:
+    """States (rows) in the order of the classes that follow them, and the weights they meet."""
+
+    def __init__(self, weights: dict, states: np.ndarray, kind: np.ndarray,
+                 word: np.ndarray) -> None:
+        self.order = np.argsort(kind.astype(np.int16), kind="stable")
+        self.kind, self.word = kind[self.order], word[self.order]
+        # A last column of ones brings in the biases.
+        self.states = np.ones((len(kind), HIDDEN + 1), np.float32)
+        self.states[:, :HIDDEN] = states.take(self.order, 0)
+        self.classes = np.vstack([weights["class"], weights["class_bias"]])
+        self.words = np.concatenate([weights["word"], weights["word_bias"][:, :, None]], 2)
+        # States lie between -1 and 1, so only large weights take logits out of the range of exp.
+        self.large = max(np.abs(self.classes).sum(0).max(), np.abs(self.words).sum(2).max()) > 80
+        # Tokens of classes of frequent words come first, class by class.
+        cuts = np.searchsorted(self.kind, np.arange(len(self.words) + 1)).tolist()
+        self.spans = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
+                      if a < b]
+        self.frequent = cuts[-1]
+
+    def in_range(self, logits: np.ndarray) -> np.ndarray:
+        return logits - logits.max(1, keepdims=True) if self.large and logits.size else logits
+
+    def blocks(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Class logits, block by block."""
+        for a in range(0, len(self.kind), BLOCK):
+            part = slice(a, a + BLOCK)
+            yield part, self.in_range(self.states[part] @ self.classes)
+
+    def word_logits(self) -> np.ndarray:
+        """Logits of the words of its class, for each token of a class of frequent words."""
+        logits = np.empty((self.frequent, self.words.shape[1]), np.float32)
+        for c, part in self.spans:
+            np.matmul(self.states[part], self.words[c].T, out=logits[part])
+        return self.in_range(logits)
+
+    def log_chances(self) -> np.ndarray:
+        """Log-chance of each token's class and word."""
+        score = np.empty(len(self.kind), np.float32)
+        for part, logits in self.blocks():
+            score[part] = _log_chances(logits, self.kind[part])
+        score[:self.frequent] += _log_chances(self.word_logits(), self.word[:self.frequent])
+        found = np.empty_like(score)
+        found[self.order] = score
+        return found
+
+    def slopes(self) -> tuple[np.ndarray, dict]:
+        """Slopes of the loss by states and by weights."""
+        back, classes, words = map(np.zeros_like, (self.states, self.classes, self.words))
+        for part, logits in self.blocks():
+            _to_slopes(logits, self.kind[part])
+            classes += self.states[part].T @ logits
+            np.matmul(logits, self.classes.T, out=back[part])
+        logits = self.word_logits()
+        _to_slopes(logits, self.word[:self.frequent])
+        for c, part in self.spans:
+            np.matmul(logits[part].T, self.states[part], out=words[c])
+            back[part] += logits[part] @ self.words[c]
+        found = np.empty((len(back), HIDDEN), np.float32)
+        found[self.order] = back[:, :HIDDEN]
+        return found, {"class": classes[:-1], "class_bias": classes[-1],
+                       "word": words[:, :, :-1], "word_bias": words[:, :, -1]}
 
 
 def _inputs(tokens: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,35 +184,39 @@ def _inputs(tokens: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray
     return before, first
 
 
-def _laid_out(tokens: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, ...]:
-    lane, step, running = in_lanes(sizes, LANES)
-    shape = (len(running), int(running[0]))
-    given = np.full(shape, end)
-    before, first = _inputs(tokens, sizes, end)
-    given[step, lane] = before
-    fresh = np.zeros(shape, bool)
-    fresh[step[first], lane[first]] = True
-    source = np.full(shape, -1)
-    source[step, lane] = np.arange(len(tokens))
-    return given, fresh, source, running
+def _starts(step: np.ndarray, lane: np.ndarray, steps: int) -> list[np.ndarray]:
+    """Lanes in which a text starts, for each step."""
+    order = np.argsort(step, kind="stable")
+    return np.split(lane[order], np.searchsorted(step[order], np.arange(1, steps)))
 
 
 def text_scores(weights: dict, tokens: np.ndarray, sizes: np.ndarray, kind: np.ndarray,
                 word: np.ndarray, end: int) -> np.ndarray:
     """Natural log-chance of every token of the joined texts, each given all before it."""
-    given, fresh, source, running = _laid_out(tokens, sizes, end)
+    lane, step, running = in_lanes(sizes, SCORE_LANES)
+    shape = (len(running), int(running[0]))
+    before, first = _inputs(tokens, sizes, end)
+    given, source = np.full(shape, end, np.int32), np.full(shape, -1, np.int32)
+    given[step, lane], source[step, lane] = before, np.arange(len(tokens))
+    starts = _starts(step[first], lane[first], len(running))
     scores = np.zeros(len(tokens))
-    state = np.zeros((HIDDEN, given.shape[1]), np.float32)
+    turning = _turning(weights)
+    old = np.zeros((shape[1], HIDDEN), np.float32)
+    gates, fresh = np.empty((3, *old.shape), np.float32), np.empty_like(old)
     for start in range(0, len(given), WINDOW):
-        states, at = [], []
-        for t in range(start, min(start + WINDOW, len(given))):
-            n = running[t]
-            state = np.where(fresh[t, :n], np.float32(0), state[:, :n])
-            state = _step(weights, weights["input"][given[t, :n]].T, state)[0]
-            states.append(state)
-            at.append(source[t, :n])
-        at = np.concatenate(at)
-        scores[at] = _outputs(weights, np.concatenate(states, 1), kind[at], word[at])[0]
+        lanes = int(running[start])
+        mixed = _mixed(weights, given[start:start + WINDOW, :lanes])
+        states = np.zeros(mixed.shape[1:], np.float32)
+        for t, state in enumerate(states):
+            n = running[start + t]
+            old[starts[start + t]] = 0
+            _step(turning, mixed[:, t, :n], old[:n], gates[:, :n], fresh[:n], state[:n])
+            old[:n] = state[:n]
+        at = source[start:start + WINDOW, :lanes].ravel()
+        real = np.flatnonzero(at >= 0)
+        at = at[real]
+        scores[at] = _Outputs(
+            weights, states.reshape(-1, HIDDEN)[real], kind[at], word[at]).log_chances()
     return scores
 
 
@@ -172,41 +230,48 @@ def train(weights: dict, tokens: np.ndarray, sizes: np.ndarray, kind: np.ndarray
     lanes = min(LANES, 1 + len(tokens) // WINDOW ** 2)
     steps = -(-len(tokens) // lanes)
     source = np.arange(lanes * steps).reshape(lanes, steps).T
-    given, alive = np.full(lanes * steps, end), np.ones(lanes * steps, np.float32)
+    given = np.full(lanes * steps, end)
     given[:len(tokens)], first = _inputs(tokens, sizes, end)
-    alive[first] = 0
-    given, alive = given[source], alive[source]
-    state = np.zeros((HIDDEN, lanes), np.float32)
+    given = given[source]
+    starts = _starts(first % steps, first // steps, steps)
+    state = np.zeros((lanes, HIDDEN), np.float32)
     for start in range(0, steps, WINDOW):
         inputs = given[start:start + WINDOW]
-        mixed = np.ascontiguousarray(weights["input"][inputs].transpose(0, 2, 1))
-        trail = []
+        mixed, turning = _mixed(weights, inputs), _turning(weights)
+        gates = np.empty_like(mixed)
+        old, fresh, states = np.empty((3, *mixed.shape[1:]), np.float32)
         for t in range(len(inputs)):
-            old = state * alive[start + t]
-            trail.append((old, *_step(weights, mixed[t], old)))
-            state = trail[-1][1]
+            old[t] = state
+            old[t, starts[start + t]] = 0
+            state = states[t]
+            _step(turning, mixed[:, t], old[t], gates[:, t], fresh[t], state)
         at = source[start:start + WINDOW].ravel()
-        real = np.flatnonzero(at < len(tokens))
+        real = slice(None) if at.max() < len(tokens) else np.flatnonzero(at < len(tokens))
         at = at[real]
-        grads = {"state": np.zeros_like(weights["state"])}
-        back = np.zeros((HIDDEN, inputs.size), np.float32)
-        back[:, real] = _outputs(weights, np.concatenate([x[1] for x in trail], 1)[:, real],
-                                 kind[at], word[at], grads)[1]
-        slopes = np.empty_like(mixed)
-        gate = np.empty((3 * HIDDEN, lanes), np.float32)
-        carried = np.float32(0)
+        back = np.zeros_like(states)
+        back.reshape(-1, HIDDEN)[real], grads = _Outputs(
+            weights, states.reshape(-1, HIDDEN)[real], kind[at], word[at]).slopes()
+        # How a slope of the new state reaches the fresh part, both gates and the turned state.
+        keep, reset, turned = gates
+        slopes = np.empty((4, *states.shape), np.float32)
+        left = 1 - keep
+        np.multiply(left, 1 - fresh * fresh, out=slopes[0])
+        left *= keep
+        np.multiply(left, old - fresh, out=slopes[1])
+        np.multiply(slopes[0], reset, out=slopes[3])
+        np.multiply(slopes[3] * turned, 1 - reset, out=slopes[2])
+        turning = np.ascontiguousarray(
+            weights["state"].reshape(HIDDEN, 3, HIDDEN).transpose(1, 2, 0))
+        carried = np.zeros_like(state)
         for t in range(len(inputs) - 1, -1, -1):
-            old, _, keep, reset, fresh, turned = trail[t]
-            slope = back[:, t * lanes:(t + 1) * lanes] + carried
-            carried = slope * keep
-            asked = (slope - carried) * (1 - fresh * fresh)
-            gate[:HIDDEN] = carried * (1 - keep) * (old - fresh)
-            gate[2 * HIDDEN:] = asked * reset
-            gate[HIDDEN:2 * HIDDEN] = gate[2 * HIDDEN:] * turned * (1 - reset)
-            slopes[t, :2 * HIDDEN], slopes[t, 2 * HIDDEN:] = gate[:2 * HIDDEN], asked
-            grads["state"] += old @ gate.T
-            carried += weights["state"] @ gate
-            carried *= alive[start + t]
+            carried += back[t]
+            slopes[:, t] *= carried
+            carried *= keep[t]
+            for part in slopes[1:, t] @ turning:
+                carried += part
+            carried[starts[start + t]] = 0
+        slopes = slopes.reshape(4, -1, HIDDEN)
+        grads["state"] = np.concatenate(old.reshape(-1, HIDDEN).T @ slopes[1:], 1)
         share = np.float32(1 / len(at))
         for name, grad in grads.items():
             grad *= share
@@ -214,10 +279,15 @@ def train(weights: dict, tokens: np.ndarray, sizes: np.ndarray, kind: np.ndarray
             weights[name] -= RATE * grad / np.sqrt(memory[name])
         inputs = inputs.ravel()
         order = np.argsort(inputs.astype(np.int16), kind="stable")
-        seen, first = np.unique(inputs[order], return_index=True)
-        slopes = slopes.transpose(0, 2, 1).reshape(len(inputs), -1)[order]
-        grad = np.add.reduceat(slopes, first, axis=0) * share
+        seen = inputs[order]
+        first = np.flatnonzero(np.append(True, seen[1:] != seen[:-1]))
+        seen = seen[first]
+        # Seen as complex numbers, two columns are added at once.
+        grad = np.concatenate([
+            np.add.reduceat(slopes[n].take(order, 0).view(np.complex64), first, axis=0)
+            for n in (1, 2, 0)], 1).view(np.float32) * share
         if "input" not in memory:
             memory["input"] = np.full_like(weights["input"], 1e-6)
-        memory["input"][seen] += grad * grad
-        weights["input"][seen] -= RATE * grad / np.sqrt(memory["input"][seen])
+        squares = memory["input"][seen] + grad * grad
+        memory["input"][seen] = squares
+        weights["input"][seen] -= RATE * grad / np.sqrt(squares)

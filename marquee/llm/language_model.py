@@ -11,13 +11,13 @@ the texts alone, so scores don't depend on how the rows are laid out.
 from __future__ import annotations
 
 import pickle
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +51,16 @@ def ending(word: bytes) -> int:
     return WORD_CLASSES + xxhash.xxh32_intdigest(word[-2:]) % ENDINGS
 
 
-def words(text: str | None) -> list[bytes]:
-    """Words of a text and its end; only A-Z are lowered."""
-    return [*(text or "").encode().lower().split(), END]
+def words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct words of texts, for each token the place of its word among them, and the number of
+    tokens of each text. Only A-Z are lowered, and each text's last token is its end."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # The blank behind the last word leaves an empty word, which stands for the end.
+    texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(texts, "", " "))
+    parts = pc.ascii_split_whitespace(texts)
+    found = parts.flatten().dictionary_encode()
+    return ([w or END for w in found.dictionary.cast(pa.binary()).to_pylist()],
+            found.indices.to_numpy(), parts.value_lengths().to_numpy())
 
 
 def word_key(word: bytes) -> int:
@@ -100,14 +107,13 @@ class Vocabulary:
         return gru.new_weights(head + ENDINGS, classes / classes.sum(),
                                by_class / by_class.sum(1, keepdims=True))
 
-    def encoded(self, texts: list[list[bytes]]) -> tuple[np.ndarray, ...]:
-        """Number (-1: not carried), class and network input of every token."""
-        flat = [w for text in texts for w in text]
+    def encoded(self, words: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Number (-1: not carried), class and network input of every word."""
         get = self.number.get
-        number = np.fromiter((get(w, -1) for w in flat), np.int64, len(flat))
+        number = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
         kind = self.kind[number]
         for at in np.flatnonzero(number < 0).tolist():
-            kind[at] = ending(flat[at])
+            kind[at] = ending(words[at])
         given = np.where(kind < WORD_CLASSES, number,
                          WORD_CLASSES * CLASS_WORDS + kind - WORD_CLASSES)
         return number, kind, given
@@ -122,13 +128,12 @@ def class_and_place(given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts: Counter = Counter()
-        for text in batch.column(0).to_pylist():
-            counts.update(words(text))
+        distinct, places, _ = words(batch.column(0))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([word_key(w) for w in counts], pa.int64()), pa.array(list(counts)),
-             pa.array([ending(w) - WORD_CLASSES for w in counts], pa.int32()),
-             pa.array(list(counts.values()), pa.int64())], ["word_key", "word", "ending", "n"])
+            [pa.array([word_key(w) for w in distinct], pa.int64()), pa.array(distinct, pa.binary()),
+             pa.array([ending(w) - WORD_CLASSES for w in distinct], pa.int32()),
+             pa.array(np.bincount(places, minlength=len(distinct)), pa.int64())],
+            ["word_key", "word", "ending", "n"])
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -177,30 +182,33 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def _end_input(vocabulary: Vocabulary) -> int:
-    return int(vocabulary.encoded([[END]])[2][0])
+    return int(vocabulary.encoded([END])[2][0])
 
 
 def _encode(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                texts = [words(t) for t in batch["text"].to_pylist()]
-                sizes = np.array([len(t) for t in texts])
-                number, kind, given = own.encoded(texts)
+            for at in range(0, whole.num_rows, 2000):
+                batch = whole.slice(at, 2000)
+                distinct, places, sizes = words(batch["text"])
+                number, kind, given = own.encoded(distinct)
                 carried = number >= 0
                 share = np.where(carried, own.share[number], 0)
                 base = np.where(carried, own.base[number], -own.base_total)
                 rare = np.flatnonzero(~carried)
                 share[rare] -= np.log10(own.total[kind[rare] - WORD_CLASSES])
+                keys = np.zeros(len(distinct), np.int64)
+                keys[rare] = [word_key(distinct[n]) for n in rare.tolist()]
+                # From distinct words to the tokens of all texts.
+                carried, share, base, given = (
+                    x[places] for x in (carried, share, base, given.astype(np.int16)))
+                rare = np.flatnonzero(~carried)
+                keys = keys[places[rare]]
                 starts = np.cumsum(sizes) - sizes
-                flat = [w for text in texts for w in text]
-                keys = np.array([word_key(flat[n]) for n in rare.tolist()], np.int64)
-                given = given.astype(np.int16)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["row"], pa.array(sizes), pa.array(np.add.reduceat(carried, starts,
-                                                                             dtype=np.int64)),
+                    [batch["row"], pa.array(sizes, pa.int64()),
+                     pa.array(np.add.reduceat(carried, starts, dtype=np.int64)),
                      pa.array(np.add.reduceat(base, starts)),
                      pa.array(np.add.reduceat(share, starts)),
                      pa.array(np.split(keys, np.searchsorted(rare, starts[1:])),
@@ -333,9 +341,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
         "base_score double, share double, n_rare int, network_score double")
     # Words whose counts did not travel: each document's are counted, then looked up.
     unseen = float(np.log10(0.5))
-    rare = encoded.where(F.size("rare") > 0).select("row", "rare").dropDuplicates(["row"]).select(
-        "row.text_key", F.explode("rare").alias("word_key")).groupBy("text_key", "word_key").agg(
-        F.count("*").alias("times"))
+    rare = encoded.where(F.size("rare") > 0).select("row.text_key", "rare").dropDuplicates(
+        ["text_key"]).select("text_key", F.explode("rare").alias("word_key")).groupBy(
+        "text_key", "word_key").agg(F.count("*").alias("times"))
     found = rare.join(counts.select("word_key", "n"), "word_key").groupBy("text_key").agg(
         F.sum("times").alias("known"),
         F.sum(F.col("times") * (F.log10(F.col("n") + 0.5) - unseen)).alias("gain"))

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm import gru, language_id, language_model
@@ -164,3 +165,58 @@ def test_frequent_words_come_in_whole_groups_of_like_counts(spark):
     some = taken(100, 10)
     assert 10 <= len(some) <= 100 and some == every[:len(some)]
     assert taken(290, 280) == every[:280]
+
+
+def plain_score(weights, tokens, kind, word):
+    """Log-chance of each token of one text, worked out token by token from the definition."""
+    w = {k: v.astype(np.float64) for k, v in weights.items()}
+    state, scores = np.zeros(gru.HIDDEN), []
+    for before, k, n in zip([0, *tokens], kind, word):
+        given, turned = np.split(w["input"][before], 3), np.split(state @ w["state"], 3)
+        keep, reset = (1 / (1 + np.exp(-given[g] - turned[g])) for g in (0, 1))
+        state = keep * state + (1 - keep) * np.tanh(given[2] + reset * turned[2])
+        logits = [(state @ w["class"] + w["class_bias"], k)]
+        if k < len(w["word"]):
+            logits.append((w["word"][k] @ state + w["word_bias"][k], n))
+        scores.append(sum(x[own] - np.logaddexp.reduce(x) for x, own in logits))
+    return np.array(scores)
+
+
+@pytest.mark.parametrize("size", [1, 40])
+def test_scores_and_training_follow_the_definition(size):
+    rng = np.random.default_rng(5)
+    weights = gru.new_weights(12, np.full(4, 0.25), np.full((2, 3), 1 / 3))
+    for name in weights:
+        weights[name] = rng.normal(size=weights[name].shape).astype(np.float32) * 0.3
+    # Outputs so large that they can't be raised as they are.
+    weights["class"] *= size
+    weights["word"] *= size
+    tokens, kind, word = (rng.integers(0, n, 30) for n in (12, 4, 3))
+    given = (tokens, np.array([30]), kind, word, 0)
+    told = plain_score(weights, tokens, kind, word)
+    assert np.allclose(gru.text_scores(weights, *given), told, rtol=1e-4, atol=1e-3)
+    if size == 1:
+        # The first training step leaves the squared slope of the mean score in the memory.
+        memory: dict = {}
+        gru.train({k: v.copy() for k, v in weights.items()}, *given, memory)
+        for name, values in weights.items():
+            at = tuple(rng.integers(0, n) for n in values.shape)
+            if name == "input":
+                at = int(tokens[3]), at[1]
+            up, down = ({k: v.astype(np.float64) for k, v in weights.items()} for _ in range(2))
+            up[name][at] += 1e-5
+            down[name][at] -= 1e-5
+            slope = (plain_score(up, tokens, kind, word).mean()
+                     - plain_score(down, tokens, kind, word).mean()) / 2e-5
+            assert math.sqrt(memory[name][at] - 1e-6 + 1e-12) == pytest.approx(abs(slope), abs=2e-4)
+
+
+def test_each_distinct_word_of_many_texts_comes_once():
+    texts = ["b a B", None, "", " \t", " a\x0b\x0cÉ\n", "x\x1cy z a"]
+    distinct, places, sizes = language_model.words(pa.array(texts))
+    end = language_model.END
+    assert len(distinct) == len(set(distinct)) == 5
+    assert [distinct[n] for n in places] == [
+        b"b", b"a", b"b", end, end, end, end, b"a", "É".encode(), end,
+        "x\x1cy z".encode(), b"a", end]
+    assert sizes.tolist() == [4, 1, 1, 1, 3, 3]
